@@ -1,0 +1,24 @@
+-- Monthly average, highest and lowest gas price per hub over every delivered quote.
+WITH t AS (
+  SELECT hub,
+         regexp_replace("Date", '^\s+|\s+$', '', 'g') AS d_txt,
+         regexp_replace("Price", '^\s+|\s+$', '', 'g') AS p_txt
+  FROM gas_quotes
+), p AS (
+  SELECT hub,
+    CASE WHEN regexp_full_match(d_txt, '(?s)([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?([ T].*)?')
+      THEN try_cast(regexp_extract(d_txt, '^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?', 1) || '-' ||
+        coalesce(nullif(regexp_extract(d_txt, '^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?', 3), ''), '1') || '-' ||
+        coalesce(nullif(regexp_extract(d_txt, '^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?', 5), ''), '1') AS DATE)
+    END AS d,
+    CASE WHEN regexp_full_match(p_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(p_txt AS DOUBLE)
+         WHEN regexp_full_match(p_txt, '(?i)[+-]?nan') THEN CAST('NaN' AS DOUBLE)
+         WHEN regexp_full_match(p_txt, '(?i)[+]?infinity') THEN CAST('Infinity' AS DOUBLE)
+         WHEN regexp_full_match(p_txt, '(?i)-infinity') THEN CAST('-Infinity' AS DOUBLE)
+    END AS price
+  FROM t
+)
+SELECT hub, CAST(year(d) AS INTEGER) AS "Year", CAST(month(d) AS INTEGER) AS "Month",
+       avg(price) AS avg_price, max(price) AS max_price, min(price) AS min_price
+FROM p
+GROUP BY hub, year(d), month(d)

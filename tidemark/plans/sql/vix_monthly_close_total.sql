@@ -1,0 +1,23 @@
+-- Monthly sum of the daily closing level per volatility index over every delivered row.
+WITH t AS (
+  SELECT index_code,
+         regexp_replace("Date", '^\s+|\s+$', '', 'g') AS d_txt,
+         regexp_replace(close_level, '^\s+|\s+$', '', 'g') AS p_txt
+  FROM vix_daily
+), p AS (
+  SELECT index_code,
+    CASE WHEN regexp_full_match(d_txt, '(?s)([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?([ T].*)?')
+      THEN try_cast(regexp_extract(d_txt, '^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?', 1) || '-' ||
+        coalesce(nullif(regexp_extract(d_txt, '^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?', 3), ''), '1') || '-' ||
+        coalesce(nullif(regexp_extract(d_txt, '^([0-9]{4})(-([0-9]{1,2})(-([0-9]{1,2}))?)?', 5), ''), '1') AS DATE)
+    END AS d,
+    CASE WHEN regexp_full_match(p_txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(p_txt AS DOUBLE)
+         WHEN regexp_full_match(p_txt, '(?i)[+-]?nan') THEN CAST('NaN' AS DOUBLE)
+         WHEN regexp_full_match(p_txt, '(?i)[+]?infinity') THEN CAST('Infinity' AS DOUBLE)
+         WHEN regexp_full_match(p_txt, '(?i)-infinity') THEN CAST('-Infinity' AS DOUBLE)
+    END AS vix_close
+  FROM t
+)
+SELECT index_code, CAST(date_trunc('month', d) AS DATE) AS "Month", sum(vix_close) AS total_vix_close
+FROM p
+GROUP BY index_code, CAST(date_trunc('month', d) AS DATE)
