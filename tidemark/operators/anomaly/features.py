@@ -104,3 +104,16 @@ def attach_scores(points: DataFrame, scores: DataFrame, input_cols: Sequence[str
         F.col(SCORE_COL).cast("double").alias(SCORE_COL),
         F.col(LABEL_COL).cast("int").alias(LABEL_COL),
     )
+
+
+def finish_rowwise(
+    scored_points: DataFrame, threshold: float | None, input_cols: Sequence[str], strict_above: bool = True
+) -> DataFrame:
+    """Input columns plus score and label, when the score was computed row by row on the
+    points table (``anomaly_score`` null for rows not fitted): a projection, no join."""
+    score = F.col(SCORE_COL).cast("double")
+    if threshold is None:
+        label = F.lit(None).cast("int")
+    else:
+        label = F.when(score.isNotNull(), (score > F.lit(threshold)).cast("int"))
+    return scored_points.select(*input_cols, score.alias(SCORE_COL), label.alias(LABEL_COL))

@@ -38,10 +38,11 @@ from tidemark.operators.anomaly.features import (
     ROW_ID,
     SCORE_COL,
     attach_scores,
+    finish_rowwise,
     prepare_points,
     resolve_features,
 )
-from tidemark.operators.anomaly.threshold import CONTAMINATION, interpolated_quantile, label_above
+from tidemark.operators.anomaly.threshold import CONTAMINATION, interpolated_quantile
 from tidemark.session import ship_package
 
 EULER_GAMMA = 0.5772156649
@@ -198,9 +199,10 @@ def isolation_forest(
         x = np.stack(vectors.to_numpy()) if len(vectors) else np.zeros((0, len(cols)))
         return pd.Series(score_matrix(bc.value, x))
 
-    scored = fitted.select(ROW_ID, forest_score(F.col(FEATURES)).alias(SCORE_COL)).checkpoint(
-        eager=True
-    )
-    _, thr = interpolated_quantile(scored, SCORE_COL, 1 - contamination)
-    labelled = label_above(scored, SCORE_COL, thr)
-    return attach_scores(points, labelled, input_cols)
+    scored = points.select(
+        *input_cols,
+        F.col(FITTED),
+        F.when(F.col(FITTED), forest_score(F.col(FEATURES))).alias(SCORE_COL),
+    ).checkpoint(eager=True)
+    _, thr = interpolated_quantile(scored.where(F.col(FITTED)), SCORE_COL, 1 - contamination)
+    return finish_rowwise(scored, thr, input_cols)
