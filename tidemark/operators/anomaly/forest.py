@@ -168,6 +168,28 @@ def sample_pool(fitted: DataFrame, n: int, size: int, seed: int) -> np.ndarray:
     return np.array([r[FEATURES] for r in rows], dtype=np.float64)
 
 
+def fit_forest(
+    fitted: DataFrame, n: int, n_trees: int = 100, sample_size: int = 256, seed: int = 42
+) -> Forest:
+    """Grow a forest from fitted points (``_rid``, ``_f``; ``n`` rows, all finite)."""
+    psi = min(sample_size, n)
+    pool = sample_pool(fitted, n, min(n, n_trees * psi), seed)
+    return grow_forest(pool, n_trees, psi, seed)
+
+
+def forest_scorer(spark, forest: Forest, d: int):
+    """A pandas UDF scoring a feature-array column under a broadcast ``forest``."""
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(forest)
+
+    @pandas_udf("double")
+    def forest_score(vectors: pd.Series) -> pd.Series:
+        x = np.stack(vectors.to_numpy()) if len(vectors) else np.zeros((0, d))
+        return pd.Series(score_matrix(bc.value, x))
+
+    return forest_score
+
+
 def isolation_forest(
     df: DataFrame,
     features: Sequence[str] | None = None,
@@ -188,17 +210,8 @@ def isolation_forest(
             {SCORE_COL: F.lit(None).cast("double"), "anomaly": F.lit(None).cast("int")}
         )
         return attach_scores(points, empty, input_cols)
-    psi = min(sample_size, n)
-    pool = sample_pool(fitted, n, min(n, n_trees * psi), seed)
-    forest = grow_forest(pool, n_trees, psi, seed)
-    ship_package(df.sparkSession)
-    bc = df.sparkSession.sparkContext.broadcast(forest)
-
-    @pandas_udf("double")
-    def forest_score(vectors: pd.Series) -> pd.Series:
-        x = np.stack(vectors.to_numpy()) if len(vectors) else np.zeros((0, len(cols)))
-        return pd.Series(score_matrix(bc.value, x))
-
+    forest = fit_forest(fitted, n, n_trees, sample_size, seed)
+    forest_score = forest_scorer(df.sparkSession, forest, len(cols))
     scored = points.select(
         *input_cols,
         F.col(FITTED),

@@ -88,28 +88,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a progress marker) atomically via rename."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex[:8]}.tmp")
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
-
-
-def read_text_file(spark: SparkSession, path: str) -> str | None:
-    """Read a small text file written by ``write_text_file``; None if absent."""
-    if not path_exists(spark, path):
-        return None
-    return "\n".join(r.value for r in spark.read.text(path).collect())
-
-
 __all__ = [
     "DEFAULT_FORMAT",
     "ensure_schema",
@@ -118,9 +96,7 @@ __all__ = [
     "overwrite_table",
     "path_exists",
     "read_source",
-    "read_text_file",
     "scratch_dir",
     "table_location",
     "work_root",
-    "write_text_file",
 ]
