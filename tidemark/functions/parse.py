@@ -22,6 +22,10 @@ from pyspark.sql import functions as F
 
 # Regular expressions for the accepted text shapes (Java regex syntax).
 DATE_PATTERN = r"(?s)^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[ T].*)?$"
+# The date part of a trimmed date text: what precedes a space, a 'T' or the end.
+DATE_HEAD_PATTERN = r"^([0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2})?)?)(?:[ T]|$)"
+# White space removed from both ends by ``trimmed``.
+WHITE_SPACE = " \t\n\r\f\u000b"
 DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?$"
 NAN_PATTERN = r"(?i)^[+-]?nan$"
 INFINITY_PATTERN = r"(?i)^[+]?infinity$"
@@ -40,22 +44,17 @@ def _col(c: str | Column) -> Column:
 
 def trimmed(c: str | Column) -> Column:
     """Strip leading and trailing white space (blanks, tabs, line ends)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.trim(_col(c), F.lit(WHITE_SPACE))
 
 
 def parse_date(c: str | Column) -> Column:
-    """Feed date text to ``DateType`` (see module docstring)."""
-    t = trimmed(c)
-    y = F.regexp_extract(t, DATE_PATTERN, 1)
-    m = F.regexp_extract(t, DATE_PATTERN, 2)
-    d = F.regexp_extract(t, DATE_PATTERN, 3)
-    text = F.concat_ws(
-        "-",
-        y,
-        F.when(m == "", F.lit("1")).otherwise(m),
-        F.when(d == "", F.lit("1")).otherwise(d),
-    )
-    return F.when(t.rlike(DATE_PATTERN), text.try_cast("date"))
+    """Feed date text to ``DateType`` (see module docstring).
+
+    One anchored regex takes the ``yyyy[-m[m][-d[d]]]`` head; Spark's own cast turns it
+    into a date (missing parts are 1, impossible dates null).
+    """
+    head = F.regexp_extract(trimmed(c), DATE_HEAD_PATTERN, 1)
+    return F.when(head != "", head.try_cast("date"))
 
 
 def parse_double(c: str | Column) -> Column:

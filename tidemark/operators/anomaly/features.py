@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,20 +81,28 @@ def prepare_points(
     """Input rows plus ``_rid`` (row order), ``_f`` (feature array) and ``_fit``.
 
     ``_fit`` is true when every feature is a finite number; only those rows are fitted.
-    ``_rid`` increases along ``order_cols`` (nulls first), so it doubles as the tie order
-    of equal distances. The result is checkpointed.
+    With ``order_cols``, ``_rid`` increases along them (nulls first), so it doubles as the
+    tie order of equal distances; without, it only identifies rows. The result is
+    checkpointed.
     """
     vec = F.array(*[F.col(c).cast("double") for c in features])
     fit = F.lit(True)
     for c in features:
         fit = fit & is_finite(F.col(c).cast("double"))
-    ordered = df
-    if order_cols:
-        ordered = df.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
+    if not order_cols:
+        numbered = df.withColumns(
+            {ROW_ID: F.monotonically_increasing_id(), FEATURES: vec, FITTED: fit}
+        )
+        return numbered.checkpoint(eager=True)
+    # The range sort samples its input before sorting it; persisting the input lets both
+    # passes share one computation of it.
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    ordered = source.orderBy(*[F.col(c).asc_nulls_first() for c in order_cols])
     numbered = ordered.withColumns(
         {ROW_ID: F.monotonically_increasing_id(), FEATURES: vec, FITTED: fit}
-    )
-    return numbered.checkpoint(eager=True)
+    ).checkpoint(eager=True)
+    source.unpersist()
+    return numbered
 
 
 def attach_scores(points: DataFrame, scores: DataFrame, input_cols: Sequence[str]) -> DataFrame:

@@ -193,7 +193,6 @@ def forest_scorer(spark, forest: Forest, d: int):
 def isolation_forest(
     df: DataFrame,
     features: Sequence[str] | None = None,
-    order_cols: Sequence[str] | None = None,
     n_trees: int = 100,
     sample_size: int = 256,
     contamination: float = CONTAMINATION,
@@ -202,7 +201,7 @@ def isolation_forest(
     """Input rows plus ``anomaly_score`` (higher is stranger) and ``anomaly`` (0/1)."""
     cols = resolve_features(df, features)
     input_cols = df.columns
-    points = prepare_points(df, cols, order_cols)
+    points = prepare_points(df, cols)
     fitted = points.where(F.col(FITTED))
     n = fitted.count()
     if n == 0:

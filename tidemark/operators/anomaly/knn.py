@@ -233,6 +233,19 @@ def knn_edges(
         assigned.groupBy(CELL).applyInPandas(in_cell, EDGE_SCHEMA).checkpoint(eager=True)
     )
 
+    searching = first.where(F.col("_bound") > 0) if depth > 0 else first
+    candidates = searching.select(
+        ROW_ID, F.arrays_zip("_nbs", "_ds").alias("_c")
+    ).select(ROW_ID, F.explode("_c").alias("_c")).select(
+        ROW_ID, F.col("_c._nbs").alias("_nb"), F.col("_c._ds").alias("_dist")
+    )
+    if depth == 0:
+        # One cell: the in-cell search already ranked every point by (distance, id).
+        return candidates.withColumn(
+            "_rank",
+            F.row_number().over(Window.partitionBy(ROW_ID).orderBy("_dist", "_nb")).cast("int"),
+        )
+
     # Rows whose in-cell k-th distance is zero: exact neighbours are the smallest-id copies.
     zero = first.where(F.col("_bound") == 0).select(ROW_ID)
     zero_pts = assigned.join(zero, ROW_ID)
@@ -257,13 +270,6 @@ def knn_edges(
         )
     )
 
-    searching = first.where(F.col("_bound") > 0)
-    candidates = searching.select(
-        ROW_ID, F.arrays_zip("_nbs", "_ds").alias("_c")
-    ).select(ROW_ID, F.explode("_c").alias("_c")).select(
-        ROW_ID, F.col("_c._nbs").alias("_nb"), F.col("_c._ds").alias("_dist")
-    )
-
     if depth > 0:
         boxes_row = assigned.groupBy(CELL).agg(
             *[F.min(F.col(FEATURES)[j]).alias(f"lo{j}") for j in range(d)],

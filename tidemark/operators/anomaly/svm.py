@@ -131,7 +131,6 @@ def fit_primal(z: np.ndarray, nu: float = NU, max_iter: int = 40) -> np.ndarray:
 def one_class_svm(
     df: DataFrame,
     features: Sequence[str] | None = None,
-    order_cols: Sequence[str] | None = None,
     nu: float = NU,
     gamma: float | None = None,
     landmarks: int = LANDMARKS,
@@ -142,7 +141,7 @@ def one_class_svm(
     cols = resolve_features(df, features)
     input_cols = df.columns
     d = len(cols)
-    points = prepare_points(df, cols, order_cols)
+    points = prepare_points(df, cols)
     fitted = points.where(F.col(FITTED))
     n, _, auto_gamma = pooled_variance_gamma(fitted, d)
     if n == 0:

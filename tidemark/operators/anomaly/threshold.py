@@ -3,8 +3,9 @@ without sorting all scores and without gathering them in one task.
 
 Exact order statistics by bracketing:
 
-1. one aggregate pass gives ``n`` and two approximate quantiles ``lo``/``hi`` around the
-   target (Greenwald-Khanna, rank error at most ``n / ACCURACY``);
+1. the finite scores are checkpointed as one column; one aggregate pass over it gives
+   ``n`` and two approximate quantiles ``lo``/``hi`` around the target
+   (Greenwald-Khanna, rank error at most ``n / ACCURACY``);
 2. one pass counts scores below ``lo`` and inside ``[lo, hi]``;
 3. if the band holds the wanted ranks and is small, it is collected sorted; if it is
    large, the same procedure runs again on the band alone.
@@ -29,20 +30,33 @@ BAND_LIMIT = 200_000
 CONTAMINATION = 0.05
 
 
-def _ranked_values(values: DataFrame, ranks: list[int], n: int) -> dict[int, float]:
-    """Values at 1-based ``ranks`` of column ``s`` (``n`` rows), exactly."""
+def _bracket(values: DataFrame, lo_q: float, hi_q: float):
+    row = values.agg(
+        F.count("*").alias("n"), F.percentile_approx("s", [lo_q, hi_q], ACCURACY).alias("q")
+    ).first()
+    q = row["q"] or [None, None]
+    return row["n"], q[0], q[1]
+
+
+def _ranked_values(
+    values: DataFrame, ranks: list[int], n: int, first: tuple | None = None
+) -> dict[int, float]:
+    """Values at 1-based ``ranks`` of column ``s`` (``n`` rows), exactly.
+
+    ``first`` may carry an already computed ``(lo_q, hi_q, lo, hi)`` bracket.
+    """
     if n <= BAND_LIMIT and n <= 4 * ACCURACY:
         # Few enough rows: the candidates are all rows; collect them sorted.
         got = [r[0] for r in values.orderBy("s").collect()]
         return {r: got[r - 1] for r in ranks}
-    lo_q = max(0.0, (min(ranks) - 1) / n - BRACKET)
-    hi_q = min(1.0, max(ranks) / n + BRACKET)
     width = BRACKET
+    if first is not None:
+        lo_q, hi_q, lo, hi = first
+    else:
+        lo_q = max(0.0, (min(ranks) - 1) / n - BRACKET)
+        hi_q = min(1.0, max(ranks) / n + BRACKET)
+        _, lo, hi = _bracket(values, lo_q, hi_q)
     while True:
-        row = values.agg(
-            F.percentile_approx("s", [lo_q, hi_q], ACCURACY).alias("q")
-        ).first()
-        lo, hi = row["q"][0], row["q"][1]
         counts = values.agg(
             F.count_if(F.col("s") < lo).alias("below"),
             F.count_if((F.col("s") >= lo) & (F.col("s") <= hi)).alias("band"),
@@ -53,6 +67,7 @@ def _ranked_values(values: DataFrame, ranks: list[int], n: int) -> dict[int, flo
         width *= 4
         lo_q = max(0.0, lo_q - width)
         hi_q = min(1.0, hi_q + width)
+        _, lo, hi = _bracket(values, lo_q, hi_q)
     if lo == hi:
         # Every candidate equals the bracket value.
         return {r: lo for r in ranks}
@@ -70,20 +85,27 @@ def interpolated_quantile(scores: DataFrame, col: str, q: float) -> tuple[int, f
     """(n, value): ``n`` finite scores and their linearly interpolated ``q`` quantile.
 
     With sorted scores ``s_1 <= ... <= s_n`` and ``1 + q (n - 1) = i + f``, the value is
-    ``s_i + f (s_(i+1) - s_i)``. Null, NaN and infinite scores are left out.
+    ``s_i + f (s_(i+1) - s_i)``. Null, NaN and infinite scores are left out. The scores
+    are checkpointed as one column first, so the passes below only read that column;
+    the first pass gives both the count and an approximate bracket around ``q``.
     """
-    values = scores.select(F.col(col).cast("double").alias("s")).where(is_finite("s"))
-    n = values.count()
+    values = (
+        scores.select(F.col(col).cast("double").alias("s"))
+        .where(is_finite("s"))
+        .checkpoint(eager=True)
+    )
+    lo_q, hi_q = max(0.0, q - BRACKET), min(1.0, q + BRACKET)
+    n, lo, hi = _bracket(values, lo_q, hi_q)
     if n == 0:
         return 0, None
     pos = 1 + q * (n - 1)
     i = int(math.floor(pos))
     f = pos - i
     ranks = sorted({i, min(i + 1, n)})
-    got = _ranked_values(values, ranks, n)
-    lo = got[i]
-    hi = got[min(i + 1, n)]
-    return n, lo + f * (hi - lo) if f > 0 else lo
+    got = _ranked_values(values, ranks, n, (lo_q, hi_q, lo, hi))
+    lo_v = got[i]
+    hi_v = got[min(i + 1, n)]
+    return n, lo_v + f * (hi_v - lo_v) if f > 0 else lo_v
 
 
 def approx_quantile(scores: DataFrame, col: str, q: float) -> tuple[int, float | None]:

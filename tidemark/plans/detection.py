@@ -43,7 +43,7 @@ DAILY_BAR_FEATURES = ["open", "high", "low", "close"]
 
 def isolation_forest_gas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation forest on every monthly gas row, top 5% flagged."""
-    return isolation_forest(etl.gas_monthly(spark, data_dir), MONTHLY_FEATURES, GAS_KEY)
+    return isolation_forest(etl.gas_monthly(spark, data_dir), MONTHLY_FEATURES)
 
 
 def lof_gas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def lof_textbook_gas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ocsvm_gas(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-class SVM (RBF, nu = 0.05) on every monthly gas row."""
-    return one_class_svm(etl.gas_monthly(spark, data_dir), MONTHLY_FEATURES, GAS_KEY)
+    return one_class_svm(etl.gas_monthly(spark, data_dir), MONTHLY_FEATURES)
 
 
 def knn_distances_gas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,7 +239,7 @@ def lof_gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ocsvm_gold_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-class SVM on every monthly gold row."""
-    return one_class_svm(etl.gold_monthly(spark, data_dir), MONTHLY_FEATURES, GOLD_KEY)
+    return one_class_svm(etl.gold_monthly(spark, data_dir), MONTHLY_FEATURES)
 
 
 def lof_vix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -249,22 +249,18 @@ def lof_vix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def isolation_forest_vix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation forest on the monthly close totals of every index."""
-    return isolation_forest(etl.vix_monthly(spark, data_dir), ["total_vix_close"], VIX_KEY)
+    return isolation_forest(etl.vix_monthly(spark, data_dir), ["total_vix_close"])
 
 
 def ocsvm_vix_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-class SVM on every daily volatility row: high, low and close."""
     daily = etl.vix_daily_clean(spark, data_dir)
-    return one_class_svm(
-        daily, ["high_level", "low_level", "vix_close"], ["index_code", "date", "fetch_id"]
-    )
+    return one_class_svm(daily, ["high_level", "low_level", "vix_close"])
 
 
 def isolation_forest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation forest over enriched listings, every numeric column unscaled."""
-    return isolation_forest(
-        etl.listings_enriched(spark, data_dir), LISTING_FEATURES, LISTING_ORDER
-    )
+    return isolation_forest(etl.listings_enriched(spark, data_dir), LISTING_FEATURES)
 
 
 def lof_listings(spark: SparkSession, data_dir: str) -> DataFrame:
