@@ -4,18 +4,11 @@ from __future__ import annotations
 
 import math
 import os
-from pathlib import Path
-
 import duckdb
 
-SQL_DIR = Path(__file__).resolve().parent.parent / "tidemark" / "plans" / "sql"
 TABLES = ["gas_quotes", "vix_daily", "gold_prices", "listings", "feed_fetches", "csv_files"]
 
 
-def sql_text(name: str) -> str:
-    return (SQL_DIR / f"{name}.sql").read_text()
-
-
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:

@@ -2,22 +2,23 @@
 
 from __future__ import annotations
 
-from oracle import assert_same, sql_text
+from oracle import assert_same
 
 from tidemark.plans import etl
+from tidemark.plans import reference_sql as R
 
 
 def test_gas_monthly_matches_sql(spark, mid_dir):
-    n = assert_same(etl.gas_etl(spark, mid_dir), mid_dir, sql_text("gas_monthly_price_stats"))
+    n = assert_same(etl.gas_etl(spark, mid_dir), mid_dir, R.GAS_MONTHLY_STATS_SQL)
     assert n > 0
 
 
 def test_gold_monthly_matches_sql(spark, mid_dir):
-    assert_same(etl.gold_etl(spark, mid_dir), mid_dir, sql_text("gold_monthly_price_stats"))
+    assert_same(etl.gold_etl(spark, mid_dir), mid_dir, R.GOLD_MONTHLY_STATS_SQL)
 
 
 def test_vix_monthly_matches_sql(spark, mid_dir):
-    assert_same(etl.vix_etl(spark, mid_dir), mid_dir, sql_text("vix_monthly_close_total"))
+    assert_same(etl.vix_etl(spark, mid_dir), mid_dir, R.VIX_MONTHLY_TOTAL_SQL)
 
 
 def test_rerun_changes_nothing(spark, small_dir):

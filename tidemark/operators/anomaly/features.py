@@ -90,6 +90,10 @@ def prepare_points(
     for c in features:
         fit = fit & is_finite(F.col(c).cast("double"))
     if not order_cols:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < parallelism:
+            # Scoring is CPU-bound: spread a few large input splits over all cores.
+            df = df.repartition(parallelism)
         numbered = df.withColumns(
             {ROW_ID: F.monotonically_increasing_id(), FEATURES: vec, FITTED: fit}
         )

@@ -128,20 +128,28 @@ def grow_forest(pool: np.ndarray, n_trees: int, psi: int, seed: int) -> Forest:
 
 
 def score_matrix(forest: Forest, x: np.ndarray) -> np.ndarray:
-    """Anomaly scores of rows ``x`` (m x d) under ``forest``."""
-    n_trees = forest.feature.shape[0]
+    """Anomaly scores of rows ``x`` (m x d) under ``forest``.
+
+    All trees advance one level at a time over flat node arrays (``tree * width + node``),
+    so each level is a handful of 1-D gathers over ``n_trees x m`` positions.
+    """
+    n_trees, width = forest.feature.shape
     m = x.shape[0]
-    node = np.zeros((n_trees, m), dtype=np.int64)
-    trees = np.arange(n_trees)[:, None]
-    cols = np.arange(m)[None, :]
+    feature = forest.feature.ravel()
+    threshold = forest.threshold.ravel()
+    left = forest.left.ravel().astype(np.int64)
+    right = forest.right.ravel().astype(np.int64)
+    offset = (np.arange(n_trees, dtype=np.int64) * width)[:, None]
+    pos = np.broadcast_to(offset, (n_trees, m)).copy()
+    flat_x = x.ravel()
+    row_base = (np.arange(m, dtype=np.int64) * x.shape[1])[None, :]
     for _ in range(forest.depth):
-        f = forest.feature[trees, node]
+        f = feature[pos]
         internal = f >= 0
-        value = x[cols, np.maximum(f, 0)]
-        go_left = value < forest.threshold[trees, node]
-        nxt = np.where(go_left, forest.left[trees, node], forest.right[trees, node])
-        node = np.where(internal, nxt, node)
-    mean_h = forest.leaf_value[trees, node].mean(axis=0)
+        value = flat_x[row_base + np.maximum(f, 0)]
+        nxt = np.where(value < threshold[pos], left[pos], right[pos]) + offset
+        pos = np.where(internal, nxt, pos)
+    mean_h = forest.leaf_value.ravel()[pos].mean(axis=0)
     norm = float(average_path_length(forest.psi))
     if norm <= 0:
         return np.ones(m)

@@ -65,27 +65,37 @@ def pair_distances(q: np.ndarray, c: np.ndarray) -> np.ndarray:
 
 def top_k(d: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Per row of ``d`` (distances to candidates ``ids``), the ``k`` best by
-    ``(distance, id)``; infinite distances are never returned (padded with -1 / inf)."""
+    ``(distance, id)``; infinite distances are never returned (padded with -1 / inf).
+
+    ``argpartition`` finds the k smallest distances; two stable sorts (by id, then by
+    distance) order them. Rows where more candidates tie with the k-th distance than fit
+    are resolved one by one among the tied candidates only.
+    """
     m, c = d.shape
     kk = min(k, c)
     out_ids = np.full((m, k), -1, dtype=np.int64)
     out_d = np.full((m, k), np.inf)
     if kk == 0 or m == 0:
         return out_ids, out_d
-    part = np.argpartition(d, kk - 1, axis=1)[:, :kk] if kk < c else np.tile(np.arange(c), (m, 1))
-    kth = np.take_along_axis(d, part, 1).max(axis=1)
-    n_le = (d <= kth[:, None]).sum(axis=1)
-    for i in range(m):
-        if n_le[i] > kk:
-            cand = np.flatnonzero(d[i] <= kth[i])
-        else:
-            cand = part[i]
+    if kk < c:
+        part = np.argpartition(d, kk - 1, axis=1)[:, :kk]
+    else:
+        part = np.broadcast_to(np.arange(c), (m, c))
+    pd_ = np.take_along_axis(d, part, 1)
+    pid = ids[part]
+    by_id = np.argsort(pid, axis=1, kind="stable")
+    pd_, pid, part = (np.take_along_axis(a, by_id, 1) for a in (pd_, pid, part))
+    by_d = np.argsort(pd_, axis=1, kind="stable")
+    out_d[:, :kk] = np.take_along_axis(pd_, by_d, 1)
+    out_ids[:, :kk] = np.take_along_axis(pid, by_d, 1)
+    kth = out_d[:, kk - 1]
+    ties = np.flatnonzero((d <= kth[:, None]).sum(axis=1) > kk)
+    for i in ties:
+        cand = np.flatnonzero(d[i] <= kth[i])
         order = np.lexsort((ids[cand], d[i, cand]))[:kk]
-        sel = cand[order]
-        out_ids[i, :kk] = ids[sel]
-        out_d[i, :kk] = d[i, sel]
-    bad = ~np.isfinite(out_d)
-    out_ids[bad] = -1
+        out_ids[i, :kk] = ids[cand[order]]
+        out_d[i, :kk] = d[i, cand[order]]
+    out_ids[~np.isfinite(out_d)] = -1
     return out_ids, out_d
 
 

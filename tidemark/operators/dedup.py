@@ -25,8 +25,14 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Column) -> DataFram
 
 
 def gas_quote_order() -> Column:
-    """Latest arrival, then larger ``fetch_id``, then larger ``Price`` text (null lowest)."""
-    return rank_struct("ingested_at", "fetch_id", null_low("Price"))
+    """Latest arrival, then larger ``fetch_id``, then larger ``Price`` text (null lowest).
+
+    Rows equal in all of these but not exact copies are ordered by larger ``Date`` text,
+    then larger ``hub`` (null lowest), so the choice never depends on row order.
+    """
+    return rank_struct(
+        "ingested_at", "fetch_id", null_low("Price"), null_low("Date"), null_low("hub")
+    )
 
 
 def latest_gas_quotes(quotes: DataFrame) -> DataFrame:
@@ -40,10 +46,12 @@ def with_fetch_time(df: DataFrame, fetches: DataFrame) -> DataFrame:
     return df.join(log, "fetch_id", "left")
 
 
-def fetch_order(value: str) -> Column:
+def fetch_order(value: str, *rest: str) -> Column:
     """Latest known fetch first (unknown lowest), then larger ``fetch_id``, then larger
-    ``value`` (null lowest, NaN highest)."""
-    return rank_struct(null_low("_fetched_at"), "fetch_id", null_low(value))
+    ``value`` (null lowest, NaN highest), then larger ``rest`` columns (null lowest)."""
+    return rank_struct(
+        null_low("_fetched_at"), "fetch_id", null_low(value), *[null_low(c) for c in rest]
+    )
 
 
 def typed_vix_days(daily: DataFrame) -> DataFrame:
@@ -62,7 +70,11 @@ def typed_vix_days(daily: DataFrame) -> DataFrame:
 def reduce_vix_days(typed: DataFrame, fetches: DataFrame) -> DataFrame:
     """Latest download per index and day among rows in upsert shape."""
     timed = with_fetch_time(typed, fetches)
-    best = latest_by_key(timed, ["index_code", "date"], fetch_order("vix_close"))
+    best = latest_by_key(
+        timed,
+        ["index_code", "date"],
+        fetch_order("vix_close", "vix_open", "vix_high", "vix_low"),
+    )
     return best.select(
         "index_code", "date", "vix_open", "vix_high", "vix_low", "vix_close", "fetch_id"
     )

@@ -37,15 +37,36 @@ def enrich_listings(df: DataFrame, as_of_year: int | Column | None = None) -> Da
     )
 
 
+# Final tie-breakers between lines of one symbol and snapshot, larger first, null lowest.
+LINE_TIES = ("market_capitalization", "ipo_year_text", "Sector", "Country", "raw_symbol")
+
+
+def line_order(*lead: str) -> Column:
+    """Rank of a listing line: ``lead`` columns, then market value, fetch, company name
+    and the remaining text fields."""
+    return rank_struct(
+        *lead,
+        null_low("market_cap"),
+        "fetch_id",
+        null_low("company_name"),
+        *[null_low(c) for c in LINE_TIES],
+    )
+
+
 def chosen_lines(cast: DataFrame) -> DataFrame:
     """One line per normalized symbol and snapshot: largest ``market_cap`` (null lowest,
     NaN highest), then larger ``fetch_id``, then larger ``company_name`` (null lowest).
+    Lines equal in all of these are ordered by the remaining text fields (``LINE_TIES``).
 
     Input needs ``Symbol``, ``snapshot_date``, ``market_cap``, ``ipo_year``, ``fetch_id``,
     ``company_name`` and may carry more columns (kept from the chosen line).
     """
-    ranked = cast.withColumn("symbol", normalized_symbol("Symbol"))
-    order = rank_struct(null_low("market_cap"), "fetch_id", null_low("company_name"))
+    # Column names are case-insensitive, so the normalized ``symbol`` replaces ``Symbol``;
+    # the original text is kept as ``raw_symbol`` for the last tie-break.
+    ranked = cast.withColumn("raw_symbol", F.col("Symbol")).withColumn(
+        "symbol", normalized_symbol("Symbol")
+    )
+    order = line_order()
     keep = [c for c in ranked.columns if c not in ("symbol", "snapshot_date")]
     picked = ranked.groupBy("symbol", "snapshot_date").agg(
         F.max_by(F.struct(*keep), order).alias("line")

@@ -7,6 +7,8 @@ target or a quarantine table) write it and return what they wrote.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,14 +16,14 @@ from tidemark.functions.parse import parse_date, parse_double, recent_ipo
 from tidemark.operators import dedup, listings, quality
 from tidemark.operators.bars import daily_bars
 from tidemark.operators.cleaning import cast_listings
-from tidemark.operators.ranking import null_low, rank_struct
 from tidemark.operators.rollup import monthly_price_stats
 from tidemark.plans.etl import ETL_SCHEMA, LISTINGS_AS_OF_YEAR
 from tidemark.sources import fetch_log
 from tidemark.sources.tables import ensure_schema, overwrite_table, read_source
 from tidemark.sources.upsert import merge_into
 
-# Target tables maintained by the upsert and quarantine jobs.
+# Target tables maintained by the upsert and quarantine jobs. The registered runs below
+# merge into a fresh table with one of these names as prefix.
 GAS_LATEST_TABLE = f"{ETL_SCHEMA}.gas_quotes_latest"
 VIX_DAILY_TABLE = f"{ETL_SCHEMA}.vix_daily_latest"
 GOLD_MONTHLY_TABLE = f"{ETL_SCHEMA}.gold_prices_latest"
@@ -43,13 +45,21 @@ def _src(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_source(spark, data_dir, name)
 
 
+def fresh_target(name: str) -> str:
+    """A new table name for one run's upsert target, so each run starts empty."""
+    return f"{name}_{uuid.uuid4().hex[:10]}"
+
+
 # Upserts ---------------------------------------------------------------------------------
 
 
 def gas_quotes_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every gas quote into the latest-version table keyed by ``quote_id``."""
     return merge_into(
-        spark, GAS_LATEST_TABLE, _src(spark, data_dir, "gas_quotes"), dedup.latest_gas_quotes
+        spark,
+        fresh_target(GAS_LATEST_TABLE),
+        _src(spark, data_dir, "gas_quotes"),
+        dedup.latest_gas_quotes,
     )
 
 
@@ -58,7 +68,7 @@ def vix_daily_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = _src(spark, data_dir, "feed_fetches")
     batch = dedup.typed_vix_days(_src(spark, data_dir, "vix_daily"))
     return merge_into(
-        spark, VIX_DAILY_TABLE, batch, lambda df: dedup.reduce_vix_days(df, fetches)
+        spark, fresh_target(VIX_DAILY_TABLE), batch, lambda df: dedup.reduce_vix_days(df, fetches)
     )
 
 
@@ -67,7 +77,10 @@ def gold_prices_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     fetches = _src(spark, data_dir, "feed_fetches")
     batch = dedup.typed_gold_months(_src(spark, data_dir, "gold_prices"))
     return merge_into(
-        spark, GOLD_MONTHLY_TABLE, batch, lambda df: dedup.reduce_gold_months(df, fetches)
+        spark,
+        fresh_target(GOLD_MONTHLY_TABLE),
+        batch,
+        lambda df: dedup.reduce_gold_months(df, fetches),
     )
 
 
@@ -75,16 +88,19 @@ def current_listing_state(chosen: DataFrame) -> DataFrame:
     """Upsert state of the current-listings table: the chosen line at the latest snapshot,
     with the columns that decide between lines of one snapshot."""
     return chosen.select(
-        "symbol", "snapshot_date", "company_name", "market_cap", "ipo_year", "fetch_id"
+        "symbol",
+        "snapshot_date",
+        "company_name",
+        "market_cap",
+        "ipo_year",
+        "fetch_id",
+        *listings.LINE_TIES,
     )
 
 
 def reduce_current_listings(state: DataFrame) -> DataFrame:
     """Latest snapshot per symbol; within a snapshot the line-choice rule decides."""
-    order = rank_struct(
-        "snapshot_date", null_low("market_cap"), "fetch_id", null_low("company_name")
-    )
-    return dedup.latest_by_key(state, ["symbol"], order)
+    return dedup.latest_by_key(state, ["symbol"], listings.line_order("snapshot_date"))
 
 
 def enrich_current(state: DataFrame, as_of_year: int = LISTINGS_AS_OF_YEAR) -> DataFrame:
@@ -98,7 +114,10 @@ def listings_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all listing snapshots into the current-listings table; return it enriched."""
     chosen = listings.chosen_lines(cast_listings(_src(spark, data_dir, "listings")))
     table = merge_into(
-        spark, LISTINGS_CURRENT_TABLE, current_listing_state(chosen), reduce_current_listings
+        spark,
+        fresh_target(LISTINGS_CURRENT_TABLE),
+        current_listing_state(chosen),
+        reduce_current_listings,
     )
     return enrich_current(table)
 
