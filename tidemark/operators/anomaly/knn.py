@@ -57,10 +57,23 @@ EDGE_SCHEMA = T.StructType(
 # NumPy kernels -------------------------------------------------------------------------------
 
 
+def squared_distances(q: np.ndarray, c: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distances between rows of ``q`` and rows of ``c``.
+
+    Computed from differences (no cancellation for large values such as market caps)
+    and summed feature by feature from the first, so every pair gets the same rounding
+    wherever it is computed, and equal rows give equal distances.
+    """
+    out = np.zeros((q.shape[0], c.shape[0]))
+    for j in range(q.shape[1]):
+        diff = q[:, j, None] - c[None, :, j]
+        out += diff * diff
+    return out
+
+
 def pair_distances(q: np.ndarray, c: np.ndarray) -> np.ndarray:
-    """Euclidean distances between rows of ``q`` and rows of ``c`` (from differences)."""
-    diff = q[:, None, :] - c[None, :, :]
-    return np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+    """Euclidean distances between rows of ``q`` and rows of ``c``."""
+    return np.sqrt(squared_distances(q, c))
 
 
 def top_k(d: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:

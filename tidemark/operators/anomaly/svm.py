@@ -43,6 +43,7 @@ from tidemark.operators.anomaly.features import (
     resolve_features,
 )
 from tidemark.operators.anomaly.forest import sample_pool
+from tidemark.operators.anomaly.knn import squared_distances
 from tidemark.operators.anomaly.threshold import interpolated_quantile
 from tidemark.session import ship_package
 
@@ -74,8 +75,13 @@ def pooled_variance_gamma(fitted: DataFrame, d: int) -> tuple[int, float, float]
 
 def rbf(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
     """RBF kernel matrix between rows of ``a`` and rows of ``b`` (from differences)."""
-    diff = a[:, None, :] - b[None, :, :]
-    return np.exp(-gamma * np.einsum("ijk,ijk->ij", diff, diff))
+    return np.exp(-gamma * squared_distances(a, b))
+
+
+def decision_values(x: np.ndarray, landmarks: np.ndarray, beta: np.ndarray, gamma: float):
+    """``w.z(x) = sum_j beta_j K(x, l_j)`` per row, reduced row by row (no BLAS), so equal
+    rows get bit-identical values in any batch."""
+    return (rbf(x, landmarks, gamma) * beta[None, :]).sum(axis=1)
 
 
 def nystroem_map(landmarks: np.ndarray, gamma: float) -> np.ndarray:
@@ -167,7 +173,7 @@ def one_class_svm(
         x = np.stack(vectors.to_numpy()).astype(np.float64)
         out = np.empty(len(x))
         for s in range(0, len(x), 4096):
-            out[s:s + 4096] = rbf(x[s:s + 4096], lm_, g_) @ beta_
+            out[s:s + 4096] = decision_values(x[s:s + 4096], lm_, beta_, g_)
         return pd.Series(out)
 
     margins = points.select(
