@@ -47,7 +47,7 @@ def file_lines(files: DataFrame) -> DataFrame:
     with_header = with_lines.where(F.size("_lines") > 0).select(
         "file_id",
         "path",
-        F.transform(split_fields(F.col("_lines")[0]), lambda f: F.trim(f)).alias("header"),
+        F.transform(split_fields(F.get("_lines", 0)), lambda f: F.trim(f)).alias("header"),
         F.slice("_lines", 2, F.size("_lines")).alias("_data"),
     )
     exploded = with_header.select(
@@ -66,7 +66,7 @@ def header_fields(files: DataFrame) -> DataFrame:
     """One row per file and header field: ``file_id``, ``position`` (from 1), ``column_name``."""
     with_lines = files.select("file_id", kept_lines(F.col("content")).alias("_lines"))
     heads = with_lines.where(F.size("_lines") > 0).select(
-        "file_id", F.posexplode(split_fields(F.col("_lines")[0])).alias("_pos", "_name")
+        "file_id", F.posexplode(split_fields(F.get("_lines", 0))).alias("_pos", "_name")
     )
     return heads.select(
         "file_id",
