@@ -232,3 +232,16 @@ def test_score_by_name_and_reports(spark):
     assert sum(r["n"] for r in bins) == n + 4
     assert all(1 <= r["x_bin"] <= 20 and 1 <= r["y_bin"] <= 20 for r in bins)
     assert scatter_bins(scored.select("i", "anomaly_score", "anomaly"), features=["i"]).count() == 0
+
+
+def test_grouped_lof_distributed_path_matches_bounded_path(spark):
+    rng = np.random.default_rng(13)
+    rows = [(g, j, float(a), float(b)) for g in ("a", "b") for j, (a, b) in enumerate(rng.normal(size=(70, 2)))]
+    df = spark.createDataFrame(rows, "g string, j long, p double, q double")
+    fast = {(r["g"], r["j"]): r for r in local_outlier_factor(df, ["p", "q"], ["g", "j"], group_cols=["g"]).collect()}
+    wide = {(r["g"], r["j"]): r for r in local_outlier_factor(
+        df, ["p", "q"], ["g", "j"], group_cols=["g"], group_rows_limit=10, cell_rows=32).collect()}
+    assert fast.keys() == wide.keys()
+    for key in fast:
+        assert fast[key]["anomaly_score"] == pytest.approx(wide[key]["anomaly_score"], rel=1e-9)
+        assert fast[key]["anomaly"] == wide[key]["anomaly"]

@@ -39,7 +39,7 @@ from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from tidemark.operators.anomaly.features import FEATURES, ROW_ID
-from tidemark.session import ship_package
+from tidemark.session import describe, ship_package
 
 CELL = "_cell"
 BLOCK = 512
@@ -52,6 +52,14 @@ EDGE_SCHEMA = T.StructType(
         T.StructField("_bound", T.DoubleType()),
     ]
 )
+# The in-cell step also returns each point's cell and features, so routing needs no join.
+IN_CELL_SCHEMA = T.StructType(
+    EDGE_SCHEMA.fields
+    + [
+        T.StructField(CELL, T.LongType()),
+        T.StructField(FEATURES, T.ArrayType(T.DoubleType())),
+    ]
+)
 
 
 # NumPy kernels -------------------------------------------------------------------------------
@@ -113,15 +121,54 @@ def top_k(d: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarra
 
 
 def knn_within(x: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """k nearest other points of each point within one set."""
+    """k nearest other points of each point within one set, exactly.
+
+    Points are sorted along the coordinate with the widest 10-90% spread. For each block
+    of consecutive points, distances to a small window of sorted neighbours give an upper
+    bound ``R`` on each point's k-th distance; only points whose sorted coordinate lies
+    within ``R`` (a distance is never below one coordinate's difference) can be closer, so
+    distances are computed to that range alone. Points whose own range is much wider than
+    the block's typical one (outliers) are searched on their own, so they do not widen
+    the range of the whole block. Ties at ``R`` are inside the range, and the final choice
+    is by (distance, id), as everywhere.
+    """
     m = len(ids)
     res_ids = np.full((m, k), -1, dtype=np.int64)
     res_d = np.full((m, k), np.inf)
+    if m == 0 or k == 0:
+        return res_ids, res_d
+    spread = np.percentile(x, 90, axis=0) - np.percentile(x, 10, axis=0) if m > 1 else [0]
+    dim = int(np.argmax(spread))
+    order = np.argsort(x[:, dim], kind="stable")
+    xs, ids_s = x[order], ids[order]
+    key = xs[:, dim]
+
+    def search(rows: np.ndarray, left: int, right: int) -> None:
+        d = pair_distances(xs[rows], xs[left:right])
+        inside = (rows >= left) & (rows < right)
+        d[np.flatnonzero(inside), rows[inside] - left] = np.inf
+        got_ids, got_d = top_k(d, ids_s[left:right], k)
+        res_ids[order[rows]], res_d[order[rows]] = got_ids, got_d
+
     for s in range(0, m, BLOCK):
         e = min(m, s + BLOCK)
-        d = pair_distances(x[s:e], x)
-        d[np.arange(e - s), np.arange(s, e)] = np.inf
-        res_ids[s:e], res_d[s:e] = top_k(d, ids, k)
+        lo, hi = max(0, s - k), min(m, e + k)
+        if hi - lo - 1 < k:
+            search(np.arange(s, e), 0, m)
+            continue
+        d0 = pair_distances(xs[s:e], xs[lo:hi])
+        d0[np.arange(e - s), np.arange(s - lo, e - lo)] = np.inf
+        radius = np.partition(d0, k - 1, axis=1)[:, k - 1]
+        pad = radius * 1e-9 + 1e-300
+        left_q = np.searchsorted(key, key[s:e] - radius - pad, side="left")
+        right_q = np.searchsorted(key, key[s:e] + radius + pad, side="right")
+        width = right_q - left_q
+        wide = width > max(4 * int(np.median(width)), 4 * (hi - lo))
+        rows = np.arange(s, e)
+        if (~wide).any():
+            search(rows[~wide], int(left_q[~wide].min()), int(right_q[~wide].max()))
+        for i in np.flatnonzero(wide):
+            search(rows[i : i + 1], int(left_q[i]), int(right_q[i]))
     return res_ids, res_d
 
 
@@ -216,6 +263,7 @@ def knn_edges(
     n_cells = max(1, min(max_cells, math.ceil(n / cell_rows)))
     depth = int(math.ceil(math.log2(n_cells))) if n_cells > 1 else 0
 
+    describe(spark, "knn: sample and build cells")
     if depth > 0:
         frac = min(1.0, sample_rows / n)
         u = F.xxhash64(F.lit(seed), F.col(ROW_ID)).bitwiseAND(F.lit((1 << 62) - 1)) / float(
@@ -234,6 +282,7 @@ def knn_edges(
         x = _stack(vectors, d)
         return pd.Series(assign_cells(x, ids.to_numpy(np.int64), bc_tree.value, depth))
 
+    describe(spark, "knn: assign cells")
     assigned = pts.withColumn(CELL, cell_of(F.col(FEATURES), F.col(ROW_ID))).checkpoint(
         eager=True
     )
@@ -249,28 +298,36 @@ def knn_edges(
                 "_nbs": [r[r >= 0] for r in nb],
                 "_ds": [r[np.isfinite(r)] for r in dist],
                 "_bound": bound,
+                CELL: pdf[CELL].to_numpy(np.int64),
+                FEATURES: pdf[FEATURES],
             }
         )
 
+    describe(spark, "knn: in-cell search")
     first = (
-        assigned.groupBy(CELL).applyInPandas(in_cell, EDGE_SCHEMA).checkpoint(eager=True)
+        assigned.groupBy(CELL).applyInPandas(in_cell, IN_CELL_SCHEMA).checkpoint(eager=True)
     )
 
-    searching = first.where(F.col("_bound") > 0) if depth > 0 else first
-    candidates = searching.select(
-        ROW_ID, F.arrays_zip("_nbs", "_ds").alias("_c")
-    ).select(ROW_ID, F.explode("_c").alias("_c")).select(
-        ROW_ID, F.col("_c._nbs").alias("_nb"), F.col("_c._ds").alias("_dist")
-    )
+    def ranked(lists: DataFrame) -> DataFrame:
+        """Edges from lists already ordered by (distance, id)."""
+        return lists.select(
+            ROW_ID, F.posexplode(F.arrays_zip("_nbs", "_ds")).alias("_pos", "_c")
+        ).select(
+            ROW_ID,
+            F.col("_c._nbs").alias("_nb"),
+            (F.col("_pos") + 1).cast("int").alias("_rank"),
+            F.col("_c._ds").alias("_dist"),
+        )
+
     if depth == 0:
         # One cell: the in-cell search already ranked every point by (distance, id).
-        return candidates.withColumn(
-            "_rank",
-            F.row_number().over(Window.partitionBy(ROW_ID).orderBy("_dist", "_nb")).cast("int"),
-        )
+        return ranked(first)
+    searching = first.where(F.col("_bound") > 0)
 
     # Rows whose in-cell k-th distance is zero: exact neighbours are the smallest-id copies.
+    describe(spark, "knn: duplicate groups")
     zero = first.where(F.col("_bound") == 0).select(ROW_ID)
+    has_zero = not zero.isEmpty()
     zero_pts = assigned.join(zero, ROW_ID)
     vectors = zero_pts.select(FEATURES).distinct()
     copies = assigned.join(vectors, FEATURES)
@@ -293,85 +350,92 @@ def knn_edges(
         )
     )
 
-    if depth > 0:
-        boxes_row = assigned.groupBy(CELL).agg(
-            *[F.min(F.col(FEATURES)[j]).alias(f"lo{j}") for j in range(d)],
-            *[F.max(F.col(FEATURES)[j]).alias(f"hi{j}") for j in range(d)],
-        ).collect()
-        cells = np.array([r[CELL] for r in boxes_row], dtype=np.int64)
-        lo = np.array([[r[f"lo{j}"] for j in range(d)] for r in boxes_row], dtype=np.float64)
-        hi = np.array([[r[f"hi{j}"] for j in range(d)] for r in boxes_row], dtype=np.float64)
-        bc_boxes = sc.broadcast((cells, lo, hi))
-
-        visit_schema = T.StructType(
-            [
-                T.StructField(CELL, T.LongType()),
-                T.StructField(ROW_ID, T.LongType()),
-                T.StructField(FEATURES, T.ArrayType(T.DoubleType())),
-                T.StructField("_bound", T.DoubleType()),
-            ]
-        )
+    describe(spark, "knn: cell boxes")
+    boxes_row = assigned.groupBy(CELL).agg(
+        *[F.min(F.col(FEATURES)[j]).alias(f"lo{j}") for j in range(d)],
+        *[F.max(F.col(FEATURES)[j]).alias(f"hi{j}") for j in range(d)],
+    ).collect()
+    cells = np.array([r[CELL] for r in boxes_row], dtype=np.int64)
+    lo = np.array([[r[f"lo{j}"] for j in range(d)] for r in boxes_row], dtype=np.float64)
+    hi = np.array([[r[f"hi{j}"] for j in range(d)] for r in boxes_row], dtype=np.float64)
+    bc_boxes = sc.broadcast((cells, lo, hi))
+
+    visit_schema = T.StructType(
+        [
+            T.StructField(CELL, T.LongType()),
+            T.StructField(ROW_ID, T.LongType()),
+            T.StructField(FEATURES, T.ArrayType(T.DoubleType())),
+            T.StructField("_bound", T.DoubleType()),
+        ]
+    )
 
-        def route(batches):
-            cells_, lo_, hi_ = bc_boxes.value
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                x = _stack(pdf[FEATURES], d)
-                own = pdf["_own"].to_numpy(np.int64)
-                bound = pdf["_bound"].to_numpy(np.float64)
-                ids = pdf[ROW_ID].to_numpy(np.int64)
-                for s in range(0, len(ids), BLOCK):
-                    e = min(len(ids), s + BLOCK)
-                    gap = np.maximum(0.0, np.maximum(lo_[None] - x[s:e, None], x[s:e, None] - hi_[None]))
-                    mind2 = (gap * gap).sum(axis=2)
-                    lim = bound[s:e, None]
-                    ok = (mind2 <= lim * lim * (1 + 1e-9) + 1e-300) & (cells_[None] != own[s:e, None])
-                    qi, ci = np.nonzero(ok)
-                    if len(qi):
-                        yield pd.DataFrame(
-                            {
-                                CELL: cells_[ci],
-                                ROW_ID: ids[s + qi],
-                                FEATURES: [x[s + i] for i in qi],
-                                "_bound": bound[s + qi],
-                            }
-                        )
-
-        visits = (
-            searching.join(assigned.select(ROW_ID, FEATURES, F.col(CELL).alias("_own")), ROW_ID)
-            .select(ROW_ID, FEATURES, "_own", "_bound")
-            .mapInPandas(route, visit_schema)
+    def route(batches):
+        cells_, lo_, hi_ = bc_boxes.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            x = _stack(pdf[FEATURES], d)
+            own = pdf["_own"].to_numpy(np.int64)
+            bound = pdf["_bound"].to_numpy(np.float64)
+            ids = pdf[ROW_ID].to_numpy(np.int64)
+            for s in range(0, len(ids), BLOCK):
+                e = min(len(ids), s + BLOCK)
+                gap = np.maximum(0.0, np.maximum(lo_[None] - x[s:e, None], x[s:e, None] - hi_[None]))
+                mind2 = (gap * gap).sum(axis=2)
+                lim = bound[s:e, None]
+                ok = (mind2 <= lim * lim * (1 + 1e-9) + 1e-300) & (cells_[None] != own[s:e, None])
+                qi, ci = np.nonzero(ok)
+                if len(qi):
+                    yield pd.DataFrame(
+                        {
+                            CELL: cells_[ci],
+                            ROW_ID: ids[s + qi],
+                            FEATURES: [x[s + i] for i in qi],
+                            "_bound": bound[s + qi],
+                        }
+                    )
+
+    visits = searching.select(
+        ROW_ID, FEATURES, F.col(CELL).alias("_own"), "_bound"
+    ).mapInPandas(route, visit_schema)
+
+    def cross(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
+        if visitors.empty or members.empty:
+            return pd.DataFrame({ROW_ID: [], "_nbs": [], "_ds": [], "_bound": []})
+        q = _stack(visitors[FEATURES], d)
+        x = _stack(members[FEATURES], d)
+        ids = members[ROW_ID].to_numpy(np.int64)
+        nb, dist = knn_against(q, visitors["_bound"].to_numpy(np.float64), x, ids, k)
+        return pd.DataFrame(
+            {
+                ROW_ID: visitors[ROW_ID].to_numpy(np.int64),
+                "_nbs": [r[r >= 0] for r in nb],
+                "_ds": [r[np.isfinite(r)] for r in dist],
+                "_bound": visitors["_bound"].to_numpy(np.float64),
+            }
         )
 
-        def cross(visitors: pd.DataFrame, members: pd.DataFrame) -> pd.DataFrame:
-            if visitors.empty or members.empty:
-                return pd.DataFrame({ROW_ID: [], "_nbs": [], "_ds": [], "_bound": []})
-            q = _stack(visitors[FEATURES], d)
-            x = _stack(members[FEATURES], d)
-            ids = members[ROW_ID].to_numpy(np.int64)
-            nb, dist = knn_against(q, visitors["_bound"].to_numpy(np.float64), x, ids, k)
-            return pd.DataFrame(
-                {
-                    ROW_ID: visitors[ROW_ID].to_numpy(np.int64),
-                    "_nbs": [r[r >= 0] for r in nb],
-                    "_ds": [r[np.isfinite(r)] for r in dist],
-                    "_bound": visitors["_bound"].to_numpy(np.float64),
-                }
-            )
-
-        found = (
-            visits.groupBy(CELL)
-            .cogroup(assigned.groupBy(CELL))
-            .applyInPandas(cross, EDGE_SCHEMA)
-        )
-        more = found.select(ROW_ID, F.arrays_zip("_nbs", "_ds").alias("_c")).select(
-            ROW_ID, F.explode("_c").alias("_c")
-        ).select(ROW_ID, F.col("_c._nbs").alias("_nb"), F.col("_c._ds").alias("_dist"))
-        candidates = candidates.unionByName(more)
-
-    best = candidates.withColumn(
-        "_rank",
-        F.row_number().over(Window.partitionBy(ROW_ID).orderBy("_dist", "_nb")).cast("int"),
-    ).where(F.col("_rank") <= k)
-    return best.select(ROW_ID, "_nb", "_rank", "_dist").unionByName(zero_edges)
+    found = (
+        visits.groupBy(CELL)
+        .cogroup(assigned.groupBy(CELL))
+        .applyInPandas(cross, EDGE_SCHEMA)
+    )
+    # Merge each point's in-cell list with the lists found in other cells: one
+    # aggregate over (distance, id) pairs per point; the struct order is the tie rule.
+    lists = searching.select(ROW_ID, "_nbs", "_ds").unionByName(
+        found.select(ROW_ID, "_nbs", "_ds")
+    )
+    merged = lists.groupBy(ROW_ID).agg(
+        F.slice(
+            F.array_sort(F.flatten(F.collect_list(F.arrays_zip("_ds", "_nbs")))), 1, k
+        ).alias("_best")
+    )
+    best = merged.select(ROW_ID, F.posexplode("_best").alias("_pos", "_c")).select(
+        ROW_ID,
+        F.col("_c._nbs").alias("_nb"),
+        (F.col("_pos") + 1).cast("int").alias("_rank"),
+        F.col("_c._ds").alias("_dist"),
+    )
+    describe(spark, "knn: cross-cell search and merge")
+    edges = best.select(ROW_ID, "_nb", "_rank", "_dist")
+    return edges.unionByName(zero_edges) if has_zero else edges

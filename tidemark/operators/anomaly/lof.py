@@ -18,10 +18,12 @@ from two equi-joins on the neighbour id and two grouped aggregates; a point that
 neighbour of very many points (a duplicate hub) is a skewed join key, which adaptive
 execution splits.
 
-``group_cols`` fits one LOF per group: the group becomes an extra coordinate spaced
-wider than the data's diameter, so neighbours never cross groups unless a group has
-fewer than k + 1 rows, in which case ranks beyond the group are dropped and that group
-uses ``k = n_group - 1``.
+``group_cols`` fits one LOF per group. When one aggregate shows that no group exceeds
+``GROUP_ROWS_LIMIT`` rows (daily bars per hub are bounded by the calendar), each group is
+fitted exactly inside one grouped task. Otherwise the group becomes an extra coordinate
+spaced wider than the data's diameter in the distributed kNN join, so neighbours never
+cross groups unless a group has fewer than k + 1 rows, in which case ranks beyond the
+group are dropped and that group uses ``k = n_group - 1``.
 """
 
 from __future__ import annotations
@@ -29,8 +31,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.operators.anomaly.features import (
     FEATURES,
@@ -41,11 +46,70 @@ from tidemark.operators.anomaly.features import (
     prepare_points,
     resolve_features,
 )
-from tidemark.operators.anomaly.knn import knn_edges
+from tidemark.operators.anomaly.knn import knn_edges, knn_within
 from tidemark.operators.anomaly.threshold import CONTAMINATION, interpolated_quantile, label_above
+from tidemark.session import describe, ship_package
 
 EPS = 1e-10
 N_NEIGHBORS = 20
+# Groups up to this many rows are fitted inside one grouped task each.
+GROUP_ROWS_LIMIT = 20_000
+
+
+def lof_arrays(x: np.ndarray, ids: np.ndarray, k: int, novelty: bool, contamination: float):
+    """Exact LOF of one small point set: (fitted lof, score, label) arrays."""
+    nb_ids, nd = knn_within(x, ids, k)
+    pos = {int(v): i for i, v in enumerate(ids)}
+    nb = np.vectorize(pos.__getitem__, otypes=[np.int64])(nb_ids)
+    kdist = nd[:, -1]
+    reach = np.maximum(nd, kdist[nb])
+    lrd = 1.0 / (reach.mean(axis=1) + EPS)
+    lof = lrd[nb].mean(axis=1) / lrd
+    if novelty:
+        reach_self = np.concatenate([kdist[:, None], reach[:, : k - 1]], axis=1)
+        lrd_self = 1.0 / (reach_self.mean(axis=1) + EPS)
+        score = np.concatenate([lrd[:, None], lrd[nb[:, : k - 1]]], axis=1).mean(axis=1) / lrd_self
+    else:
+        score = lof
+    cut = np.percentile(lof, 100 * (1 - contamination))
+    return lof, score, (score > cut).astype(np.int32)
+
+
+def lof_in_groups(
+    fitted: DataFrame,
+    group_cols: Sequence[str],
+    d: int,
+    n_neighbors: int,
+    novelty: bool,
+    contamination: float,
+) -> DataFrame:
+    """``(_rid, anomaly_score, anomaly)`` with one exact LOF per group, each group in one
+    task (``groupBy(...).applyInPandas``); for groups of a checked, bounded size."""
+    ship_package(fitted.sparkSession)
+    schema = T.StructType(
+        [
+            T.StructField(ROW_ID, T.LongType()),
+            T.StructField(SCORE_COL, T.DoubleType()),
+            T.StructField("anomaly", T.IntegerType()),
+        ]
+    )
+
+    def fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values(ROW_ID)
+        ids = pdf[ROW_ID].to_numpy(np.int64)
+        if len(ids) < 2:
+            return pd.DataFrame({ROW_ID: ids, SCORE_COL: np.nan, "anomaly": 0}).iloc[:0]
+        x = np.stack(pdf[FEATURES].to_numpy()).astype(np.float64)
+        _, score, label = lof_arrays(
+            x, ids, min(n_neighbors, len(ids) - 1), novelty, contamination
+        )
+        return pd.DataFrame({ROW_ID: ids, SCORE_COL: score, "anomaly": label})
+
+    return (
+        fitted.select(ROW_ID, FEATURES, *group_cols)
+        .groupBy(*group_cols)
+        .applyInPandas(fit_group, schema)
+    )
 
 
 def neighbour_edges(
@@ -63,6 +127,7 @@ def neighbour_edges(
     if not group_cols:
         edges = knn_edges(fitted.select(ROW_ID, FEATURES), k, n, d, cell_rows=cell_rows)
         return edges.withColumn("_k", F.lit(k))
+    describe(fitted.sparkSession, "lof: group coordinate")
     spans = fitted.agg(
         *[(F.max(F.col(FEATURES)[j]) - F.min(F.col(FEATURES)[j])).alias(f"s{j}") for j in range(d)]
     ).first()
@@ -132,13 +197,17 @@ def local_outlier_factor(
     novelty: bool = True,
     group_cols: Sequence[str] = (),
     cell_rows: int = 2048,
+    group_rows_limit: int = GROUP_ROWS_LIMIT,
 ) -> DataFrame:
     """Input rows plus ``anomaly_score`` and ``anomaly``; rows not fitted get nulls.
 
-    ``order_cols`` fix the tie order of equal distances (nulls first).
+    ``order_cols`` fix the tie order of equal distances (nulls first). With
+    ``group_cols``, groups whose size is checked to be at most ``group_rows_limit`` rows
+    are each fitted exactly in one task; larger groups use the distributed kNN join.
     """
     cols = resolve_features(df, features)
     input_cols = df.columns
+    describe(df.sparkSession, "lof: number rows")
     points = prepare_points(df, cols, order_cols)
     fitted = points.where(F.col(FITTED))
     n = fitted.count()
@@ -148,10 +217,20 @@ def local_outlier_factor(
     if n < 2:
         return attach_scores(points, null_scores, input_cols)
     k = min(n_neighbors, n - 1)
+    if group_cols:
+        largest = fitted.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+        if largest <= group_rows_limit:
+            describe(df.sparkSession, "lof: exact fit per bounded group")
+            scored = lof_in_groups(
+                fitted, group_cols, len(cols), n_neighbors, novelty, contamination
+            )
+            return attach_scores(points, scored, input_cols)
     edges = neighbour_edges(fitted, n, len(cols), k, group_cols, cell_rows).checkpoint(
         eager=True
     )
+    describe(df.sparkSession, "lof: kdist, lrd and scores")
     scores = lof_scores(edges, novelty).checkpoint(eager=True)
+    describe(df.sparkSession, "lof: contamination cut and labels")
     if group_cols:
         keyed = scores.join(points.select(ROW_ID, *group_cols), ROW_ID)
         cut = keyed.groupBy(*group_cols).agg(

@@ -41,3 +41,8 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, parent))
     sc.addPyFile(archive)
     _SHIPPED.add(app)
+
+
+def describe(spark: SparkSession, text: str) -> None:
+    """Label the Spark jobs that follow (shown in the event log and monitoring tools)."""
+    spark.sparkContext.setJobDescription(f"tidemark: {text}")
