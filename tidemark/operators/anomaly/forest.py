@@ -43,7 +43,7 @@ from tidemark.operators.anomaly.features import (
     resolve_features,
 )
 from tidemark.operators.anomaly.threshold import CONTAMINATION, interpolated_quantile
-from tidemark.session import ship_package
+from tidemark.session import describe, ship_package
 
 EULER_GAMMA = 0.5772156649
 
@@ -209,6 +209,7 @@ def isolation_forest(
     """Input rows plus ``anomaly_score`` (higher is stranger) and ``anomaly`` (0/1)."""
     cols = resolve_features(df, features)
     input_cols = df.columns
+    describe(df.sparkSession, "isolation forest: number rows")
     points = prepare_points(df, cols)
     fitted = points.where(F.col(FITTED))
     n = fitted.count()
@@ -217,8 +218,10 @@ def isolation_forest(
             {SCORE_COL: F.lit(None).cast("double"), "anomaly": F.lit(None).cast("int")}
         )
         return attach_scores(points, empty, input_cols)
+    describe(df.sparkSession, "isolation forest: sample and grow")
     forest = fit_forest(fitted, n, n_trees, sample_size, seed)
     forest_score = forest_scorer(df.sparkSession, forest, len(cols))
+    describe(df.sparkSession, "isolation forest: score and cut")
     scored = points.select(
         *input_cols,
         F.col(FITTED),

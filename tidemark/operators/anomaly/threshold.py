@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import is_finite
+from tidemark.session import describe
 
 ACCURACY = 10_000
 BRACKET = 0.002
@@ -89,11 +90,13 @@ def interpolated_quantile(scores: DataFrame, col: str, q: float) -> tuple[int, f
     are checkpointed as one column first, so the passes below only read that column;
     the first pass gives both the count and an approximate bracket around ``q``.
     """
+    describe(scores.sparkSession, "contamination cut: scores")
     values = (
         scores.select(F.col(col).cast("double").alias("s"))
         .where(is_finite("s"))
         .checkpoint(eager=True)
     )
+    describe(scores.sparkSession, "contamination cut: bracket and rank")
     lo_q, hi_q = max(0.0, q - BRACKET), min(1.0, q + BRACKET)
     n, lo, hi = _bracket(values, lo_q, hi_q)
     if n == 0:
