@@ -21,7 +21,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Regular expressions for the accepted text shapes (Java regex syntax).
-DATE_PATTERN = r"(?s)^([0-9]{4})(?:-([0-9]{1,2})(?:-([0-9]{1,2}))?)?(?:[ T].*)?$"
 # The date part of a trimmed date text: what precedes a space, a 'T' or the end.
 DATE_HEAD_PATTERN = r"^([0-9]{4}(?:-[0-9]{1,2}(?:-[0-9]{1,2})?)?)(?:[ T]|$)"
 # White space removed from both ends by ``trimmed``.

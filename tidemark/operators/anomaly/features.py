@@ -120,7 +120,7 @@ def attach_scores(points: DataFrame, scores: DataFrame, input_cols: Sequence[str
 
 
 def finish_rowwise(
-    scored_points: DataFrame, threshold: float | None, input_cols: Sequence[str], strict_above: bool = True
+    scored_points: DataFrame, threshold: float | None, input_cols: Sequence[str]
 ) -> DataFrame:
     """Input columns plus score and label, when the score was computed row by row on the
     points table (``anomaly_score`` null for rows not fitted): a projection, no join."""

@@ -79,24 +79,6 @@ def with_tier(df: DataFrame) -> DataFrame:
     return df.withColumn("market_cap_category", cap_tier(F.col("market_cap") / BILLION))
 
 
-def current_listings(chosen: DataFrame, as_of_year: int) -> DataFrame:
-    """Each symbol's chosen line at its latest snapshot, with tier and recent-IPO flag."""
-    latest = chosen.groupBy("symbol").agg(
-        F.max_by(
-            F.struct("snapshot_date", "company_name", "market_cap", "ipo_year"), "snapshot_date"
-        ).alias("c")
-    )
-    return with_tier(latest.select("symbol", "c.*")).select(
-        "symbol",
-        "snapshot_date",
-        "company_name",
-        "market_cap",
-        "ipo_year",
-        "market_cap_category",
-        recent_ipo("ipo_year", as_of_year).alias("is_recent_ipo"),
-    )
-
-
 def tier_history(chosen: DataFrame) -> DataFrame:
     """Validity runs of each symbol's tier over consecutive month-end snapshots.
 

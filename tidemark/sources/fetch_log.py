@@ -74,14 +74,6 @@ def failures_daily(fetches: DataFrame) -> DataFrame:
     )
 
 
-def failures_hourly(fetches: DataFrame) -> DataFrame:
-    """Per feed and hour: attempts and failed attempts, hours with a failure only."""
-    agg = fetches.groupBy(
-        "feed", F.date_trunc("hour", "fetched_at").alias("window_start")
-    ).agg(F.count("*").alias("n_attempts"), F.count_if(fetch_failed()).alias("n_failed"))
-    return agg.where(F.col("n_failed") > 0)
-
-
 def lineage_check(table_name: str, rows: DataFrame, feed: Column, fetches: DataFrame) -> DataFrame:
     """One row for a feed table: rows, rows without a logged fetch, rows from a failed
     fetch and rows whose fetch belongs to another feed.

@@ -80,23 +80,3 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
-__all__ = [
-    "DEFAULT_FORMAT",
-    "ensure_schema",
-    "load_table",
-    "local_path",
-    "overwrite_table",
-    "path_exists",
-    "read_source",
-    "scratch_dir",
-    "table_location",
-    "work_root",
-]
