@@ -9,14 +9,25 @@ import duckdb
 TABLES = ["gas_quotes", "vix_daily", "gold_prices", "listings", "feed_fetches", "csv_files"]
 
 
-def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+SPARK_TO_DUCKDB = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE",
+    "string": "VARCHAR",
+    "date": "DATE",
+    "timestamp_ntz": "TIMESTAMP",
+    "boolean": "BOOLEAN",
+}
+
+
+def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[str], list[tuple]]:
     con = duckdb.connect()
     for t in TABLES:
         path = os.path.join(data_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
-    return list(rel.columns), rel.fetchall()
+    return list(rel.columns), [str(t) for t in rel.types], rel.fetchall()
 
 
 def _norm(v):
@@ -35,11 +46,16 @@ def _key(row):
 
 def assert_same(spark_df, data_dir: str, sql: str, rel_tol: float = 1e-9) -> int:
     """Spark rows equal DuckDB rows as multisets (floats within tolerance); return count."""
-    cols, expected = duck_rows(data_dir, sql)
+    cols, types, expected = duck_rows(data_dir, sql)
     assert [c.lower() for c in spark_df.columns] == [c.lower() for c in cols], (
         spark_df.columns,
         cols,
     )
+    got_types = [
+        SPARK_TO_DUCKDB.get(f.dataType.simpleString(), f.dataType.simpleString())
+        for f in spark_df.schema.fields
+    ]
+    assert got_types == types, (got_types, types)
     got = [tuple(r) for r in spark_df.collect()]
     assert len(got) == len(expected), (len(got), len(expected))
     got.sort(key=_key)

@@ -17,6 +17,14 @@ def fetch_ok() -> Column:
     )
 
 
+def hour_start(ts: str) -> Column:
+    """The hour a wall-clock timestamp falls in, still without time zone."""
+    c = F.col(ts)
+    return F.make_timestamp_ntz(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0)
+    )
+
+
 def fetch_failed() -> Column:
     """True when no response came or the status is not 200."""
     return F.coalesce(F.col("http_status") != 200, F.lit(True))

@@ -111,7 +111,7 @@ def fetch_failures_stream(
 ) -> DataFrame:
     """Hourly attempts and failures per feed; returns the hours with a failure."""
     log = read_landing(spark, source, max_files)
-    counts = log.groupBy("feed", F.date_trunc("hour", "fetched_at").alias("window_start")).agg(
+    counts = log.groupBy("feed", fetch_log.hour_start("fetched_at").alias("window_start")).agg(
         F.count("*").alias("n_attempts"), F.count_if(fetch_log.fetch_failed()).alias("n_failed")
     )
     _run(
