@@ -27,6 +27,7 @@ CASES = {
     "tier_counts": (reports.listings_tier_counts, R.LISTINGS_TIER_COUNTS_SQL, "sf0.01"),
     "recent_ipo": (reports.listings_recent_ipo_by_sector, R.LISTINGS_RECENT_IPO_BY_SECTOR_SQL, "sf0.01"),
     "tier_migrations": (reports.listings_tier_migrations, R.LISTINGS_TIER_MIGRATIONS_SQL, "sf0.01"),
+    "delistings": (reports.listings_delistings, R.LISTINGS_DELISTINGS_SQL, "sf0.01"),
     "scd2": (reports.listings_history_scd2, R.LISTINGS_HISTORY_SCD2_SQL, "sf0.01"),
     "conflicts": (reports.listings_symbol_conflicts, R.LISTINGS_SYMBOL_CONFLICTS_SQL, "sf0.01"),
     "cast_failures": (reports.listings_cast_failures, R.LISTINGS_CAST_FAILURES_SQL, "sf0.01"),
@@ -72,7 +73,7 @@ def test_job_matches_statement(spark, case):
     assert_same(job(spark, data_dir), data_dir, sql, rel_tol=1e-7)
 
 
-@pytest.mark.parametrize("case", ["gas_monthly", "gas_latest", "listings_current", "orphans",
+@pytest.mark.parametrize("case", ["gas_monthly", "gas_latest", "listings_current", "orphans", "delistings",
                                   "quarantine", "vix_range", "lof_vix"])
 def test_job_matches_statement_on_odd_rows(spark, case):
     """The same comparisons on the table copy with nulls, repeats and repeated keys."""

@@ -135,11 +135,7 @@ def tier_migrations(chosen: DataFrame) -> DataFrame:
     then joined; Spark broadcasts it by size.
     """
     t = with_tier(chosen).select("symbol", "snapshot_date", "market_cap_category")
-    dates = t.select("snapshot_date").distinct()
-    nxt = dates.withColumn(
-        "to_snapshot", F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))
-    ).where(F.col("to_snapshot").isNotNull())
-    a = t.join(nxt, "snapshot_date").withColumnRenamed("snapshot_date", "from_snapshot")
+    a = t.join(consecutive_snapshots(chosen), "snapshot_date").withColumnRenamed("snapshot_date", "from_snapshot")
     b = t.select(
         "symbol",
         F.col("snapshot_date").alias("to_snapshot"),
@@ -153,6 +149,34 @@ def tier_migrations(chosen: DataFrame) -> DataFrame:
     )
 
 
+def consecutive_snapshots(chosen: DataFrame) -> DataFrame:
+    """``(snapshot_date, to_snapshot)``: each distinct snapshot date and the next one.
+
+    The dates are one per month, so the unpartitioned window over them is tiny.
+    """
+    dates = chosen.select("snapshot_date").distinct()
+    return dates.withColumn(
+        "to_snapshot", F.lead("snapshot_date").over(Window.orderBy("snapshot_date"))
+    ).where(F.col("to_snapshot").isNotNull())
+
+
+def delistings(chosen: DataFrame) -> DataFrame:
+    """Symbols listed in a snapshot and absent from the next one, with their last tier.
+
+    An anti join on (symbol, next snapshot); both sides hold one line per symbol and
+    snapshot, so no key can grow beyond the number of snapshots.
+    """
+    t = with_tier(chosen).select("symbol", "snapshot_date", "market_cap_category")
+    listed = t.join(consecutive_snapshots(chosen), "snapshot_date")
+    later = t.select("symbol", F.col("snapshot_date").alias("to_snapshot"))
+    return listed.join(later, ["symbol", "to_snapshot"], "left_anti").select(
+        F.col("snapshot_date").alias("last_snapshot"),
+        F.col("to_snapshot").alias("missing_from"),
+        "symbol",
+        F.col("market_cap_category").alias("last_category"),
+    )
+
+
 def recent_ipo_by_sector(chosen: DataFrame, as_of_year: int) -> DataFrame:
     """Listed symbols, recent IPOs and unknown IPO years per snapshot and sector."""
     return chosen.groupBy("snapshot_date", "Sector").agg(

@@ -222,6 +222,16 @@ JOIN t b ON b.symbol = a.symbol AND b.snapshot_date = d.nxt
 GROUP BY ALL
 """
 
+LISTINGS_DELISTINGS_SQL = f"""
+WITH t AS (SELECT symbol, snapshot_date, {tier('market_cap / 1e9')} AS cat FROM ({_CHOSEN})),
+d AS (SELECT snapshot_date, lead(snapshot_date) OVER (ORDER BY snapshot_date) AS nxt
+      FROM (SELECT DISTINCT snapshot_date FROM t))
+SELECT a.snapshot_date AS last_snapshot, d.nxt AS missing_from, a.symbol, a.cat AS last_category
+FROM t a JOIN d ON a.snapshot_date = d.snapshot_date
+WHERE d.nxt IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM t b WHERE b.symbol = a.symbol AND b.snapshot_date = d.nxt)
+"""
+
 LISTINGS_HISTORY_SCD2_SQL = f"""
 WITH t AS (SELECT symbol, snapshot_date, {tier('market_cap / 1e9')} AS cat,
                   year(snapshot_date) * 12 + month(snapshot_date) AS m FROM ({_CHOSEN})),

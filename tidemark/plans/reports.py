@@ -271,3 +271,8 @@ def listings_tier_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tier migration counts between consecutive snapshots."""
     return listings.tier_migrations(_chosen(spark, data_dir))
 
+
+
+def listings_delistings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols present in one listing snapshot and missing from the next."""
+    return listings.delistings(_chosen(spark, data_dir))
