@@ -22,6 +22,11 @@ ARRIVAL = "ingested_at"
 TIME_FORMAT = "%Y-%m-%d %H:%M:%S.%f"
 
 
+def wall_clock(t: dt.datetime):
+    """A timestamp literal without time zone, built from text so no zone applies."""
+    return F.lit(t.strftime(TIME_FORMAT)).cast("timestamp_ntz")
+
+
 def last_arrival(spark: SparkSession, table_dir: str) -> dt.datetime | None:
     """Arrival point of the last committed batch (None before the first)."""
     markers = commits(spark, table_dir)
@@ -44,9 +49,9 @@ def ingest_new_quotes(
     since = last_arrival(spark, table_dir)
     new = quotes
     if since is not None:
-        new = new.where(F.col(ARRIVAL) > F.lit(since).cast("timestamp_ntz"))
+        new = new.where(F.col(ARRIVAL) > wall_clock(since))
     if upto is not None:
-        new = new.where(F.col(ARRIVAL) <= F.lit(upto).cast("timestamp_ntz"))
+        new = new.where(F.col(ARRIVAL) <= wall_clock(upto))
     batch = clean_gas_quotes(new).checkpoint(eager=True)
     stats = batch.agg(F.count("*").alias("n"), F.max(ARRIVAL).alias("upto")).first()
     if stats["n"] == 0:
