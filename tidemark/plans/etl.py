@@ -183,3 +183,17 @@ def listings_etl(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, read_source(spark, data_dir, "listings"), as_of_year=LISTINGS_AS_OF_YEAR
     )
     return spark.table(res.tables[1])
+
+
+def table_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the four feed jobs; return each written table's name and storage location."""
+    results = [
+        gas_job(spark, read_source(spark, data_dir, "gas_quotes")),
+        gold_job(spark, read_source(spark, data_dir, "gold_prices")),
+        vix_job(spark, read_source(spark, data_dir, "vix_daily")),
+        listings_job(
+            spark, read_source(spark, data_dir, "listings"), as_of_year=LISTINGS_AS_OF_YEAR
+        ),
+    ]
+    rows = [(r.job, name, r.locations[name]) for r in results for name in r.tables]
+    return spark.createDataFrame(rows, "job string, table_name string, location string")
