@@ -245,3 +245,16 @@ def test_grouped_lof_distributed_path_matches_bounded_path(spark):
     for key in fast:
         assert fast[key]["anomaly_score"] == pytest.approx(wide[key]["anomaly_score"], rel=1e-9)
         assert fast[key]["anomaly"] == wide[key]["anomaly"]
+
+
+def test_approximate_cut_lies_between_neighbouring_percentiles(spark, mid_dir):
+    from tidemark.plans import detection
+
+    scores = detection._price_scores(spark, mid_dir)
+    row = detection.contamination_threshold_approx_prices(spark, mid_dir).first()
+    values = np.array(
+        [r[0] for r in scores.select("anomaly_score").collect() if r[0] is not None and math.isfinite(r[0])]
+    )
+    assert row["n_scored"] == len(values)
+    assert np.percentile(values, 94.9) <= row["threshold"] <= np.percentile(values, 95.1)
+    assert row["n_flagged"] == int((values > row["threshold"]).sum())

@@ -73,8 +73,9 @@ def test_job_matches_statement(spark, case):
     assert_same(job(spark, data_dir), data_dir, sql, rel_tol=1e-7)
 
 
-@pytest.mark.parametrize("case", ["gas_monthly", "gas_latest", "listings_current", "orphans", "delistings",
-                                  "quarantine", "vix_range", "lof_vix"])
+@pytest.mark.parametrize(
+    "case", sorted(c for c, (_, _, size) in CASES.items() if size == "sf0.01") + ["lof"]
+)
 def test_job_matches_statement_on_odd_rows(spark, case):
     """The same comparisons on the table copy with nulls, repeats and repeated keys."""
     from conftest import data_root
