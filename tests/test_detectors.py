@@ -258,3 +258,12 @@ def test_approximate_cut_lies_between_neighbouring_percentiles(spark, mid_dir):
     assert row["n_scored"] == len(values)
     assert np.percentile(values, 94.9) <= row["threshold"] <= np.percentile(values, 95.1)
     assert row["n_flagged"] == int((values > row["threshold"]).sum())
+
+
+def test_models_do_not_depend_on_partitioning(spark):
+    df, n = _planted(spark)
+    shuffled = df.repartition(7, "b")
+    for detector in (isolation_forest, one_class_svm):
+        a = {r["i"]: r["anomaly_score"] for r in detector(df, ["a", "b"]).collect()}
+        b = {r["i"]: r["anomaly_score"] for r in detector(shuffled, ["a", "b"]).collect()}
+        assert a == b

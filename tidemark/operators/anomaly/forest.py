@@ -6,7 +6,7 @@ Fit
     feature that is not constant in it, at a uniform point of its range there.
 
     The rows come from a pool of ``n_trees * psi`` rows with the smallest hash of their
-    row number, found with a hash filter sized from ``n`` plus a small top-k, so the scan
+    feature values, found with a hash filter sized from ``n`` plus a small top-k, so the scan
     is one pass and nothing but the pool leaves the executors. The pool is at most
     25,600 rows for the defaults, independent of the table size; the trees are grown
     from it on the driver in NumPy (at most 100 x 511 nodes).
@@ -157,12 +157,15 @@ def score_matrix(forest: Forest, x: np.ndarray) -> np.ndarray:
 
 
 def sample_pool(fitted: DataFrame, n: int, size: int, seed: int) -> np.ndarray:
-    """Feature rows of the ``size`` fitted rows with the smallest hash of their row id.
+    """Feature rows of the ``size`` fitted rows with the smallest hash of their features.
 
-    A hash filter keeps about ``1.5 * size`` rows in one pass; the exact smallest ``size``
-    of those are then taken. If the filter kept too few, it is widened.
+    The hash depends on the feature values only, so the sample (and every model grown from
+    it) does not depend on partitioning or row order; copies of a row hash alike, which
+    keeps the draw uniform over rows. A hash filter keeps about ``1.5 * size`` rows in one
+    pass; the exact smallest ``size`` of those are then taken. If the filter kept too few,
+    it is widened.
     """
-    u = (F.xxhash64(F.lit(seed), F.col(ROW_ID)).bitwiseAND(F.lit((1 << 62) - 1))) / float(
+    u = (F.xxhash64(F.lit(seed), F.col(FEATURES)).bitwiseAND(F.lit((1 << 62) - 1))) / float(
         1 << 62
     )
     keyed = fitted.select(u.alias("_u"), FEATURES)
