@@ -99,3 +99,21 @@ def test_batch_commits_once(spark):
     assert append_batch(spark, df, target, 0)
     assert not append_batch(spark, df, target, 0)
     assert read_committed(spark, target).count() == 3
+
+
+def test_scoring_stream_keeps_a_bounded_sample(spark, small_dir):
+    from tidemark.streaming.scoring import gas_scoring_stream
+
+    paths = land_in_parts(spark, small_dir, "gas_quotes", 3, "ingested_at")
+    folder = stage(paths, 3)
+    run = tempfile.mkdtemp(prefix="scoring-")
+    flagged = gas_scoring_stream(
+        spark, folder, f"{run}/sample", f"{run}/anomalies", f"{run}/ck",
+        refit_every=2, sample_rows=1000,
+    )
+    samples = commits(spark, f"{run}/sample")
+    assert sorted(samples) == [0, 1, 2]
+    assert spark.read.parquet(samples[2]["folder"]).count() == 1000
+    total = spark.read.parquet(os.path.join(small_dir, "gas_quotes.parquet")).count()
+    assert 0 < flagged.count() <= 0.1 * total
+    assert set(flagged.columns) >= {"quote_id", "anomaly_score", "anomaly"}

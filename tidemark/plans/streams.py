@@ -97,7 +97,7 @@ def stream_gas_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return gas_scoring_stream(
         spark,
         landing(data_dir, "gas_quotes"),
-        f"{run}/history",
+        f"{run}/sample",
         f"{run}/anomalies",
         f"{run}/ck",
     )

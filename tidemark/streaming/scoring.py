@@ -1,20 +1,22 @@
 """Score arriving gas quotes against a periodically refitted isolation forest.
 
+The model is fitted on a bounded sample of every quote seen so far: the rows with the
+smallest hash of their features (a bottom-k sample, uniform over rows). Such samples
+merge: the sample of "seen and batch" is the bottom-k of "sample and batch", so each
+micro-batch costs work proportional to the batch, never to the history.
+
 Each micro-batch (``foreachBatch``):
 
-1. appends its typed quotes (price and fractional hour of day) to a history table with
-   the commit log of ``tidemark.sources.batch_log`` (a replayed batch is not doubled);
-2. refits the forest on the whole committed history every ``refit_every`` batches (and
-   on the first), with its contamination cut: the exact interpolated 95th percentile of
-   the history's scores. The model is pickled next to the stream checkpoint, so a
-   restarted stream reuses it;
+1. merges its typed quotes (price and fractional hour of day) into the sample and
+   commits the new sample as this batch's version (``tidemark.sources.batch_log``, so a
+   replayed batch is not applied twice);
+2. every ``refit_every`` batches (and on the first) refits the forest on the sample, with
+   its contamination cut: the interpolated 95th percentile of the sample's scores. Each
+   fitted model is pickled to a new file next to the stream checkpoint, so a restarted
+   stream reuses the latest one;
 3. scores the batch and appends the flagged quotes to the anomaly table, again through
    the commit log.
-
-The forest's fitting sample is bounded (100 x 256 rows), so refitting on a growing
-history costs one sampling pass plus one scoring pass for the cut.
 """
-
 from __future__ import annotations
 
 import pickle
@@ -30,6 +32,17 @@ from tidemark.sources.batch_log import append_batch, commits, read_committed
 from tidemark.streaming.jobs import _run, read_landing
 
 QUOTE_COLS = ["quote_id", "hub", "Date", "Price", "fetch_id", "ingested_at"]
+SAMPLE_ROWS = 50_000
+HASH = "_h"
+
+
+def merge_sample(sample: DataFrame | None, batch: DataFrame, size: int) -> DataFrame:
+    """Bottom-``size`` rows by feature hash of the sample and the batch together (ties by
+    row content); a top-k over at most ``size`` plus the batch's rows."""
+    rows = batch.withColumn(HASH, F.xxhash64(F.col(FEATURES)))
+    if sample is not None:
+        rows = sample.unionByName(rows)
+    return rows.orderBy(HASH, *QUOTE_COLS).limit(size)
 
 
 def _features(df: DataFrame) -> DataFrame:
@@ -74,28 +87,34 @@ def _load_model(spark: SparkSession, model_dir: str):
 def gas_scoring_stream(
     spark: SparkSession,
     source: str,
-    history_dir: str,
+    sample_dir: str,
     anomalies_dir: str,
     checkpoint: str,
     refit_every: int = 4,
     max_files: int = 1,
     contamination: float = CONTAMINATION,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """Run the scoring stream over all available files; return the flagged quotes."""
     model_dir = f"{checkpoint.rstrip('/')}-models"
 
     def write(batch: DataFrame, epoch: int) -> None:
         rows = _features(batch).checkpoint(eager=True)
-        append_batch(spark, rows, history_dir, epoch)
+        done = commits(spark, sample_dir)
+        if epoch not in done:
+            previous = None
+            if done:
+                last = done[max(done)]["folder"]
+                previous = spark.read.parquet(last)
+            sample = merge_sample(previous, rows, sample_rows).checkpoint(eager=True)
+            append_batch(spark, sample, sample_dir, epoch)
+        sample = spark.read.parquet(commits(spark, sample_dir)[epoch]["folder"])
         model = _load_model(spark, model_dir)
         if model is None or epoch % refit_every == 0:
-            history = read_committed(spark, history_dir).withColumn(
-                ROW_ID, F.xxhash64(*QUOTE_COLS)
-            )
-            n = history.count()
-            forest = fit_forest(history, n)
+            fitted = sample.withColumn(ROW_ID, F.col(HASH))
+            forest = fit_forest(fitted, fitted.count())
             score = forest_scorer(spark, forest, 2)
-            scored = history.select(score(F.col(FEATURES)).alias("s"))
+            scored = sample.select(score(F.col(FEATURES)).alias("s"))
             _, cut = interpolated_quantile(scored, "s", 1 - contamination)
             model = (forest, cut)
             _save_model(spark, model_dir, epoch, model)
