@@ -38,9 +38,14 @@ HASH = "_h"
 
 def merge_sample(sample: DataFrame | None, batch: DataFrame, size: int) -> DataFrame:
     """Bottom-``size`` rows by feature hash of the sample and the batch together (ties by
-    row content); a top-k over at most ``size`` plus the batch's rows."""
+    row content). Once the sample is full, a hash filter leaves only the few batch rows
+    that can enter it, so the final top-k stays small."""
     rows = batch.withColumn(HASH, F.xxhash64(F.col(FEATURES)))
     if sample is not None:
+        stats = sample.agg(F.count("*").alias("n"), F.max(HASH).alias("top")).first()
+        if stats["n"] >= size:
+            # A full sample only admits rows that hash below its current largest hash.
+            rows = rows.where(F.col(HASH) <= F.lit(stats["top"]))
         rows = sample.unionByName(rows)
     return rows.orderBy(HASH, *QUOTE_COLS).limit(size)
 
