@@ -82,6 +82,16 @@ def _ranked_values(
     return {r: sub[r - below] for r in ranks}
 
 
+def finite_scores(scores: DataFrame, col: str) -> DataFrame:
+    """The finite values of ``col`` as one checkpointed column ``s``."""
+    describe(scores.sparkSession, "contamination cut: scores")
+    return (
+        scores.select(F.col(col).cast("double").alias("s"))
+        .where(is_finite("s"))
+        .checkpoint(eager=True)
+    )
+
+
 def interpolated_quantile(scores: DataFrame, col: str, q: float) -> tuple[int, float | None]:
     """(n, value): ``n`` finite scores and their linearly interpolated ``q`` quantile.
 
@@ -90,13 +100,12 @@ def interpolated_quantile(scores: DataFrame, col: str, q: float) -> tuple[int, f
     are checkpointed as one column first, so the passes below only read that column;
     the first pass gives both the count and an approximate bracket around ``q``.
     """
-    describe(scores.sparkSession, "contamination cut: scores")
-    values = (
-        scores.select(F.col(col).cast("double").alias("s"))
-        .where(is_finite("s"))
-        .checkpoint(eager=True)
-    )
-    describe(scores.sparkSession, "contamination cut: bracket and rank")
+    return quantile_of_values(finite_scores(scores, col), q)
+
+
+def quantile_of_values(values: DataFrame, q: float) -> tuple[int, float | None]:
+    """``interpolated_quantile`` over a column ``s`` of finite values."""
+    describe(values.sparkSession, "contamination cut: bracket and rank")
     lo_q, hi_q = max(0.0, q - BRACKET), min(1.0, q + BRACKET)
     n, lo, hi = _bracket(values, lo_q, hi_q)
     if n == 0:
@@ -142,13 +151,12 @@ def label_above(scores: DataFrame, col: str, threshold: float | None) -> DataFra
 def contamination_summary(
     scores: DataFrame, col: str, q: float = 1 - CONTAMINATION, exact: bool = True
 ) -> tuple[int, float | None, int]:
-    """(n scored, threshold, n strictly above it)."""
-    n, thr = (interpolated_quantile if exact else approx_quantile)(scores, col, q)
+    """(n scored, threshold, n strictly above it), from one checkpointed score column."""
+    values = finite_scores(scores, col)
+    if exact:
+        n, thr = quantile_of_values(values, q)
+    else:
+        n, thr = approx_quantile(values, "s", q)
     if n == 0:
         return 0, None, 0
-    flagged = (
-        scores.select(F.col(col).cast("double").alias("s"))
-        .where(is_finite("s") & (F.col("s") > F.lit(thr)))
-        .count()
-    )
-    return n, thr, flagged
+    return n, thr, values.where(F.col("s") > F.lit(thr)).count()
