@@ -117,3 +117,26 @@ def test_scoring_stream_keeps_a_bounded_sample(spark, small_dir):
     total = spark.read.parquet(os.path.join(small_dir, "gas_quotes.parquet")).count()
     assert 0 < flagged.count() <= 0.1 * total
     assert set(flagged.columns) >= {"quote_id", "anomaly_score", "anomaly"}
+
+
+def test_listings_merge_ignores_older_snapshots_arriving_late(spark, small_dir):
+    paths = land_in_parts(spark, small_dir, "listings", 4, F.desc("snapshot_date"))
+    run = tempfile.mkdtemp(prefix="stream-")
+    spark.sql("CREATE SCHEMA IF NOT EXISTS test_stream")
+    jobs.listings_merge_stream(spark, stage(paths, 2), "test_stream.current_a", f"{run}/ck", 2026)
+    out = jobs.listings_merge_stream(
+        spark, stage(paths, 4), "test_stream.current_a", f"{run}/ck2", 2026
+    )
+    assert_same(out, small_dir, R.LISTINGS_CURRENT_SQL)
+
+
+def test_csv_prices_stream_reads_each_file_once(spark, small_dir):
+    paths = land_in_parts(spark, small_dir, "csv_files", 3, "file_id")
+    folder = stage(paths, 3)
+    run = tempfile.mkdtemp(prefix="stream-")
+    first = jobs.csv_prices_stream(spark, folder, f"{run}/sink", f"{run}/ck").count()
+    again = jobs.csv_prices_stream(spark, folder, f"{run}/sink", f"{run}/ck").count()
+    files = spark.read.parquet(os.path.join(small_dir, "csv_files.parquet"))
+    from tidemark.sources.csv_text import price_rows
+
+    assert first == again == price_rows(files).count()
