@@ -15,7 +15,8 @@ Plan (after Lu et al., VLDB 2012, two-pass partitioned kNN join):
 2. **In-cell search.** ``groupBy(cell).applyInPandas`` finds each point's k nearest
    inside its cell (blocked NumPy distances). The k-th distance ``r`` bounds the true one.
 3. **Cross-cell search.** Each point with ``r > 0`` is sent only to the other cells
-   whose box lies within ``r`` (inclusive, so equal-distance ties are seen);
+   whose box lies within ``r`` (inclusive, so equal-distance ties are seen), found by
+   walking the broadcast tree rather than testing every cell;
    ``cogroup`` with the cell's points returns candidates. The best k per point by
    ``(distance, _rid)`` are kept with a window over the point's few candidates.
 4. **Duplicates.** A point with ``r = 0`` has k identical copies in its cell, so its
@@ -233,6 +234,34 @@ def assign_cells(x: np.ndarray, ids: np.ndarray, tree, depth: int) -> np.ndarray
     return node - (2**depth - 1)
 
 
+def cells_within(
+    x: np.ndarray, bound: np.ndarray, tree, depth: int, lo: np.ndarray, hi: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """(query index, cell) pairs: cells whose box lies within each query's bound.
+
+    Walks the k-d tree level by level for all queries at once, following a child only
+    if its side of the split plane is within the bound (both sides on a tie), so the
+    work is proportional to the nodes visited, not to the number of cells. The leaves
+    reached are then checked against their tight bounding boxes (empty cells have an
+    empty box and are never reached).
+    """
+    dims, vals, _ = tree
+    q = np.arange(len(x))
+    node = np.zeros(len(x), dtype=np.int64)
+    slack = bound * (1 + 1e-9) + 1e-300
+    for _ in range(depth):
+        v = x[q, dims[node]]
+        split = vals[node]
+        go_left = v - slack[q] <= split
+        go_right = v + slack[q] >= split
+        q = np.concatenate([q[go_left], q[go_right]])
+        node = np.concatenate([2 * node[go_left] + 1, 2 * node[go_right] + 2])
+    cell = node - (2**depth - 1)
+    gap = np.maximum(0.0, np.maximum(lo[cell] - x[q], x[q] - hi[cell]))
+    near = (gap * gap).sum(axis=1) <= slack[q] * slack[q]
+    return q[near], cell[near]
+
+
 # The join ------------------------------------------------------------------------------------
 
 
@@ -355,10 +384,13 @@ def knn_edges(
         *[F.min(F.col(FEATURES)[j]).alias(f"lo{j}") for j in range(d)],
         *[F.max(F.col(FEATURES)[j]).alias(f"hi{j}") for j in range(d)],
     ).collect()
-    cells = np.array([r[CELL] for r in boxes_row], dtype=np.int64)
-    lo = np.array([[r[f"lo{j}"] for j in range(d)] for r in boxes_row], dtype=np.float64)
-    hi = np.array([[r[f"hi{j}"] for j in range(d)] for r in boxes_row], dtype=np.float64)
-    bc_boxes = sc.broadcast((cells, lo, hi))
+    # Boxes indexed by cell; cells without points keep an empty box (lo > hi).
+    lo = np.full((2**depth, d), np.inf)
+    hi = np.full((2**depth, d), -np.inf)
+    for r in boxes_row:
+        lo[r[CELL]] = [r[f"lo{j}"] for j in range(d)]
+        hi[r[CELL]] = [r[f"hi{j}"] for j in range(d)]
+    bc_boxes = sc.broadcast((lo, hi))
 
     visit_schema = T.StructType(
         [
@@ -370,7 +402,8 @@ def knn_edges(
     )
 
     def route(batches):
-        cells_, lo_, hi_ = bc_boxes.value
+        lo_, hi_ = bc_boxes.value
+        tree_ = bc_tree.value
         for pdf in batches:
             if pdf.empty:
                 continue
@@ -380,15 +413,13 @@ def knn_edges(
             ids = pdf[ROW_ID].to_numpy(np.int64)
             for s in range(0, len(ids), BLOCK):
                 e = min(len(ids), s + BLOCK)
-                gap = np.maximum(0.0, np.maximum(lo_[None] - x[s:e, None], x[s:e, None] - hi_[None]))
-                mind2 = (gap * gap).sum(axis=2)
-                lim = bound[s:e, None]
-                ok = (mind2 <= lim * lim * (1 + 1e-9) + 1e-300) & (cells_[None] != own[s:e, None])
-                qi, ci = np.nonzero(ok)
+                qi, ci = cells_within(x[s:e], bound[s:e], tree_, depth, lo_, hi_)
+                keep = ci != own[s + qi]
+                qi, ci = qi[keep], ci[keep]
                 if len(qi):
                     yield pd.DataFrame(
                         {
-                            CELL: cells_[ci],
+                            CELL: ci,
                             ROW_ID: ids[s + qi],
                             FEATURES: [x[s + i] for i in qi],
                             "_bound": bound[s + qi],
