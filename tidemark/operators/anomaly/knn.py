@@ -7,11 +7,12 @@ neighbour, identical points distinct neighbours at distance 0.
 
 Plan (after Lu et al., VLDB 2012, two-pass partitioned kNN join):
 
-1. **Cells.** A k-d tree is built on the driver from a hash sample of at most
-   ``sample_rows`` points, splitting at the median of the widest dimension with ties
-   broken by ``_rid``, so even a huge group of identical points is spread evenly over
-   cells. The tree (at most ``max_cells`` leaves) is broadcast; a pandas UDF assigns
-   each point its cell. One aggregate gives every cell's bounding box.
+1. **Cells.** A k-d tree is built on the driver from a hash sample (about 16 points per
+   cell, at most ``max_sample_rows``), splitting at the median of the widest dimension
+   with ties broken by ``_rid``, so even a huge group of identical points is spread
+   evenly over cells. The tree (at most ``max_cells`` leaves, a few tens of megabytes
+   at the cap) is broadcast; a pandas UDF assigns each point its cell. One aggregate
+   gives every cell's bounding box.
 2. **In-cell search.** ``groupBy(cell).applyInPandas`` finds each point's k nearest
    inside its cell (blocked NumPy distances). The k-th distance ``r`` bounds the true one.
 3. **Cross-cell search.** Each point with ``r > 0`` is sent only to the other cells
@@ -25,7 +26,7 @@ Plan (after Lu et al., VLDB 2012, two-pass partitioned kNN join):
    per vector), so a hot duplicate group never lands in one task as raw rows.
 
 Nothing is collected but the sample, the tree and the cell boxes, whose sizes are set
-by ``sample_rows`` and ``max_cells``, not by the input.
+by ``max_sample_rows`` and ``max_cells``, not by the input.
 """
 
 from __future__ import annotations
@@ -277,8 +278,9 @@ def knn_edges(
     n: int,
     d: int,
     cell_rows: int = 2048,
-    max_cells: int = 16384,
+    max_cells: int = 2**18,
     sample_rows: int = 50_000,
+    max_sample_rows: int = 4_000_000,
     seed: int = 7,
 ) -> DataFrame:
     """``(_rid, _nb, _rank, _dist)`` for the ``k`` nearest other points of every point.
@@ -294,13 +296,17 @@ def knn_edges(
 
     describe(spark, "knn: sample and build cells")
     if depth > 0:
-        frac = min(1.0, sample_rows / n)
+        # About 16 sample points per cell (at least ``sample_rows``), so splits are medians
+        # of real data; the sample never exceeds ``max_sample_rows``.
+        target = min(max(sample_rows, 16 * 2**depth), max_sample_rows)
+        frac = min(1.0, target / n)
         u = F.xxhash64(F.lit(seed), F.col(ROW_ID)).bitwiseAND(F.lit((1 << 62) - 1)) / float(
             1 << 62
         )
-        rows = pts.where(u <= frac).collect() if frac < 1 else pts.collect()
-        sample = np.array([r[FEATURES] for r in rows], dtype=np.float64).reshape(-1, d)
-        sample_ids = np.array([r[ROW_ID] for r in rows], dtype=np.int64)
+        chosen = pts.where(u <= frac) if frac < 1 else pts
+        sample_pdf = chosen.toPandas()
+        sample = _stack(sample_pdf[FEATURES], d)
+        sample_ids = sample_pdf[ROW_ID].to_numpy(np.int64)
         tree = build_cells(sample, sample_ids, depth)
     else:
         tree = (np.zeros(1, np.int64), np.full(1, np.inf), np.zeros(1, np.int64))
@@ -380,16 +386,16 @@ def knn_edges(
     )
 
     describe(spark, "knn: cell boxes")
-    boxes_row = assigned.groupBy(CELL).agg(
+    boxes = assigned.groupBy(CELL).agg(
         *[F.min(F.col(FEATURES)[j]).alias(f"lo{j}") for j in range(d)],
         *[F.max(F.col(FEATURES)[j]).alias(f"hi{j}") for j in range(d)],
-    ).collect()
+    ).toPandas()
     # Boxes indexed by cell; cells without points keep an empty box (lo > hi).
     lo = np.full((2**depth, d), np.inf)
     hi = np.full((2**depth, d), -np.inf)
-    for r in boxes_row:
-        lo[r[CELL]] = [r[f"lo{j}"] for j in range(d)]
-        hi[r[CELL]] = [r[f"hi{j}"] for j in range(d)]
+    at = boxes[CELL].to_numpy(np.int64)
+    lo[at] = boxes[[f"lo{j}" for j in range(d)]].to_numpy(np.float64)
+    hi[at] = boxes[[f"hi{j}" for j in range(d)]].to_numpy(np.float64)
     bc_boxes = sc.broadcast((lo, hi))
 
     visit_schema = T.StructType(
