@@ -267,3 +267,20 @@ def test_models_do_not_depend_on_partitioning(spark):
         a = {r["i"]: r["anomaly_score"] for r in detector(df, ["a", "b"]).collect()}
         b = {r["i"]: r["anomaly_score"] for r in detector(shuffled, ["a", "b"]).collect()}
         assert a == b
+
+
+def test_grouped_quantile_matches_numpy(spark):
+    from tidemark.operators.anomaly.threshold import grouped_quantile
+
+    rng = np.random.default_rng(21)
+    rows = []
+    for g, size in (("a", 1), ("b", 2), ("c", 80), ("d", 5000)):
+        vals = rng.integers(0, 40, size=size).astype(float) if g == "c" else rng.normal(size=size)
+        rows += [(g, float(v)) for v in vals]
+    rows += [(None, 1.0), (None, 3.0), ("e", float("nan"))]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r["g"]: r["_thr"] for r in grouped_quantile(df, ["g"], "v", 0.95).collect()}
+    for g in ("a", "b", "c", "d", None):
+        vals = [v for k, v in rows if k == g]
+        assert got[g] == pytest.approx(np.percentile(vals, 95), abs=1e-12), g
+    assert "e" not in got

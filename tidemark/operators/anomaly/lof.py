@@ -47,7 +47,12 @@ from tidemark.operators.anomaly.features import (
     resolve_features,
 )
 from tidemark.operators.anomaly.knn import knn_edges, knn_within
-from tidemark.operators.anomaly.threshold import CONTAMINATION, interpolated_quantile, label_above
+from tidemark.operators.anomaly.threshold import (
+    CONTAMINATION,
+    grouped_quantile,
+    interpolated_quantile,
+    label_above,
+)
 from tidemark.session import describe, ship_package
 
 EPS = 1e-10
@@ -233,9 +238,7 @@ def local_outlier_factor(
     describe(df.sparkSession, "lof: contamination cut and labels")
     if group_cols:
         keyed = scores.join(points.select(ROW_ID, *group_cols), ROW_ID)
-        cut = keyed.groupBy(*group_cols).agg(
-            F.percentile("_lof", 1 - contamination).alias("_thr")
-        )
+        cut = grouped_quantile(keyed, list(group_cols), "_lof", 1 - contamination)
         labelled = keyed.join(cut, [keyed[c].eqNullSafe(cut[c]) for c in group_cols]).select(
             ROW_ID,
             SCORE_COL,

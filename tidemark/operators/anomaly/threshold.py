@@ -19,7 +19,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import is_finite
@@ -138,6 +138,80 @@ def approx_quantile(scores: DataFrame, col: str, q: float) -> tuple[int, float |
     return n, row["v"]
 
 
+def grouped_quantile(
+    scores: DataFrame, group_cols: list[str], col: str, q: float
+) -> DataFrame:
+    """``(group_cols..., _thr)``: the interpolated ``q`` quantile of ``col`` per group.
+
+    The same bracketing as ``interpolated_quantile``, per group: one aggregate gives each
+    group's count and approximate bracket, one gives the counts below and inside it, and
+    only the rows inside (a small share of each group) are ranked with a window per
+    group. A group whose bracket misses its ranks is ranked whole.
+    """
+    g = list(group_cols)
+    keys = [f"_key{i}" for i in range(len(g))]
+    values = (
+        scores.select(*[F.col(c).alias(k) for c, k in zip(g, keys)], F.col(col).cast("double").alias("s"))
+        .where(is_finite("s"))
+        .checkpoint(eager=True)
+    )
+
+    def with_stats(stats: DataFrame) -> DataFrame:
+        side = stats.select(*[F.col(k).alias(f"{k}_s") for k in keys], *[
+            c for c in stats.columns if c not in keys
+        ])
+        on = [values[k].eqNullSafe(side[f"{k}_s"]) for k in keys]
+        return values.join(side, on).drop(*[f"{k}_s" for k in keys])
+
+    pos = F.lit(1.0) + F.lit(q) * (F.col("_n") - 1)
+    stats = values.groupBy(*keys).agg(
+        F.count("*").alias("_n"),
+        F.percentile_approx(
+            "s", [max(0.0, q - BRACKET), min(1.0, q + BRACKET)], ACCURACY
+        ).alias("_br"),
+    ).select(
+        *keys,
+        F.floor(pos).cast("long").alias("_i"),
+        (pos - F.floor(pos)).alias("_f"),
+        F.least(F.floor(pos).cast("long") + 1, F.col("_n")).alias("_j"),
+        F.col("_br")[0].alias("_lo"),
+        F.col("_br")[1].alias("_hi"),
+    ).checkpoint(eager=True)
+    inside = (F.col("s") >= F.col("_lo")) & (F.col("s") <= F.col("_hi"))
+    counts = with_stats(stats).groupBy(*keys).agg(
+        F.first("_i").alias("_i"),
+        F.first("_f").alias("_f"),
+        F.first("_j").alias("_j"),
+        F.first("_lo").alias("_lo"),
+        F.first("_hi").alias("_hi"),
+        F.count_if(F.col("s") < F.col("_lo")).alias("_below"),
+        F.count_if(inside).alias("_band"),
+    )
+    ok = (F.col("_below") < F.col("_i")) & (F.col("_below") + F.col("_band") >= F.col("_j"))
+    checked = counts.select(
+        *keys,
+        "_i",
+        "_f",
+        "_j",
+        F.when(ok, F.col("_lo")).otherwise(F.lit(float("-inf"))).alias("_lo"),
+        F.when(ok, F.col("_hi")).otherwise(F.lit(float("inf"))).alias("_hi"),
+        F.when(ok, F.col("_below")).otherwise(F.lit(0)).alias("_below"),
+    ).checkpoint(eager=True)
+    band = with_stats(checked).where(inside)
+    ranked = band.withColumn(
+        "_r", F.row_number().over(Window.partitionBy(*keys).orderBy("s")) + F.col("_below")
+    )
+    picked = ranked.groupBy(*keys).agg(
+        F.max(F.when(F.col("_r") == F.col("_i"), F.col("s"))).alias("_vi"),
+        F.max(F.when(F.col("_r") == F.col("_j"), F.col("s"))).alias("_vj"),
+        F.first("_f").alias("_f"),
+    )
+    return picked.select(
+        *[F.col(k).alias(c) for k, c in zip(keys, g)],
+        (F.col("_vi") + F.col("_f") * (F.col("_vj") - F.col("_vi"))).alias("_thr"),
+    )
+
+
 def label_above(scores: DataFrame, col: str, threshold: float | None) -> DataFrame:
     """Add ``anomaly`` = 1 where ``col`` is strictly above ``threshold``, else 0;
     null where the score is null."""
