@@ -47,18 +47,19 @@ class JobResult:
 def run_two_table_job(
     spark: SparkSession,
     job: str,
-    first: tuple[str, DataFrame],
+    first: tuple[str, Callable[[], DataFrame]],
     derive: Callable[[DataFrame], DataFrame],
     second: str,
     schema: str = ETL_SCHEMA,
     fmt: str = DEFAULT_FORMAT,
 ) -> JobResult:
-    """Save ``first``, then ``derive(saved first)`` as ``second``; report locations."""
+    """Save ``first`` (built inside the job, so its errors name the job too), then
+    ``derive(saved first)`` as ``second``; report locations."""
     try:
         ensure_schema(spark, schema)
         first_name = f"{schema}.{first[0]}"
         second_name = f"{schema}.{second}"
-        overwrite_table(first[1], first_name, fmt)
+        overwrite_table(first[1](), first_name, fmt)
         overwrite_table(derive(spark.table(first_name)), second_name, fmt)
         result = JobResult(job, [first_name, second_name])
         for name in result.tables:
@@ -73,7 +74,7 @@ def gas_job(spark: SparkSession, quotes: DataFrame, **kw) -> JobResult:
     return run_two_table_job(
         spark,
         "gas_etl",
-        (GAS_TABLES[0], clean_prices(quotes)),
+        (GAS_TABLES[0], lambda: clean_prices(quotes)),
         lambda raw: monthly_price_stats(raw, ["hub"]),
         GAS_TABLES[1],
         **kw,
@@ -85,7 +86,7 @@ def gold_job(spark: SparkSession, fixes: DataFrame, **kw) -> JobResult:
     return run_two_table_job(
         spark,
         "gold_etl",
-        (GOLD_TABLES[0], clean_prices(fixes)),
+        (GOLD_TABLES[0], lambda: clean_prices(fixes)),
         lambda raw: monthly_price_stats(raw, ["series"]),
         GOLD_TABLES[1],
         **kw,
@@ -97,7 +98,7 @@ def vix_job(spark: SparkSession, daily: DataFrame, **kw) -> JobResult:
     return run_two_table_job(
         spark,
         "vix_etl",
-        (VIX_TABLES[0], clean_vix(daily)),
+        (VIX_TABLES[0], lambda: clean_vix(daily)),
         lambda raw: monthly_total(raw, ["index_code"]),
         VIX_TABLES[1],
         **kw,
@@ -117,7 +118,7 @@ def listings_job(
     return run_two_table_job(
         spark,
         "listings_etl",
-        (LISTINGS_TABLES[0], cast_listings(listings)),
+        (LISTINGS_TABLES[0], lambda: cast_listings(listings)),
         lambda cast: enrich_listings(cast, as_of_year),
         LISTINGS_TABLES[1],
         **kw,
