@@ -50,6 +50,7 @@ CASES = {
     "lof_textbook": (detection.lof_textbook_gas, R.LOF_TEXTBOOK_GAS_SQL, "sf0.001"),
     "lof_gold": (detection.lof_gold_monthly, R.LOF_GOLD_MONTHLY_SQL, "sf0.01"),
     "lof_vix": (detection.lof_vix_monthly, R.LOF_VIX_MONTHLY_SQL, "sf0.01"),
+    "lof_listings": (detection.lof_listings, R.LOF_LISTINGS_SQL, "sf0.01"),
     "summary": (detection.anomaly_summary_lof, R.ANOMALY_SUMMARY_LOF_SQL, "sf0.001"),
     "scatter": (detection.anomaly_scatter_bins_lof, R.ANOMALY_SCATTER_BINS_SQL, "sf0.001"),
     "detect_table": (detection.detect_table_gas_lof, R.DETECT_TABLE_LOF_SQL, "sf0.001"),

@@ -552,3 +552,20 @@ SELECT * FROM (VALUES (1, 'fetch_id', 'bigint'), (2, 'market_cap', 'double'),
   AS t(position, column_name, data_type)
 WHERE (SELECT count(*) FROM listings) > 0
 """
+
+_LISTING_FEATURES = f"""
+SELECT *, CAST(fetch_id AS DOUBLE) AS f1, market_cap AS f2, CAST(ipo_year AS DOUBLE) AS f3,
+       market_cap_billions AS f4
+FROM ({LISTINGS_ENRICHED_SQL})
+"""
+LOF_LISTINGS_SQL = _lof(
+    _LISTING_FEATURES,
+    ['"Symbol"', "snapshot_date", "fetch_id", "market_capitalization"],
+    [
+        '"Symbol"', "company_name", "market_capitalization", "ipo_year_text", '"Sector"',
+        '"Country"', "snapshot_date", "fetch_id", "market_cap", "ipo_year",
+        "market_cap_billions", "market_cap_category", "is_recent_ipo",
+    ],
+    4,
+    novelty=True,
+)
