@@ -51,6 +51,8 @@ CASES = {
     "lof_gold": (detection.lof_gold_monthly, R.LOF_GOLD_MONTHLY_SQL, "sf0.01"),
     "lof_vix": (detection.lof_vix_monthly, R.LOF_VIX_MONTHLY_SQL, "sf0.01"),
     "lof_listings": (detection.lof_listings, R.LOF_LISTINGS_SQL, "sf0.01"),
+    "lof_per_hub": (detection.lof_per_hub_daily, R.LOF_PER_HUB_DAILY_SQL, "sf0.001"),
+    "share_by_hub": (detection.anomaly_share_by_hub, R.ANOMALY_SHARE_BY_HUB_SQL, "sf0.001"),
     "summary": (detection.anomaly_summary_lof, R.ANOMALY_SUMMARY_LOF_SQL, "sf0.001"),
     "scatter": (detection.anomaly_scatter_bins_lof, R.ANOMALY_SCATTER_BINS_SQL, "sf0.001"),
     "detect_table": (detection.detect_table_gas_lof, R.DETECT_TABLE_LOF_SQL, "sf0.001"),

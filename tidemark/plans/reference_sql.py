@@ -569,3 +569,58 @@ LOF_LISTINGS_SQL = _lof(
     4,
     novelty=True,
 )
+
+
+def _grouped_lof(features_sql: str, group: str, order: str, cols: list[str], dims: int) -> str:
+    """Brute-force LOF fitted separately within each ``group`` (k = min(20, n_group - 1))."""
+    fin = " AND ".join(finite(f"f{j}") for j in range(1, dims + 1))
+    dist = " + ".join(f"(a.f{j} - b.f{j}) * (a.f{j} - b.f{j})" for j in range(1, dims + 1))
+    out_cols = ", ".join(f"p.{c}" for c in cols)
+    return f"""
+WITH p AS (SELECT *, row_number() OVER (ORDER BY {group} NULLS FIRST, {order} NULLS FIRST) AS rid
+           FROM ({features_sql})),
+fit AS (SELECT * FROM p WHERE {fin}),
+n AS (SELECT {group} AS g, least(20, count(*) - 1) AS k FROM fit GROUP BY {group}),
+pairs AS (SELECT a.rid, b.rid AS nb, a.{group} AS g, sqrt({dist}) AS d
+          FROM fit a JOIN fit b ON a.{group} IS NOT DISTINCT FROM b.{group} AND a.rid <> b.rid),
+e AS (SELECT * FROM (SELECT pairs.*, n.k,
+                            row_number() OVER (PARTITION BY rid ORDER BY d, nb) AS rk
+                     FROM pairs JOIN n ON pairs.g IS NOT DISTINCT FROM n.g)
+      WHERE rk <= k),
+kd AS (SELECT rid, d AS kdist FROM e WHERE rk = k),
+rch AS (SELECT e.rid, e.nb, e.rk, e.k, greatest(e.d, kd.kdist) AS reach
+        FROM e JOIN kd ON e.nb = kd.rid),
+l AS (SELECT r.rid, 1.0 / (avg(r.reach) + 1e-10) AS lrd, any_value(kd.kdist) AS kdist,
+             any_value(r.k) AS k,
+             sum(CASE WHEN r.rk < r.k THEN r.reach ELSE 0 END) AS reach_head
+      FROM rch r JOIN kd ON r.rid = kd.rid GROUP BY r.rid),
+h AS (SELECT e.rid, any_value(e.g) AS g, avg(l2.lrd) AS mean_nb_lrd,
+             sum(CASE WHEN e.rk < e.k THEN l2.lrd ELSE 0 END) AS lrd_head
+      FROM e JOIN l l2 ON e.nb = l2.rid GROUP BY e.rid),
+s AS (SELECT l.rid, h.g, h.mean_nb_lrd / l.lrd AS lof,
+             ((l.lrd + h.lrd_head) / l.k) / (1.0 / ((l.kdist + l.reach_head) / l.k + 1e-10)) AS score
+      FROM l JOIN h ON l.rid = h.rid),
+t AS (SELECT g, quantile_cont(lof, 0.95) AS thr FROM s GROUP BY g)
+SELECT {out_cols}, s.score AS anomaly_score,
+       CASE WHEN s.score IS NULL THEN NULL WHEN s.score > t.thr THEN 1 ELSE 0 END AS anomaly
+FROM p LEFT JOIN s ON p.rid = s.rid LEFT JOIN t ON s.g IS NOT DISTINCT FROM t.g
+"""
+
+
+_BAR_FEATURES = f"""
+SELECT hub, day, open, high, low, close, open AS f1, high AS f2, low AS f3, close AS f4
+FROM ({GAS_DAILY_OHLC_SQL})
+"""
+LOF_PER_HUB_DAILY_SQL = _grouped_lof(
+    _BAR_FEATURES, "hub", "day", ["hub", "day", "open", "high", "low", "close"], 4
+)
+
+ANOMALY_SHARE_BY_HUB_SQL = f"""
+SELECT hub, count(*) AS n_days, count(anomaly_score) AS n_scored,
+       count(*) FILTER (WHERE anomaly = 1) AS n_flagged,
+       min(CASE WHEN anomaly = 1 THEN day END) AS first_flagged,
+       max(CASE WHEN anomaly = 1 THEN day END) AS last_flagged,
+       max(anomaly_score) AS max_score
+FROM ({LOF_PER_HUB_DAILY_SQL})
+GROUP BY hub
+"""
