@@ -7,7 +7,7 @@ import os
 import pytest
 from oracle import assert_same
 
-from tidemark.plans import detection, etl, reports, streams
+from tidemark.plans import detection, etl, files, reports, streams
 from tidemark.plans import reference_sql as R
 
 # (job, statement, data set): heavier brute-force statements run on the smallest set.
@@ -57,6 +57,7 @@ CASES = {
     "scatter": (detection.anomaly_scatter_bins_lof, R.ANOMALY_SCATTER_BINS_SQL, "sf0.001"),
     "detect_table": (detection.detect_table_gas_lof, R.DETECT_TABLE_LOF_SQL, "sf0.001"),
     "anomaly_sink": (detection.anomaly_sink_gas, R.ANOMALY_SINK_LOF_SQL, "sf0.001"),
+    "csv_ragged": (files.csv_ragged_lines, R.CSV_RAGGED_LINES_SQL, "sf0.01"),
     "incremental": (streams.incremental_gas_ingest, R.CLEAN_GAS_QUOTES_SQL, "sf0.01"),
     "stream_clean": (streams.stream_gas_clean, R.CLEAN_GAS_QUOTES_SQL, "sf0.01"),
     "stream_late": (streams.stream_late_quotes, R.LATE_QUOTES_SQL, "sf0.01"),

@@ -624,3 +624,25 @@ SELECT hub, count(*) AS n_days, count(anomaly_score) AS n_scored,
 FROM ({LOF_PER_HUB_DAILY_SQL})
 GROUP BY hub
 """
+
+
+# Raw CSV text: lines cut at line feeds, trailing carriage return and leading byte-order
+# mark removed, blank lines skipped; fields counted as commas outside double quotes + 1.
+_CSV_LINES = """
+WITH f AS (SELECT file_id, path, regexp_replace(content, '^' || chr(65279), '') AS c FROM csv_files),
+l AS (SELECT file_id, path, unnest(string_split(c, chr(10))) AS raw,
+             unnest(generate_series(1, len(string_split(c, chr(10))))) AS pos FROM f),
+k AS (SELECT file_id, path, pos, regexp_replace(raw, chr(13) || '$', '') AS line FROM l
+      WHERE trim(regexp_replace(raw, chr(13) || '$', '')) <> ''),
+n AS (SELECT *, CAST(row_number() OVER (PARTITION BY file_id ORDER BY pos) AS INTEGER) AS line_no,
+             CAST(1 + length(regexp_replace(line, '"[^"]*"', '', 'g'))
+                    - length(replace(regexp_replace(line, '"[^"]*"', '', 'g'), ',', '')) AS INTEGER)
+               AS n_fields
+      FROM k)
+"""
+
+CSV_RAGGED_LINES_SQL = f"""{_CSV_LINES}
+SELECT d.file_id, d.line_no, d.n_fields, h.n_fields AS n_header_fields
+FROM n d JOIN n h ON h.file_id = d.file_id AND h.line_no = 1
+WHERE d.line_no > 1 AND d.n_fields <> h.n_fields
+"""
