@@ -646,3 +646,28 @@ SELECT d.file_id, d.line_no, d.n_fields, h.n_fields AS n_header_fields
 FROM n d JOIN n h ON h.file_id = d.file_id AND h.line_no = 1
 WHERE d.line_no > 1 AND d.n_fields <> h.n_fields
 """
+
+
+def _csv_fields(line: str) -> str:
+    """Fields of a CSV line: commas inside double quotes are masked before splitting,
+    then restored, and surrounding quotes are removed."""
+    masked = (
+        f"array_to_string(list_transform(string_split({line}, '\"'), "
+        f"lambda seg, i: CASE WHEN i % 2 = 0 THEN replace(seg, ',', chr(1)) ELSE seg END), '\"')"
+    )
+    return (
+        f"list_transform(string_split({masked}, ','), "
+        f"lambda fld: regexp_replace(replace(fld, chr(1), ','), '^\"(.*)\"$', '\\1'))"
+    )
+
+
+CSV_PRICE_EXTRACT_SQL = f"""{_CSV_LINES},
+x AS (SELECT *, {_csv_fields('line')} AS fields FROM n
+      WHERE path LIKE 'landing/gas/%' OR path LIKE 'landing/gold/%'),
+h AS (SELECT file_id, list_transform(fields, lambda fld: trim(fld)) AS header FROM x WHERE line_no = 1)
+SELECT x.file_id, x.line_no, split_part(x.path, '/', 2) AS feed,
+       {date_of('x.fields[list_position(h.header, \'Date\')]')} AS date,
+       {double_of('x.fields[list_position(h.header, \'Price\')]')} AS price
+FROM x JOIN h ON x.file_id = h.file_id
+WHERE x.line_no > 1 AND list_position(h.header, 'Date') > 0 AND list_position(h.header, 'Price') > 0
+"""
