@@ -58,6 +58,7 @@ CASES = {
     "detect_table": (detection.detect_table_gas_lof, R.DETECT_TABLE_LOF_SQL, "sf0.001"),
     "anomaly_sink": (detection.anomaly_sink_gas, R.ANOMALY_SINK_LOF_SQL, "sf0.001"),
     "csv_ragged": (files.csv_ragged_lines, R.CSV_RAGGED_LINES_SQL, "sf0.01"),
+    "csv_types": (files.csv_scan_infer, R.CSV_SCAN_INFER_SQL, "sf0.01"),
     "csv_prices": (files.csv_price_extract, R.CSV_PRICE_EXTRACT_SQL, "sf0.01"),
     "stream_csv": (streams.stream_csv_prices, R.CSV_PRICE_EXTRACT_SQL, "sf0.01"),
     "incremental": (streams.incremental_gas_ingest, R.CLEAN_GAS_QUOTES_SQL, "sf0.01"),

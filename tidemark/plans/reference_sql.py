@@ -671,3 +671,36 @@ SELECT x.file_id, x.line_no, split_part(x.path, '/', 2) AS feed,
 FROM x JOIN h ON x.file_id = h.file_id
 WHERE x.line_no > 1 AND list_position(h.header, 'Date') > 0 AND list_position(h.header, 'Price') > 0
 """
+
+
+CSV_SCAN_INFER_SQL = rf"""{_CSV_LINES},
+x AS (SELECT *, {_csv_fields('line')} AS fields FROM n),
+h AS (SELECT file_id, fields AS header FROM x WHERE line_no = 1),
+hp AS (SELECT file_id, CAST(unnest(generate_series(1, len(header))) AS INTEGER) AS position,
+              trim(unnest(header)) AS column_name FROM h),
+cells AS (SELECT x.file_id, hp.position, nullif(trim(x.fields[hp.position]), '') AS v
+          FROM x JOIN hp ON x.file_id = hp.file_id WHERE x.line_no > 1),
+c AS (SELECT *, regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                AND try_cast(v AS DATE) IS NOT NULL AS plain_date
+      FROM cells WHERE v IS NOT NULL),
+stats AS (
+  SELECT file_id, position,
+    bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND try_cast(v AS INTEGER) IS NOT NULL) AS i,
+    bool_and(regexp_full_match(v, '[+-]?[0-9]+') AND try_cast(v AS BIGINT) IS NOT NULL) AS l,
+    bool_and(regexp_full_match(v, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+             OR regexp_full_match(v, '(?i)[+-]?nan') OR regexp_full_match(v, '(?i)[+]?infinity')
+             OR regexp_full_match(v, '(?i)-infinity')) AS d,
+    bool_and(plain_date) AS dt,
+    bool_and(plain_date
+             OR (regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}') AND try_cast(v || '-01' AS DATE) IS NOT NULL)
+             OR (regexp_full_match(v, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+                 AND substr(v, 12, 2) < '24' AND try_cast(v AS TIMESTAMP) IS NOT NULL)) AS ts,
+    bool_or(NOT plain_date) AS not_plain,
+    bool_and(lower(v) IN ('true', 'false')) AS b
+  FROM c GROUP BY file_id, position)
+SELECT hp.file_id, hp.position, hp.column_name,
+       coalesce(CASE WHEN s.i THEN 'int' WHEN s.l THEN 'bigint' WHEN s.d THEN 'double'
+                     WHEN s.dt THEN 'date' WHEN s.ts AND s.not_plain THEN 'timestamp'
+                     WHEN s.b THEN 'boolean' ELSE 'string' END, 'string') AS inferred_type
+FROM hp LEFT JOIN stats s ON s.file_id = hp.file_id AND s.position = hp.position
+"""
