@@ -284,3 +284,13 @@ def test_grouped_quantile_matches_numpy(spark):
         vals = [v for k, v in rows if k == g]
         assert got[g] == pytest.approx(np.percentile(vals, 95), abs=1e-12), g
     assert "e" not in got
+
+
+def test_textbook_lof_flags_at_most_five_percent(spark, small_dir):
+    from tidemark.plans import detection
+
+    rows = detection.lof_textbook_gas(spark, small_dir).collect()
+    scored = [r for r in rows if r["anomaly_score"] is not None]
+    if len({r["anomaly_score"] for r in scored}) == len(scored):
+        assert sum(r["anomaly"] for r in scored) <= math.ceil(0.05 * len(scored))
+    assert all(r["anomaly"] is None for r in rows if r["anomaly_score"] is None)
