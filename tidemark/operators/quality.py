@@ -19,9 +19,18 @@ from tidemark.functions.parse import (
 LATE_AFTER_HOURS = 48.0
 
 
+def wall_clock_seconds(ts: str):
+    """Seconds since 1970-01-01 00:00 of a timestamp without time zone, from its calendar
+    fields, so no session time zone (and no daylight-saving shift) enters."""
+    c = F.col(ts)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("double")
+    seconds = F.extract(F.lit("SECOND"), c).cast("double")
+    return days * 86400.0 + F.hour(c) * 3600.0 + F.minute(c) * 60.0 + seconds
+
+
 def hours_between(start: str, end: str):
     """``end - start`` in hours, for timestamps without time zone."""
-    return F.expr(f"timestampdiff(MICROSECOND, {start}, {end})") / 3.6e9
+    return (wall_clock_seconds(end) - wall_clock_seconds(start)) / 3600.0
 
 
 def quarantine_gas_quotes(quotes: DataFrame) -> DataFrame:
