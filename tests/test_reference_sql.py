@@ -90,3 +90,17 @@ def test_job_matches_statement_on_odd_rows(spark, case):
     job, sql, _ = CASES[case]
     data_dir = os.path.join(data_root(), "odd")
     assert_same(job(spark, data_dir), data_dir, sql, rel_tol=1e-7)
+
+
+@pytest.mark.parametrize("case", ["late_profile", "stream_late", "stream_failures", "incremental"])
+def test_wall_clock_jobs_ignore_the_session_time_zone(spark, case):
+    from conftest import data_root
+
+    job, sql, _ = CASES[case]
+    data_dir = os.path.join(data_root(), "sf0.001")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert_same(job(spark, data_dir), data_dir, sql, rel_tol=1e-7)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
