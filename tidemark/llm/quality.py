@@ -2,8 +2,8 @@
 
 Two histograms describe a text: its characters by class, and its words by the common words
 of four languages, with one bin for all others. Each language's reference histograms are
-sums over all of its documents that pass the basic rules; languages without a word list
-share one reference. A text is rejected when its Jensen-Shannon distance to the reference
+sums over all of its documents that pass the basic rules and lie near such a first sum, so
+that junk does not shape them; languages without a word list share one reference. A text is rejected when its Jensen-Shannon distance to the reference
 exceeds a limit. Short texts have noisy histograms, so only texts of at least
 ``GUARD_WORDS`` words are compared. Everything runs on built-in functions.
 """
@@ -28,26 +28,28 @@ SYMBOL = r"[#*$%&|<>]"
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-GUARD_WORDS = 50
-MOST_CHARACTER_DISTANCE = 0.2
-MOST_WORD_DISTANCE = 0.5
+GUARD_WORDS = 120
+MOST_CHARACTER_DISTANCE = 0.165
+MOST_WORD_DISTANCE = 0.45
 
 
 def repeated_words(words: Column) -> Column:
     """How many of ``words`` lie in a window of three that occurs twice or more."""
-    last = F.size(words) - 2
-    window = lambda word, i: F.struct(
-        F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("at")
-    )
+    window = lambda word, i: F.xxhash64(word, F.get(words, i + 1), F.get(words, i + 2))
+
+    def covered(hashes: Column) -> Column:
+        placed = F.sort_array(F.transform(hashes, lambda h, i: F.struct(h.alias("h"), i.alias("at"))))
+        return let(placed, covered_places)
 
-    def covered(windows: Column) -> Column:
+    def covered_places(windows: Column) -> Column:
         same = lambda w, i: F.coalesce(F.get(windows, i)["h"] == w["h"], F.lit(False))
         repeats = F.filter(windows, lambda w, i: same(w, i - 1) | same(w, i + 1))
         places = F.transform(repeats, lambda w: F.array(w["at"], w["at"] + 1, w["at"] + 2))
         return F.size(F.array_distinct(F.flatten(places)))
 
-    windows = F.sort_array(F.slice(F.transform(words, window), 1, last))
-    return F.when(last > 1, let(windows, covered)).otherwise(0).cast("long")
+    hashes = F.slice(F.transform(words, window), 1, F.size(words) - 2)
+    repeats = lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), covered(h)).otherwise(0)
+    return F.when(F.size(words) > 3, let(hashes, repeats)).otherwise(0).cast("long")
 
 
 def character_histogram(text: Column, word_chars: Column) -> Column:
@@ -67,16 +69,22 @@ def character_histogram(text: Column, word_chars: Column) -> Column:
 
 
 def word_histogram(words: Column, n_words: Column) -> Column:
-    """Counts of each word of ``VOCABULARY``, and of all other words."""
-    common = F.filter(F.transform(words, lambda w: F.lower(w)), lambda w: w.isin(VOCABULARY))
-    in_blanks = F.concat(F.lit(" "), F.array_join(common, "  "), F.lit(" "))
+    """Counts of each common word of the text's language, and of all other words."""
+    spellings = VOCABULARY + [w.capitalize() for w in VOCABULARY] + [w.upper() for w in VOCABULARY]
+    common = F.filter(words, lambda w: w.isin(sorted(set(spellings))))
+    in_blanks = F.concat(F.lit(" "), F.lower(F.array_join(common, "  ")), F.lit(" "))
     count = lambda text, word: (
-        (F.length(text) - F.length(F.replace(text, F.concat(F.lit(" "), word, F.lit(" ")))))
-        / (F.length(word) + 2)
+        (F.length(text) - F.length(F.replace(text, word))) / F.length(word)
     ).cast("long")
-    vocabulary = F.split(F.lit(" ".join(VOCABULARY)), " ")
-    counts = let(in_blanks, lambda text: F.transform(vocabulary, lambda word: count(text, word)))
-    return F.concat(counts, F.array(n_words - F.size(common)))
+    listed = lambda vocabulary: F.transform(
+        F.split(F.lit(",".join(vocabulary)), ","), lambda w: F.concat(F.lit(" "), w, F.lit(" "))
+    )
+    wanted = listed(VOCABULARY)
+    for name, vocabulary in COMMON_WORDS.items():
+        wanted = F.when(F.col("lang") == name, listed(vocabulary.split())).otherwise(wanted)
+    counts = let(in_blanks, lambda text: F.transform(wanted, lambda word: count(text, word)))
+    total = lambda h: F.aggregate(h, F.lit(0).cast("long"), lambda a, x: a + x)
+    return let(counts, lambda h: F.concat(F.array(n_words - total(h)), h))
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -139,19 +147,31 @@ def references(measured: DataFrame) -> dict[str, tuple[list[float], list[float]]
     """Character and word distributions of each listed language, and of all others ("")."""
     bins = [("characters", i) for i in range(CHARACTER_BINS)]
     bins += [("common", i) for i in range(len(VOCABULARY) + 1)]
-    sums = (
-        measured.where("not base_failed")
-        .groupBy(language().alias("language"))
-        .agg(*[F.sum(F.get(name, F.lit(i))).alias(f"{name}{i}") for name, i in bins])
+    sums = measured.groupBy(language().alias("language")).agg(
+        *[F.sum(F.get(name, F.lit(i))).alias(f"{name}{i}") for name, i in bins]
     )
     found = {}
     for row in sums.collect():
-        counts = list(row)[1:]
+        counts = [n for n in list(row)[1:] if n is not None]
         parts = counts[:CHARACTER_BINS], counts[CHARACTER_BINS:]
         found[row["language"]] = tuple([n / max(1, sum(part)) for n in part] for part in parts)
     return found
 
 
+def with_distances(measured: DataFrame, typical: DataFrame) -> DataFrame:
+    """Add both distances from the references that the documents of ``typical`` make."""
+    distances = {"characters": F.lit(0.0), "common": F.lit(0.0)}
+    for name, distributions in references(typical).items():
+        for column, distribution in zip(distances, distributions):
+            known = F.split(F.lit(" ".join(map(repr, distribution))), " ").cast("array<double>")
+            distances[column] = F.when(
+                language() == name, divergence(F.col(column), known)
+            ).otherwise(distances[column])
+    return measured.withColumn("character_distance", distances["characters"]).withColumn(
+        "word_distance", distances["common"]
+    )
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id``, the basic measures, ``base_failed`` and ``kept``.
 
@@ -159,19 +179,13 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     is compared with all such documents. Rows are judged one by one, repeated ids included.
     """
     measured = saved(measure(docs), "quality-measures")
-    distances = {"characters": F.lit(0.0), "common": F.lit(0.0)}
-    for name, distributions in references(measured).items():
-        for column, distribution in zip(("characters", "common"), distributions):
-            known = F.split(F.lit(" ".join(map(repr, distribution))), " ").cast("array<double>")
-            distances[column] = F.when(
-                language() == name, divergence(F.col(column), known)
-            ).otherwise(distances[column])
     near = (F.col("character_distance") <= MOST_CHARACTER_DISTANCE) & (
         F.col("word_distance") <= MOST_WORD_DISTANCE
     )
+    passing = measured.where("not base_failed")
+    typical = with_distances(passing, passing).where(near)
     return (
-        measured.withColumn("character_distance", distances["characters"])
-        .withColumn("word_distance", distances["common"])
+        with_distances(measured, typical)
         .withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < GUARD_WORDS) | near))
         .drop("lang", "characters", "common")
     )

@@ -10,7 +10,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, fingerprints, mixing, quality, secret_scan, toxicity
+from tidemark.llm import (
+    bpe,
+    fingerprints,
+    mixing,
+    quality,
+    secret_scan,
+    sentence_spans,
+    shingle_join,
+    toxicity,
+)
 from tidemark.llm.base import documents
 from tidemark.sources.tables import read_source
 
@@ -75,3 +84,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that an earlier document or place has."""
+    return sentence_spans.without_repeated_passages(documents(spark, data_dir))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.similar_components(documents(spark, data_dir), words=3, similarity=0.9)
