@@ -189,3 +189,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         .withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < GUARD_WORDS) | near))
         .drop("lang", "characters", "common")
     )
+
+
+def high_quality_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with their columns."""
+    row = F.struct(*docs.columns).alias("doc_id")
+    named = docs.select(row, "lang", "text")
+    return judge_quality(named).where("kept").select("doc_id.*")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     bpe,
     fingerprints,
+    lines,
     mixing,
     quality,
     secret_scan,
@@ -94,3 +95,8 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return shingle_join.similar_components(documents(spark, data_dir), words=3, similarity=0.9)
+
+
+def similar_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that nearly repeat an earlier line."""
+    return lines.remove_similar_lines(documents(spark, data_dir), ["doc_id"])
