@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm import (
     bpe,
+    byte_repeats,
     fingerprints,
     lines,
     mixing,
@@ -100,3 +101,10 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_lines_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that nearly repeat an earlier line."""
     return lines.remove_similar_lines(documents(spark, data_dir), ["doc_id"])
+
+
+def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without byte strings of 400 that occur again."""
+    return byte_repeats.without_repeated_bytes(documents(spark, data_dir)).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
