@@ -24,7 +24,7 @@ from tidemark.session import ship_package
 WIDTH = 400
 GRAM = 32
 #: Bytes that one suffix array covers, unless the pieces of a single key are more.
-SHARD_BYTES = 2_000_000
+SHARD_BYTES = 500_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 

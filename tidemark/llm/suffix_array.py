@@ -11,6 +11,10 @@ from __future__ import annotations
 
 import numpy as np
 
+#: Prefixes are compared by single characters first, then by blocks.
+SINGLE_STEPS = 24
+BLOCK = 128
+
 
 def _smaller_suffixes(text: np.ndarray) -> np.ndarray:
     """Whether each suffix is smaller than the next; equal characters follow their run."""
@@ -34,38 +38,53 @@ def _by_character(positions: np.ndarray, text: np.ndarray) -> list[tuple[int, np
     return list(zip(characters[starts].tolist(), np.split(grouped, cuts)))
 
 
+def _with_runs(positions: np.ndarray, run: np.ndarray) -> np.ndarray:
+    """``positions``, then the suffixes before them in runs of their character.
+
+    ``run`` tells how many equal characters stand right before a place. A bucket lists those
+    one step back first, then those two steps back, and so on.
+    """
+    steps = run[positions]
+    total = int(steps.sum())
+    if not total:
+        return positions
+    back = np.arange(total) - np.repeat(np.cumsum(steps) - steps, steps) + 1
+    order = np.argsort(back, kind="stable")
+    return np.concatenate([positions, (np.repeat(positions, steps) - back)[order]])
+
+
 def _induce(text: np.ndarray, smaller: np.ndarray, lms: np.ndarray) -> np.ndarray:
     """All suffixes in the order that the order of the LMS suffixes induces."""
     alphabet = int(text.max()) + 1
+    places = np.arange(len(text))
+    changes = np.concatenate([[True], text[1:] != text[:-1]])
+    run = places - np.maximum.accumulate(np.where(changes, places, 0))
     seeds = dict(_by_character(lms, text))
     larger: list[list[np.ndarray]] = [[] for _ in range(alphabet)]
     less: list[list[np.ndarray]] = [[] for _ in range(alphabet)]
 
     def spread(positions: np.ndarray, wanted: bool, buckets: list[list[np.ndarray]]) -> None:
-        before = positions[positions > 0] - 1
+        before = positions[(positions > 0) & (run[positions] == 0)] - 1
         for character, group in _by_character(before[smaller[before] == wanted], text):
             buckets[character].append(group)
 
-    for buckets, wanted, characters in (
-        (larger, False, range(alphabet)),
-        (less, True, range(alphabet - 1, -1, -1)),
-    ):
-        for c in characters:
-            done = 0
-            while done < len(buckets[c]):
-                waiting = buckets[c][done:]
-                done = len(buckets[c])
-                spread(np.concatenate(waiting), wanted, buckets)
-            if wanted:
-                if larger[c]:
-                    spread(np.concatenate(larger[c])[::-1], True, less)
-            elif c in seeds:
-                spread(seeds[c], False, larger)
+    for c in range(alphabet):
+        if larger[c]:
+            larger[c] = [_with_runs(np.concatenate(larger[c]), run)]
+            spread(larger[c][0], False, larger)
+        if c in seeds:
+            spread(seeds[c], False, larger)
+    for c in range(alphabet - 1, -1, -1):
+        if less[c]:
+            less[c] = [_with_runs(np.concatenate(less[c]), run)]
+            spread(less[c][0], True, less)
+        if larger[c]:
+            spread(larger[c][0][::-1], True, less)
     parts = [np.array([len(text) - 1])]
     for c in range(alphabet):
         parts += larger[c]
         if less[c]:
-            parts.append(np.concatenate(less[c])[::-1])
+            parts.append(less[c][0][::-1])
     return np.concatenate(parts)
 
 
@@ -118,11 +137,12 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     return _induce(text, smaller, lms)
 
 
-def common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+def common_prefixes(text: np.ndarray, suffixes: np.ndarray, most: int) -> np.ndarray:
     """By text position: how long a prefix a suffix shares with the one ordered before it.
 
     Where the characters before both are equal too, the length is that of the position
-    before less one. Only the other positions are compared.
+    before less one. Only the other positions are compared, and every ``most``-th. Lengths
+    above ``most`` are given as ``most``.
     """
     n = len(text)
     before = np.full(n, -1)
@@ -131,18 +151,25 @@ def common_prefixes(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     follows = np.zeros(n, dtype=bool)
     follows[1:] = (before[1:] > 0) & (text[:-1] == text[before[1:] - 1])
     follows[1:] &= before[1:] - 1 == before[:-1]
+    follows[::most] = False
     compared = np.flatnonzero(~follows & (before >= 0))
     lengths = np.zeros(n, dtype=np.int64)
     active, at = compared, 0
-    while len(active):
-        other = before[active]
-        inside = np.maximum(active, other) + at < n
-        active, other = active[inside], other[inside]
-        active = active[text[active + at] == text[other + at]]
-        at += 1
-        lengths[active] = at
+    padded = np.append(text, np.zeros(BLOCK, dtype=text.dtype))
+    while len(active) and at < 2 * most:
+        if at < SINGLE_STEPS:
+            active = active[padded[active + at] == padded[before[active] + at]]
+            at += 1
+            lengths[active] = at
+        else:
+            block = at + np.arange(BLOCK)
+            for part in np.array_split(active, len(active) // 4096 + 1):
+                same = padded[part[:, None] + block] == padded[before[part][:, None] + block]
+                lengths[part] += np.where(same.all(axis=1), BLOCK, same.argmin(axis=1))
+            at += BLOCK
+            active = active[lengths[active] == at]
     source = np.maximum.accumulate(np.where(follows, 0, positions))
-    return np.maximum(lengths[source] - (positions - source), 0)
+    return np.clip(lengths[source] - (positions - source), 0, most)
 
 
 def repeated_starts(pieces: list[bytes], width: int) -> list[np.ndarray]:
@@ -155,7 +182,7 @@ def repeated_starts(pieces: list[bytes], width: int) -> list[np.ndarray]:
     joined[ends] = 1
     text = np.append(joined, np.uint16(0))
     suffixes = suffix_array(text, width)
-    shared = common_prefixes(text, suffixes) >= width
+    shared = common_prefixes(text, suffixes, width) >= width
     repeated = shared.copy()
     repeated[suffixes[:-1][shared[suffixes[1:]]]] = True
     return [
