@@ -135,7 +135,7 @@ def divergence(counts: Column, reference: Column) -> Column:
             lambda x: (part(x["p"], x["m"]) + part(q, x["m"])) / 2,
         ),
     )
-    summed = let(total, lambda n: F.aggregate(terms(n), F.lit(0.0), lambda a, x: a + x))
+    summed = let(F.greatest(total, F.lit(1.0)), lambda n: F.aggregate(terms(n), F.lit(0.0), lambda a, x: a + x))
     return F.sqrt(F.greatest(summed, F.lit(0.0)))
 
 
