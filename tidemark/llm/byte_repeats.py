@@ -81,30 +81,38 @@ def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
 
 
 def _repeats_in_shards(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
-    """Repeated spans of pieces that arrive sorted by key; all pieces of a key share a shard."""
+    """Repeated spans of pieces that arrive sorted by key; all pieces of a key share a shard.
 
-    def search(shard: list[tuple]) -> pa.RecordBatch:
+    Of equal pieces a shard holds two: more copies would tell it nothing new.
+    """
+
+    def search(shard: dict[bytes, list[tuple]]) -> pa.RecordBatch:
         rows = []
-        answers = repeated_starts([piece for *_, piece in shard], width)
-        for (_, doc_id, content, first, _), repeated in zip(shard, answers):
-            edges = np.flatnonzero(np.diff(np.concatenate([[0], repeated.astype(np.int8), [0]])))
-            for start, end in edges.reshape(-1, 2).tolist():
-                rows.append((doc_id, content, first + start, first + end - 1 + width))
+        pieces = [(piece, owners) for piece, owners in shard.items() for _ in owners[:2]]
+        answers = repeated_starts([piece for piece, _ in pieces], width)
+        answer_of = {piece: answer for (piece, _), answer in zip(pieces, answers)}
+        for piece, owners in shard.items():
+            flags = answer_of[piece].astype(np.int8)
+            edges = np.flatnonzero(np.diff(np.concatenate([[0], flags, [0]]))).reshape(-1, 2)
+            for start, end in edges.tolist():
+                rows += [(d, c, first + start, first + end - 1 + width) for d, c, first in owners]
         columns = list(zip(*rows)) if rows else [[], [], [], []]
         return pa.RecordBatch.from_arrays(
             [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32()))],
             ["of_doc", "of_content", "start", "end"],
         )
 
-    shard: list[tuple] = []
-    size = 0
+    shard: dict[bytes, list[tuple]] = {}
+    size, last_key = 0, None
     for batch in batches:
-        for row in zip(*(column.to_pylist() for column in batch.columns)):
-            if size >= SHARD_BYTES and shard[-1][0] != row[0]:
+        for key, doc_id, content, first, piece in zip(*(c.to_pylist() for c in batch.columns)):
+            if size >= SHARD_BYTES and key != last_key:
                 yield search(shard)
-                shard, size = [], 0
-            shard.append(row)
-            size += len(row[-1])
+                shard, size = {}, 0
+            owners = shard.setdefault(piece, [])
+            owners.append((doc_id, content, first))
+            size += len(piece) if len(owners) <= 2 else 0
+            last_key = key
     if shard:
         yield search(shard)
 
