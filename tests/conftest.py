@@ -8,13 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1, from ``TEST_DATA_DIR``."""
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+from landing_data import data_root
 
 
 @pytest.fixture(scope="session")

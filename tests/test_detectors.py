@@ -294,3 +294,11 @@ def test_textbook_lof_flags_at_most_five_percent(spark, small_dir):
     if len({r["anomaly_score"] for r in scored}) == len(scored):
         assert sum(r["anomaly"] for r in scored) <= math.ceil(0.05 * len(scored))
     assert all(r["anomaly"] is None for r in rows if r["anomaly_score"] is None)
+
+
+def test_exact_cut_with_two_heavy_values(spark):
+    from tidemark.operators.anomaly.threshold import interpolated_quantile
+
+    scores = spark.range(200_000).selectExpr("cast(if(id % 20 = 0, 7, 3) as double) as s")
+    assert interpolated_quantile(scores, "s", 0.94) == (200_000, 3.0)
+    assert interpolated_quantile(scores, "s", 0.96) == (200_000, 7.0)

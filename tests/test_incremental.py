@@ -140,3 +140,18 @@ def test_csv_prices_stream_reads_each_file_once(spark, small_dir):
     from tidemark.sources.csv_text import price_rows
 
     assert first == again == price_rows(files).count()
+
+
+def test_rows_of_one_arrival_time_may_come_in_two_runs(spark, tmp_path):
+    import datetime as dt
+
+    from tidemark.operators.incremental import ingest_new_quotes, loaded_quotes
+
+    at = dt.datetime(2020, 1, 1)
+    schema = "quote_id bigint, hub string, Date string, Price string, fetch_id bigint, ingested_at timestamp_ntz"
+    rows = [(i, "H", "2020-01-01", "1.5", 1, at) for i in (1, 2, 2, 3, 4)]
+    table = str(tmp_path / "quotes")
+    assert ingest_new_quotes(spark, spark.createDataFrame(rows[:2], schema), table) == 2
+    assert ingest_new_quotes(spark, spark.createDataFrame(rows, schema), table) == 3
+    assert ingest_new_quotes(spark, spark.createDataFrame(rows, schema), table) == 0
+    assert sorted(r["quote_id"] for r in loaded_quotes(spark, table).collect()) == [1, 2, 2, 3, 4]

@@ -73,7 +73,7 @@ CASES = {
 
 @pytest.mark.parametrize("case", sorted(CASES))
 def test_job_matches_statement(spark, case):
-    from conftest import data_root
+    from landing_data import data_root
 
     job, sql, size = CASES[case]
     data_dir = os.path.join(data_root(), size)
@@ -85,7 +85,7 @@ def test_job_matches_statement(spark, case):
 )
 def test_job_matches_statement_on_odd_rows(spark, case):
     """The same comparisons on the table copy with nulls, repeats and repeated keys."""
-    from conftest import data_root
+    from landing_data import data_root
 
     job, sql, _ = CASES[case]
     data_dir = os.path.join(data_root(), "odd")
@@ -94,7 +94,7 @@ def test_job_matches_statement_on_odd_rows(spark, case):
 
 @pytest.mark.parametrize("case", ["late_profile", "stream_late", "stream_failures", "incremental"])
 def test_wall_clock_jobs_ignore_the_session_time_zone(spark, case):
-    from conftest import data_root
+    from landing_data import data_root
 
     job, sql, _ = CASES[case]
     data_dir = os.path.join(data_root(), "sf0.001")

@@ -8,6 +8,7 @@ import tempfile
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.sources import csv_text
 from tidemark.sources.url_ingest import ingest_urls
@@ -44,7 +45,7 @@ def py_fields(line: str) -> list[str]:
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_ragged_lines_match_reference_reading(spark, size):
-    from conftest import data_root
+    from landing_data import data_root
 
     path = os.path.join(data_root(), size, "csv_files.parquet")
     files = spark.read.parquet(path)
@@ -63,7 +64,7 @@ def test_ragged_lines_match_reference_reading(spark, size):
 
 @pytest.mark.parametrize("size", ["sf0.01", "odd"])
 def test_price_rows_match_reference_reading(spark, size):
-    from conftest import data_root
+    from landing_data import data_root
 
     path = os.path.join(data_root(), size, "csv_files.parquet")
     files = spark.read.parquet(path)
@@ -151,3 +152,14 @@ def test_ingest_urls_fails_on_http_error(spark):
     df = spark.createDataFrame([("https://feeds.example.invalid/gas.csv",)], "url string")
     with pytest.raises(Exception, match="503"):
         ingest_urls(df, tempfile.mkdtemp(prefix="landing-"), fetch=failing_fetch).collect()
+
+
+def test_quotes_hide_commas_from_where_they_open(spark):
+    from tidemark.sources.csv_text import split_fields
+
+    many = ",".join(f'"a,{i}"' for i in range(5000))
+    rows = [('a,b,12" pipe,c',), ('"x,y",,z',), (many,)]
+    lines = spark.createDataFrame(rows, "line string")
+    got = [r[0] for r in lines.select(split_fields(F.col("line"))).collect()]
+    assert got[:2] == [["a", "b", '12" pipe,c'], ["x,y", "", "z"]]
+    assert got[2] == [f"a,{i}" for i in range(5000)]

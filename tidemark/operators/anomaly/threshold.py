@@ -69,17 +69,19 @@ def _ranked_values(
         lo_q = max(0.0, lo_q - width)
         hi_q = min(1.0, hi_q + width)
         _, lo, hi = _bracket(values, lo_q, hi_q)
-    if lo == hi:
-        # Every candidate equals the bracket value.
-        return {r: lo for r in ranks}
-    inside = values.where((F.col("s") >= lo) & (F.col("s") <= hi))
-    if band >= n:
-        # The bracket did not shrink the candidates; fall back to a sorted collect, which
-        # only happens for inputs within the collect limit.
-        got = [r[0] for r in inside.orderBy("s").collect()]
-        return {r: got[r - 1] for r in ranks}
-    sub = _ranked_values(inside, [r - below for r in ranks], band)
-    return {r: sub[r - below] for r in ranks}
+    ends = values.agg(
+        F.count_if(F.col("s") == lo).alias("low"), F.count_if(F.col("s") == hi).alias("high")
+    ).first()
+    # Ties with either end need no ranking, so only the values strictly between are left.
+    first_inside, last_inside = below + ends["low"] + 1, below + band - ends["high"]
+    found = {r: lo if r < first_inside else hi for r in ranks}
+    inside = [r for r in ranks if lo < hi and first_inside <= r <= last_inside]
+    if inside:
+        between = values.where((F.col("s") > lo) & (F.col("s") < hi))
+        shift = first_inside - 1
+        ranked = _ranked_values(between, [r - shift for r in inside], last_inside - shift)
+        found |= {r: ranked[r - shift] for r in inside}
+    return found
 
 
 def finite_scores(scores: DataFrame, col: str) -> DataFrame:

@@ -42,17 +42,25 @@ def ingest_new_quotes(
     table_dir: str,
     upto: dt.datetime | None = None,
 ) -> int:
-    """Load quotes that arrived after the committed point (and at or before ``upto``).
+    """Load quotes that arrived since the committed point (and at or before ``upto``).
+
+    Rows can share an arrival time, and an earlier run may have seen only some of them, so
+    that time is read again and the rows loaded before are taken off.
 
     Returns the number of rows committed by this run (0 when nothing new arrived).
     """
     since = last_arrival(spark, table_dir)
     new = quotes
     if since is not None:
-        new = new.where(F.col(ARRIVAL) > wall_clock(since))
+        new = new.where(F.col(ARRIVAL) >= wall_clock(since))
     if upto is not None:
         new = new.where(F.col(ARRIVAL) <= wall_clock(upto))
-    batch = clean_gas_quotes(new).checkpoint(eager=True)
+    cleaned = clean_gas_quotes(new)
+    if since is not None:
+        again = F.col(ARRIVAL) == wall_clock(since)
+        loaded = loaded_quotes(spark, table_dir).where(again).select(cleaned.columns)
+        cleaned = cleaned.where(~again).unionAll(cleaned.where(again).exceptAll(loaded))
+    batch = cleaned.checkpoint(eager=True)
     stats = batch.agg(F.count("*").alias("n"), F.max(ARRIVAL).alias("upto")).first()
     if stats["n"] == 0:
         return 0

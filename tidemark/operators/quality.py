@@ -76,20 +76,15 @@ def vix_range_violations(daily: DataFrame) -> DataFrame:
     def fails(cond):
         return F.coalesce(cond, F.lit(False))
 
-    def nan_free(*cols):
-        out = F.lit(True)
-        for c in cols:
-            out = out & ~F.isnan(c)
-        return out
+    def below(a, b):
+        """``a < b``, false where either is NaN."""
+        return ~F.isnan(a) & ~F.isnan(b) & (a < b)
 
     lo, hi, op = F.col("low_level"), F.col("high_level"), F.col("open_level")
     reason = (
-        F.when(fails(nan_free(lo, hi) & (lo > hi)), "low_above_high")
-        .when(fails(nan_free(op, lo, hi) & ((op < lo) | (op > hi))), "open_outside_range")
-        .when(
-            fails(nan_free(close, lo, hi) & ((close < lo) | (close > hi))),
-            "close_outside_range",
-        )
+        F.when(fails(below(hi, lo)), "low_above_high")
+        .when(fails(below(op, lo) | below(hi, op)), "open_outside_range")
+        .when(fails(below(close, lo) | below(hi, close)), "close_outside_range")
     )
     return daily.withColumn("reason", reason).where(F.col("reason").isNotNull())
 

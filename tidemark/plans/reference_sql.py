@@ -295,11 +295,11 @@ SELECT index_code, "Date", open_level, high_level, low_level, close_level, fetch
   SELECT *, CASE
     WHEN coalesce(NOT isnan(low_level) AND NOT isnan(high_level) AND low_level > high_level, false)
       THEN 'low_above_high'
-    WHEN coalesce(NOT isnan(open_level) AND NOT isnan(low_level) AND NOT isnan(high_level)
-                  AND (open_level < low_level OR open_level > high_level), false)
+    WHEN coalesce((NOT isnan(open_level) AND NOT isnan(low_level) AND open_level < low_level)
+                  OR (NOT isnan(high_level) AND NOT isnan(open_level) AND high_level < open_level), false)
       THEN 'open_outside_range'
-    WHEN coalesce(NOT isnan(c) AND NOT isnan(low_level) AND NOT isnan(high_level)
-                  AND (c < low_level OR c > high_level), false)
+    WHEN coalesce((NOT isnan(c) AND NOT isnan(low_level) AND c < low_level)
+                  OR (NOT isnan(high_level) AND NOT isnan(c) AND high_level < c), false)
       THEN 'close_outside_range' END AS reason
   FROM (SELECT *, {double_of('close_level')} AS c FROM vix_daily))
 WHERE reason IS NOT NULL

@@ -2,8 +2,8 @@
 and resume without losing or doubling rows.
 
 Each batch is written to a fresh folder ``<table>/batch-<id>-<random>``; only after the
-write succeeds is the marker ``<table>/_commits/<id>.json`` created (create fails if it
-already exists, so a batch commits once). Readers see committed folders only. A crashed
+write succeeds is the marker ``<table>/_commits/<id>.json`` put in place, whole, by a rename
+(which fails if it already exists, so a batch commits once). Readers see committed folders only. A crashed
 attempt leaves an uncommitted folder that nobody reads; nothing is ever deleted or
 overwritten. Each marker also stores the caller's progress point (for example the last
 arrival time loaded), which is how the next run knows where to continue.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -64,12 +65,24 @@ def append_batch(
     df.write.format(fmt).save(folder)
     marker = {"batch": batch, "folder": folder, **(progress or {})}
     fs, path = _fs(spark, f"{base}/_commits/{batch:012d}.json")
-    try:
-        out = fs.create(path, False)
-    except Exception:
-        return False
+    _, draft = _fs(spark, f"{base}/_commits/{batch:012d}-{uuid.uuid4().hex}.draft")
+    out = fs.create(draft, False)
     out.write(bytearray(json.dumps(marker).encode("utf-8")))
     out.close()
+    return _rename_new(spark, fs, draft, path)
+
+
+def _rename_new(spark: SparkSession, fs, source, target) -> bool:
+    """Rename a file in one step; False if the target exists."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    context = hadoop.FileContext.getFileContext(fs.getUri(), fs.getConf())
+    options = spark.sparkContext._gateway.new_array(getattr(hadoop, "Options$Rename"), 0)
+    try:
+        context.rename(source, target, options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in str(error.java_exception):
+            return False
+        raise
     return True
 
 

@@ -21,8 +21,8 @@ from tidemark.functions.parse import (
     parse_double,
 )
 
-# Split at a comma that is followed by an even number of double quotes (outside quotes).
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# Stands for a comma outside double quotes while a line is split.
+FIELD_END = "\u0000"
 BOM = "\ufeff"
 
 
@@ -34,9 +34,18 @@ def kept_lines(content: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """Fields of one line, surrounding double quotes removed."""
+    """Fields of one line, split at commas outside double quotes; surrounding quotes removed.
+
+    Every second piece between quotes lies outside them, so only its commas end a field.
+    """
+    outside = F.transform(
+        F.split(line, '"'),
+        lambda piece, i: F.when(
+            i % 2 == 0, F.replace(piece, F.lit(","), F.lit(FIELD_END))
+        ).otherwise(piece),
+    )
     return F.transform(
-        F.split(line, FIELD_SPLIT), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1")
+        F.split(F.array_join(outside, '"'), FIELD_END), lambda f: F.regexp_replace(f, r'^"(.*)"$', "$1")
     )
 
 

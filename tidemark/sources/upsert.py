@@ -24,8 +24,13 @@ def replace_table_version(
     ensure_schema(spark, schema)
     path = f"{work_root(spark)}/tables/{name}/v-{uuid.uuid4().hex}"
     df.write.format(fmt).save(path)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
+    if spark.catalog.tableExists(name) and spark.table(name).dtypes == df.dtypes:
+        # One catalog step: a stop before or after it leaves a whole table.
+        spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.sql(f"CREATE TABLE {name} USING {fmt} LOCATION '{path}'")
     return path
 
 
