@@ -302,3 +302,9 @@ def test_exact_cut_with_two_heavy_values(spark):
     scores = spark.range(200_000).selectExpr("cast(if(id % 20 = 0, 7, 3) as double) as s")
     assert interpolated_quantile(scores, "s", 0.94) == (200_000, 3.0)
     assert interpolated_quantile(scores, "s", 0.96) == (200_000, 7.0)
+
+
+@pytest.mark.parametrize("n", [22, 42])
+def test_one_class_svm_flags_at_most_its_share_of_small_tables(spark, n):
+    df = spark.range(n).selectExpr("cast(id as double) as a", "cast(id * id % 17 as double) as b")
+    assert one_class_svm(df, ["a", "b"]).where("anomaly = 1").count() <= 0.06 * n

@@ -44,7 +44,7 @@ from tidemark.operators.anomaly.features import (
 )
 from tidemark.operators.anomaly.forest import sample_pool
 from tidemark.operators.anomaly.knn import squared_distances
-from tidemark.operators.anomaly.threshold import interpolated_quantile
+from tidemark.operators.anomaly.threshold import value_at_rank
 from tidemark.session import ship_package
 
 NU = 0.05
@@ -181,8 +181,7 @@ def one_class_svm(
         F.col(FITTED),
         F.when(F.col(FITTED), decision(F.col(FEATURES))).alias("_wz"),
     ).checkpoint(eager=True)
-    _, rho = interpolated_quantile(margins.where(F.col(FITTED)), "_wz", nu)
-    if rho is None or math.isnan(rho):
-        rho = 0.0
+    # Only rows strictly below rho are flagged: at most a share nu of them.
+    rho = value_at_rank(margins.where(F.col(FITTED)), "_wz", math.floor(nu * n) + 1)
     scored = margins.withColumn(SCORE_COL, F.lit(rho) - F.col("_wz"))
     return finish_rowwise(scored, 0.0, input_cols)

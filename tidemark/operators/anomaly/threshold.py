@@ -105,6 +105,14 @@ def interpolated_quantile(scores: DataFrame, col: str, q: float) -> tuple[int, f
     return quantile_of_values(finite_scores(scores, col), q)
 
 
+def value_at_rank(scores: DataFrame, col: str, rank: int) -> float:
+    """The ``rank``-th smallest finite score, or the largest if there are fewer; 0 for none."""
+    values = finite_scores(scores, col)
+    n = values.count()
+    rank = min(rank, n)
+    return _ranked_values(values, [rank], n)[rank] if n else 0.0
+
+
 def quantile_of_values(values: DataFrame, q: float) -> tuple[int, float | None]:
     """``interpolated_quantile`` over a column ``s`` of finite values."""
     describe(values.sparkSession, "contamination cut: bracket and rank")
