@@ -1,10 +1,14 @@
 """Remove lines that are nearly the same as an earlier line of the corpus.
 
 A line is the set of its words. Two lines match when the Jaccard similarity of their sets is
-at least ``SIMILARITY``. Words are ordered by rarity, so two matching lines share a word
-among the first few of each (the prefix); lengths and the places of the shared word rule out
-more pairs, and the rest are verified on the sets. Lines of equal sets are joined first and
-stand for each other. Everything runs on built-in functions.
+at least ``SIMILARITY``. Words are ordered by rarity, so two matching lines share ``SHARED``
+words among the first few of each (the prefix). Lengths, the places of shared words and a
+64-bit parity of the set rule out most pairs; the rest are verified on the words themselves.
+Lines of equal sets are joined first and stand for each other. Everything runs on built-in
+functions.
+
+Only the prefixes are stored and shuffled. The words of a line are read again from the
+documents when a pair that has it is verified.
 
 Rarity is counted in ``BUCKETS`` hash buckets over all words of the corpus, so its table has
 a fixed size. Any fixed order gives the same matches; rarity only makes them fast to find.
@@ -12,6 +16,8 @@ a fixed size. Any fixed order gives the same matches; rarity only makes them fas
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +25,10 @@ from tidemark.llm.base import saved, text_of
 
 SIMILARITY = 0.8
 BUCKETS = 1 << 14
+#: Prefix words that two lines must share; each adds one word to every prefix.
+SHARED = 3
+#: Prefix words by which a line looks for the earliest line that has them.
+LEADING = 2
 _HASH_BITS = 44
 _BLANKS = "\t\x0b\f\r"
 
@@ -30,6 +40,10 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(text, " "), "")
 
 
+def _table(values: list[int]) -> Column:
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<bigint>")
+
+
 def word_rarity(docs: DataFrame) -> Column:
     """An array by hash bucket: the bits of its number of words, from rare to frequent."""
     bucket = F.pmod(F.xxhash64("word"), F.lit(BUCKETS))
@@ -38,10 +52,11 @@ def word_rarity(docs: DataFrame) -> Column:
         .groupBy(bucket.cast("int").alias("bucket"))
         .count()
     )
-    classes = ["0"] * BUCKETS
+    classes = [0] * BUCKETS
     for row in counts.collect():
-        classes[row["bucket"]] = str(8 * row["count"].bit_length() + (row["count"] * 8 >> row["count"].bit_length()) % 8)
-    return F.split(F.lit(",".join(classes)), ",").cast("array<bigint>")
+        bits = row["count"].bit_length()
+        classes[row["bucket"]] = 8 * bits + (row["count"] * 8 >> bits) % 8
+    return _table(classes)
 
 
 def word_set(line: Column, rarity: Column) -> Column:
@@ -53,82 +68,128 @@ def word_set(line: Column, rarity: Column) -> Column:
     return F.sort_array(F.transform(F.array_distinct(hashes), number))
 
 
-def _matches(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs of ``earlier`` and ``later`` whose sets are similar enough."""
-    one = sets.select(F.col("line").alias("earlier"), F.col("words").alias("a"))
-    two = sets.select(F.col("line").alias("later"), F.col("words").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    union = F.size("a") + F.size("b") - common
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, F.lit(64)).cast("int"))
+
+
+def _among(ids: DataFrame) -> Callable[[Column], Column]:
+    """A test that every id of ``ids`` passes, and other ids seldom while ``ids`` is small.
+
+    It keeps rows without a partner out of the shuffle of a join that follows. It has
+    64 bits for each of ``BUCKETS`` places, whatever the number of ids.
+    """
+    slot = lambda i: F.pmod(F.shiftright(i, 6), F.lit(BUCKETS)).cast("int")
+    id_ = F.col(ids.columns[0])
+    bits = [0] * BUCKETS
+    for row in ids.groupBy(slot(id_).alias("slot")).agg(F.bit_or(_bit(id_)).alias("bits")).collect():
+        bits[row["slot"]] = row["bits"]
+    table = _table(bits)
+    return lambda i: F.get(table, slot(i)).bitwiseAND(_bit(i)) != 0
+
+
+def _lines(keyed: DataFrame) -> DataFrame:
+    """All lines that have words, with ``spot``, a number for their place in the corpus."""
     return (
-        pairs.join(one, "earlier")
-        .join(two, "later")
-        .where(common >= SIMILARITY * union - 1e-9)
-        .select("later")
-        .distinct()
+        keyed.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("at", "text"))
+        .where(F.btrim("text", F.lit(" " + _BLANKS)) != "")
+        .withColumn("spot", F.xxhash64("doc_id", "key", "at"))
     )
 
 
+def _prefixes(sets: DataFrame, most: int | None = None) -> DataFrame:
+    """One row for each of the first words of a set, or for all words of its prefix."""
+    words = F.col("prefix") if most is None else F.slice("prefix", 1, most)
+    return sets.select("doc_id", "at", "spot", "n", "parity", F.posexplode(words).alias("nth", "word"))
+
+
+def _may_match(one: Callable[[str], Column], two: Callable[[str], Column]) -> Column:
+    """Whether two sets that share a word can be similar, by sizes, places and parity.
+
+    Sets that differ in d words differ in at most d bits of parity.
+    """
+    n, m = F.abs(one("n")), F.abs(two("n"))
+    least = F.ceil(SIMILARITY / (1 + SIMILARITY) * (n + m) - 1e-9)
+    most = F.least(one("nth"), two("nth")) + F.least(n - one("nth"), m - two("nth"))
+    differ = F.bit_count(one("parity").bitwiseXOR(two("parity")))
+    return (F.least(n, m) >= least) & (most >= least) & (differ <= n + m - 2 * least)
+
+
+def _matches(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
+    """The ``later`` spots of those pairs whose lines are similar enough."""
+    pairs = saved(pairs.distinct(), "line-pairs")
+    wanted = _among(pairs.select(F.explode(F.array("earlier", "later")).alias("spot")))
+    texts = _lines(keyed).where(wanted(F.col("spot"))).select("spot", "text")
+    one = texts.select(F.col("spot").alias("earlier"), F.col("text").alias("a"))
+    two = texts.select(F.col("spot").alias("later"), F.col("text").alias("b"))
+    a, b = words_of(F.col("a")), words_of(F.col("b"))
+    similar = F.size(F.array_intersect(a, b)) >= SIMILARITY * F.size(F.array_union(a, b)) - 1e-9
+    return pairs.join(one, "earlier").join(two, "later").where(similar).select("later").distinct()
+
+
 def repeated_lines(keyed: DataFrame) -> DataFrame:
     """``doc_id``, ``key`` and ``at`` of every line that matches an earlier one.
 
     ``keyed`` has ``doc_id``, ``key`` (of the text) and ``text``. Lines are ordered by
-    document id, key and place. Lines without words match nothing.
+    document id and place in the text. Lines without words match nothing.
     """
     rarity = word_rarity(keyed)
+    n = F.size("words")
+    differing = n - F.ceil(SIMILARITY * n - 1e-9).cast("int")
+    prefix = F.slice("words", 1, F.when(n > 3, differing + SHARED).otherwise(0))
     lines = saved(
-        keyed.select("doc_id", "key", F.posexplode(F.split("text", "\n")).alias("at", "text"))
-        .select("doc_id", "key", "at", word_set(F.col("text"), rarity).alias("words"))
-        .where(F.size("words") > 0)
-        .withColumn("line", F.xxhash64("words")),
+        _lines(keyed)
+        .select("doc_id", "key", "at", "spot", word_set(F.col("text"), rarity).alias("words"))
+        .select(
+            "doc_id",
+            "key",
+            "at",
+            "spot",
+            F.xxhash64("words").alias("line"),
+            n.alias("n"),
+            F.aggregate("words", F.lit(0).cast("bigint"), lambda all_, w: all_.bitwiseXOR(_bit(w))).alias("parity"),
+            F.transform(prefix, lambda w: F.pmod(w, F.lit(1 << 31)).cast("int")).alias("prefix"),
+        ),
         "line-sets",
     )
-    place = F.struct("doc_id", "key", "at")
-    firsts = saved(lines.groupBy("line").agg(F.min(place).alias("place")), "first-lines")
-    sets = lines.join(firsts, "line").where(place == F.col("place")).select("line", "words", "place")
-    sets = saved(sets, "distinct-lines")
+    first = F.min(F.struct("doc_id", "at", "spot", "n", "parity", "prefix")).alias("first")
+    firsts = saved(lines.groupBy("line").agg(first).select("line", "first.*"), "first-lines")
 
-    n = F.size("words")
-    prefix = F.slice("words", 1, n - F.ceil(SIMILARITY * n - 1e-9).cast("int") + 1)
-    tokens = saved(
-        sets.where(n > 3).select("line", "place", n.alias("n"), F.posexplode(prefix).alias("at", "word")),
-        "line-prefixes",
+    # Most copies of a line are near the earliest line that shares a rare word with them.
+    # Once that is known they look no further, so large groups of copies cost no more.
+    leading = _prefixes(firsts, LEADING)
+    heads = leading.groupBy("word").agg(F.min(F.struct("doc_id", "at", "spot", "n", "parity", "nth")).alias("head"))
+    near_head = (
+        leading.join(heads, "word")
+        .where((F.col("head.spot") != F.col("spot")) & _may_match(F.col, lambda c: F.col(f"head.{c}")))
+        .select(F.col("head.spot").alias("earlier"), F.col("spot").alias("later"))
     )
-    heads = tokens.groupBy("word").agg(
-        F.min(F.struct("place", "line")).alias("head"), F.count("*").alias("lines")
-    )
-    heads = saved(heads.where("lines > 1").select("word", "head"), "prefix-heads")
-    near_head = _matches(
-        tokens.join(heads, "word")
-        .where("line <> head.line")
-        .select(F.col("head.line").alias("earlier"), F.col("line").alias("later"))
-        .distinct(),
-        sets,
-    )
-    near_head = saved(near_head, "lines-near-heads")
-    open_lines = tokens.join(heads, "word").join(
-        near_head.withColumnRenamed("later", "line"), "line", "left_anti"
-    )
-    other = tokens.join(heads.select("word"), "word").select(
-        "word", *[F.col(c).alias(f"{c}_a") for c in ("line", "place", "n", "at")]
+    near_head = saved(_matches(near_head, keyed), "lines-near-heads")
+
+    # A negative size marks lines that look no further. Both sides of the join are the same
+    # rows, so that Spark shuffles them once.
+    settled = near_head.select(F.col("later").alias("spot"), F.lit(-1).alias("sign"))
+    tokens = _prefixes(
+        firsts.join(settled, "spot", "left").withColumn("n", F.col("n") * F.coalesce("sign", F.lit(1)))
     )
-    least = F.ceil(SIMILARITY / (1 + SIMILARITY) * (F.col("n") + F.col("n_a")) - 1e-9)
-    rest = F.least(F.col("n") - F.col("at"), F.col("n_a") - F.col("at_a"))
+    a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
+    place = lambda side: F.struct(side("doc_id"), side("at"), side("spot"))
     pairs = (
-        open_lines.join(other, "word")
-        .where("place_a < place and line_a <> head.line")
-        .where((F.col("n_a") >= SIMILARITY * F.col("n")) & (F.col("n") >= SIMILARITY * F.col("n_a")))
-        .where(rest + F.least("at", "at_a") >= least)
-        .select(F.col("line_a").alias("earlier"), F.col("line").alias("later"))
-        .distinct()
-    )
-    similar = near_head.unionByName(_matches(pairs, sets)).select(
-        F.col("later").alias("line"), F.lit(True).alias("similar")
-    )
+        tokens.alias("a")
+        .join(tokens.alias("b"), a("word") == b("word"))
+        .where(F.when(b("n") > 0, place(a) < place(b)) & _may_match(a, b))
+        .groupBy(a("spot").alias("earlier"), b("spot").alias("later"))
+        .agg(F.count("*").alias("shared"))
+        .where(F.col("shared") >= SHARED)
+        .select("earlier", "later")
+    )
+    similar = near_head.unionByName(_matches(pairs, keyed)).select(
+        F.col("later").alias("first"), F.lit(True).alias("similar")
+    )
+    judged = firsts.select("line", F.col("spot").alias("first")).join(similar, "first", "left")
     return (
-        lines.select("doc_id", "key", "at", "line")
-        .join(firsts, "line")
-        .join(similar, "line", "left")
-        .where(F.coalesce("similar", F.lit(False)) | (place != F.col("place")))
+        lines.select("doc_id", "key", "at", "spot", "line")
+        .join(judged, "line")
+        .where(F.coalesce("similar", F.lit(False)) | (F.col("spot") != F.col("first")))
         .select("doc_id", "key", "at")
     )
 
@@ -144,16 +205,21 @@ def remove_similar_lines(docs: DataFrame, keep: list[str]) -> DataFrame:
     ).withColumn("key", F.xxhash64("text"))
     removed = (
         repeated_lines(keyed.select("doc_id", "key", "text"))
-        .groupBy(F.col("doc_id").alias("of_doc"), F.col("key").alias("of_key"))
+        .groupBy(F.xxhash64("doc_id", "key").alias("of"))
         .agg(F.collect_set("at").alias("gone"))
     )
+    removed = saved(removed, "removed-lines")
+    touched = _among(removed.select("of"))
+    keyed = keyed.withColumn("of", F.xxhash64("doc_id", "key"))
+    others = keyed.where(~touched(F.col("of"))).withColumn("gone", F.lit(None).cast("array<int>"))
+    keyed = keyed.where(touched(F.col("of"))).join(removed, "of", "left").unionByName(others)
+
     lines = F.split("text", "\n")
     gone = F.coalesce("gone", F.array().cast("array<int>"))
     kept = F.when(F.size(gone) == 0, F.col("text")).otherwise(
         F.array_join(F.filter(lines, lambda _, i: ~F.array_contains(gone, i)), "\n")
     )
-    same = F.col("doc_id").eqNullSafe(F.col("of_doc")) & (F.col("key") == F.col("of_key"))
-    return keyed.join(removed, same, "left").select(
+    return keyed.select(
         "row.*",
         kept.alias("text"),
         F.size(lines).cast("long").alias("n_lines"),
