@@ -27,8 +27,8 @@ SIMILARITY = 0.8
 BUCKETS = 1 << 14
 #: Prefix words that two lines must share; each adds one word to every prefix.
 SHARED = 3
-#: Prefix words by which a line looks for the earliest line that has them.
-LEADING = 2
+#: Words, least by hash, by which a line looks for the earliest line that has them.
+LEADING = 3
 _HASH_BITS = 44
 _BLANKS = "\t\x0b\f\r"
 
@@ -96,10 +96,8 @@ def _lines(keyed: DataFrame) -> DataFrame:
     )
 
 
-def _prefixes(sets: DataFrame, most: int | None = None) -> DataFrame:
-    """One row for each of the first words of a set, or for all words of its prefix."""
-    words = F.col("prefix") if most is None else F.slice("prefix", 1, most)
-    return sets.select("doc_id", "at", "spot", "n", "parity", F.posexplode(words).alias("nth", "word"))
+def _number(word: Column) -> Column:
+    return F.pmod(word, F.lit(1 << 31)).cast("int")
 
 
 def _may_match(one: Callable[[str], Column], two: Callable[[str], Column]) -> Column:
@@ -147,16 +145,19 @@ def repeated_lines(keyed: DataFrame) -> DataFrame:
             F.xxhash64("words").alias("line"),
             n.alias("n"),
             F.aggregate("words", F.lit(0).cast("bigint"), lambda all_, w: all_.bitwiseXOR(_bit(w))).alias("parity"),
-            F.transform(prefix, lambda w: F.pmod(w, F.lit(1 << 31)).cast("int")).alias("prefix"),
+            F.transform(prefix, _number).alias("prefix"),
+            F.slice(F.sort_array(F.transform("words", _number)), 1, LEADING).alias("leads"),
         ),
         "line-sets",
     )
-    first = F.min(F.struct("doc_id", "at", "spot", "n", "parity", "prefix")).alias("first")
+    first = F.min(F.struct("doc_id", "at", "spot", "n", "parity", "prefix", "leads")).alias("first")
     firsts = saved(lines.groupBy("line").agg(first).select("line", "first.*"), "first-lines")
 
-    # Most copies of a line are near the earliest line that shares a rare word with them.
-    # Once that is known they look no further, so large groups of copies cost no more.
-    leading = _prefixes(firsts, LEADING)
+    # Edited copies of a line mostly share one of their least words by hash, and are near the
+    # earliest line that has it. They then look no further, so large groups stay cheap.
+    leading = firsts.where("n > 3").select(
+        "doc_id", "at", "spot", "n", "parity", F.lit(0).alias("nth"), F.explode("leads").alias("word")
+    )
     heads = leading.groupBy("word").agg(F.min(F.struct("doc_id", "at", "spot", "n", "parity", "nth")).alias("head"))
     near_head = (
         leading.join(heads, "word")
@@ -168,9 +169,8 @@ def repeated_lines(keyed: DataFrame) -> DataFrame:
     # A negative size marks lines that look no further. Both sides of the join are the same
     # rows, so that Spark shuffles them once.
     settled = near_head.select(F.col("later").alias("spot"), F.lit(-1).alias("sign"))
-    tokens = _prefixes(
-        firsts.join(settled, "spot", "left").withColumn("n", F.col("n") * F.coalesce("sign", F.lit(1)))
-    )
+    signed = firsts.join(settled, "spot", "left").withColumn("n", F.col("n") * F.coalesce("sign", F.lit(1)))
+    tokens = signed.select("doc_id", "at", "spot", "n", "parity", F.posexplode("prefix").alias("nth", "word"))
     a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
     place = lambda side: F.struct(side("doc_id"), side("at"), side("spot"))
     pairs = (
