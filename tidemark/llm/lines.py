@@ -3,7 +3,8 @@
 A line is the set of its words. Two lines match when the Jaccard similarity of their sets is
 at least ``SIMILARITY``. Words are ordered by rarity, so two matching lines share ``SHARED``
 words among the first few of each (the prefix). Lengths, the places of shared words and a
-64-bit parity of the set rule out most pairs; the rest are verified on the words themselves.
+128-bit parity of the set rule out most pairs; the rest are verified on the words themselves,
+for each line the most promising one first, since one match is enough.
 Lines of equal sets are joined first and stand for each other. Everything runs on built-in
 functions.
 
@@ -100,6 +101,21 @@ def _number(word: Column) -> Column:
     return F.pmod(word, F.lit(1 << 31)).cast("int")
 
 
+def _parity(words: Column) -> Column:
+    flip = lambda all_, word: all_.bitwiseXOR(_bit(word))
+    return F.aggregate(words, F.lit(0).cast("bigint"), flip)
+
+
+def _bits_apart(one: Callable[[str], Column], two: Callable[[str], Column]) -> Column:
+    """In how many of 128 bits the parities of two sets differ.
+
+    Every word has one bit: ``parity`` folds both halves together, ``upper`` is one of them.
+    """
+    folded = one("parity").bitwiseXOR(two("parity"))
+    upper = one("upper").bitwiseXOR(two("upper"))
+    return F.bit_count(upper) + F.bit_count(upper.bitwiseXOR(folded))
+
+
 def _may_match(one: Callable[[str], Column], two: Callable[[str], Column]) -> Column:
     """Whether two sets that share a word can be similar, by sizes, places and parity.
 
@@ -108,15 +124,17 @@ def _may_match(one: Callable[[str], Column], two: Callable[[str], Column]) -> Co
     n, m = F.abs(one("n")), F.abs(two("n"))
     least = F.ceil(SIMILARITY / (1 + SIMILARITY) * (n + m) - 1e-9)
     most = F.least(one("nth"), two("nth")) + F.least(n - one("nth"), m - two("nth"))
-    differ = F.bit_count(one("parity").bitwiseXOR(two("parity")))
-    return (F.least(n, m) >= least) & (most >= least) & (differ <= n + m - 2 * least)
+    return (F.least(n, m) >= least) & (most >= least) & (_bits_apart(one, two) <= n + m - 2 * least)
 
 
-def _matches(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
-    """The ``later`` spots of those pairs whose lines are similar enough."""
-    pairs = saved(pairs.distinct(), "line-pairs")
+def _texts(pairs: DataFrame, keyed: DataFrame) -> DataFrame:
+    """``spot`` and ``text`` of the lines in ``pairs``, and of few others."""
     wanted = _among(pairs.select(F.explode(F.array("earlier", "later")).alias("spot")))
-    texts = _lines(keyed).where(wanted(F.col("spot"))).select("spot", "text")
+    return _lines(keyed).where(wanted(F.col("spot"))).select("spot", "text")
+
+
+def _matches(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``later`` spots of those pairs whose lines are similar enough."""
     one = texts.select(F.col("spot").alias("earlier"), F.col("text").alias("a"))
     two = texts.select(F.col("spot").alias("later"), F.col("text").alias("b"))
     a, b = words_of(F.col("a")), words_of(F.col("b"))
@@ -144,45 +162,54 @@ def repeated_lines(keyed: DataFrame) -> DataFrame:
             "spot",
             F.xxhash64("words").alias("line"),
             n.alias("n"),
-            F.aggregate("words", F.lit(0).cast("bigint"), lambda all_, w: all_.bitwiseXOR(_bit(w))).alias("parity"),
+            _parity(F.col("words")).alias("parity"),
+            _parity(F.filter("words", lambda w: w.bitwiseAND(64) != 0)).alias("upper"),
             F.transform(prefix, _number).alias("prefix"),
             F.slice(F.sort_array(F.transform("words", _number)), 1, LEADING).alias("leads"),
         ),
         "line-sets",
     )
-    first = F.min(F.struct("doc_id", "at", "spot", "n", "parity", "prefix", "leads")).alias("first")
+    first = F.min(F.struct("doc_id", "at", "spot", "n", "parity", "upper", "prefix", "leads")).alias("first")
     firsts = saved(lines.groupBy("line").agg(first).select("line", "first.*"), "first-lines")
 
     # Edited copies of a line mostly share one of their least words by hash, and are near the
     # earliest line that has it. They then look no further, so large groups stay cheap.
     leading = firsts.where("n > 3").select(
-        "doc_id", "at", "spot", "n", "parity", F.lit(0).alias("nth"), F.explode("leads").alias("word")
+        "doc_id", "at", "spot", "n", "parity", "upper", F.lit(0).alias("nth"), F.explode("leads").alias("word")
     )
-    heads = leading.groupBy("word").agg(F.min(F.struct("doc_id", "at", "spot", "n", "parity", "nth")).alias("head"))
+    head = F.struct("doc_id", "at", "spot", "n", "parity", "upper", "nth")
+    heads = leading.groupBy("word").agg(F.min(head).alias("head"))
     near_head = (
         leading.join(heads, "word")
         .where((F.col("head.spot") != F.col("spot")) & _may_match(F.col, lambda c: F.col(f"head.{c}")))
         .select(F.col("head.spot").alias("earlier"), F.col("spot").alias("later"))
     )
-    near_head = saved(_matches(near_head, keyed), "lines-near-heads")
+    near_head = saved(near_head.distinct(), "head-pairs")
+    near_head = saved(_matches(near_head, _texts(near_head, keyed)), "lines-near-heads")
 
     # A negative size marks lines that look no further. Both sides of the join are the same
     # rows, so that Spark shuffles them once.
     settled = near_head.select(F.col("later").alias("spot"), F.lit(-1).alias("sign"))
     signed = firsts.join(settled, "spot", "left").withColumn("n", F.col("n") * F.coalesce("sign", F.lit(1)))
-    tokens = signed.select("doc_id", "at", "spot", "n", "parity", F.posexplode("prefix").alias("nth", "word"))
+    tokens = signed.select("doc_id", "at", "spot", "n", "parity", "upper", F.posexplode("prefix").alias("nth", "word"))
     a, b = (lambda c: F.col(f"a.{c}")), (lambda c: F.col(f"b.{c}"))
     place = lambda side: F.struct(side("doc_id"), side("at"), side("spot"))
+    apart = _bits_apart(a, b) / (F.abs(a("n")) + b("n"))
     pairs = (
         tokens.alias("a")
         .join(tokens.alias("b"), a("word") == b("word"))
         .where(F.when(b("n") > 0, place(a) < place(b)) & _may_match(a, b))
         .groupBy(a("spot").alias("earlier"), b("spot").alias("later"))
-        .agg(F.count("*").alias("shared"))
+        .agg(F.count("*").alias("shared"), F.first(apart).alias("apart"))
         .where(F.col("shared") >= SHARED)
-        .select("earlier", "later")
+        .select("earlier", "later", "apart")
     )
-    similar = near_head.unionByName(_matches(pairs, keyed)).select(
+    pairs = saved(pairs, "line-pairs")
+    texts = saved(_texts(pairs, keyed), "line-texts")
+    nearest = pairs.groupBy("later").agg(F.min(F.struct("apart", "earlier")).alias("nearest"))
+    near = saved(_matches(nearest.select("nearest.earlier", "later"), texts), "near-lines")
+    others = _matches(pairs.select("earlier", "later").join(near, "later", "left_anti"), texts)
+    similar = near_head.unionByName(near).unionByName(others).select(
         F.col("later").alias("first"), F.lit(True).alias("similar")
     )
     judged = firsts.select("line", F.col("spot").alias("first")).join(similar, "first", "left")
