@@ -1,15 +1,18 @@
 """Remove passages that repeat, found as runs of consecutive sentences.
 
-From every sentence on, the shortest run of whole sentences with at least ``LEAST_WORDS``
-words is hashed. Runs with equal hashes are joined over the whole corpus; all but the first
-of them, by document id and place, are cut out. Runs overlap, so a repeated passage goes as
-a whole, but for a sentence at either end that it shares with its surroundings.
+For every sentence, two runs of whole sentences are hashed: the shortest with at least
+``LEAST_WORDS`` words that starts with it, and the shortest that ends with it. Any repeated
+passage of so many words is covered by such runs to its last sentence. A text with fewer words
+is one run. Runs with equal hashes are joined over the whole corpus; all but the first of them,
+by document id and place, are cut out. Only a sentence that a passage shares in part with its
+surroundings stays.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -25,19 +28,23 @@ _SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*\s*|[.!?\n]+\s*")
 
 def sentence_runs(text: str, least_words: int = LEAST_WORDS) -> list[tuple[int, int, int]]:
     """``(hash, start, end)`` of each run, in code points; blanks and case do not count."""
-    sentences = [(m.start(), m.end(), m[0].lower().split()) for m in _SENTENCE.finditer(text)]
-    runs, last, words = [], 0, 0
-    for first, (start, _, own) in enumerate(sentences):
-        while words < least_words and last < len(sentences):
-            words += len(sentences[last][2])
-            last += 1
-        if words < least_words:
-            break
-        if own:
-            content = " ".join(w for s in sentences[first:last] for w in s[2])
-            digest = hashlib.blake2b(content.encode("utf-8"), digest_size=8).digest()
-            runs.append((int.from_bytes(digest, "little", signed=True), start, sentences[last - 1][1]))
-        words -= len(own)
+    words, bounds, counts = [], [0], [0]
+    for sentence in _SENTENCE.finditer(text):
+        own = sentence[0].lower().split()
+        if own:  # Only blanks before the first sentence have no words; they belong to it.
+            words += own
+            bounds.append(sentence.end())
+            counts.append(len(words))
+    if not words:
+        return []
+    starting = {(i, bisect_left(counts, n + least_words)) for i, n in enumerate(counts)}
+    ending = {(bisect_right(counts, n - least_words) - 1, i) for i, n in enumerate(counts)}
+    whole = {(i, j) for i, j in starting | ending if i >= 0 and j < len(counts)}
+    runs = []
+    for first, last in sorted(whole or {(0, len(counts) - 1)}):
+        content = " ".join(words[counts[first] : counts[last]])
+        digest = hashlib.blake2b(content.encode("utf-8"), digest_size=8).digest()
+        runs.append((int.from_bytes(digest, "little", signed=True), bounds[first], bounds[last]))
     return runs
 
 
