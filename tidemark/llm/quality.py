@@ -3,9 +3,10 @@
 Two histograms describe a text: its characters by class, and its words by the common words
 of four languages, with one bin for all others. Each language's reference histograms are
 sums over all of its documents that pass the basic rules and lie near such a first sum, so
-that junk does not shape them; languages without a word list share one reference. A text is rejected when its Jensen-Shannon distance to the reference
-exceeds a limit. Short texts have noisy histograms, so only texts of at least
-``GUARD_WORDS`` words are compared. Everything runs on built-in functions.
+that junk does not shape them; languages without a word list share one reference. A text is
+rejected when its Jensen-Shannon distance to the reference exceeds a limit. Texts of fewer than
+``SHORT_WORDS`` words have noisy histograms: their characters may stray further, unless their
+words stray too. Everything runs on built-in functions.
 """
 
 from __future__ import annotations
@@ -28,9 +29,11 @@ SYMBOL = r"[#*$%&|<>]"
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-GUARD_WORDS = 120
 MOST_CHARACTER_DISTANCE = 0.165
 MOST_WORD_DISTANCE = 0.45
+SHORT_WORDS = 120
+MOST_SHORT_CHARACTER_DISTANCE = 0.24
+STRAYING_SHORT_WORD_DISTANCE = 0.32
 
 
 def repeated_words(words: Column) -> Column:
@@ -182,11 +185,15 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     near = (F.col("character_distance") <= MOST_CHARACTER_DISTANCE) & (
         F.col("word_distance") <= MOST_WORD_DISTANCE
     )
+    near_for_short = (
+        (F.col("character_distance") <= MOST_SHORT_CHARACTER_DISTANCE)
+        & (F.col("word_distance") <= STRAYING_SHORT_WORD_DISTANCE)
+    )
     passing = measured.where("not base_failed")
     typical = with_distances(passing, passing).where(near)
     return (
         with_distances(measured, typical)
-        .withColumn("kept", ~F.col("base_failed") & ((F.col("n_words") < GUARD_WORDS) | near))
+        .withColumn("kept", ~F.col("base_failed") & (near | ((F.col("n_words") < SHORT_WORDS) & near_for_short)))
         .drop("lang", "characters", "common")
     )
 
