@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.operators.anomaly.detect import check_method, detect_table, score
 from tidemark.operators.anomaly.features import feature_catalog, numeric_feature_columns
-from tidemark.operators.anomaly.forest import average_path_length, isolation_forest
+from tidemark.operators.anomaly.forest import average_path_length, isolation_forest, sample_pool
 from tidemark.operators.anomaly.knn import knn_edges
 from tidemark.operators.anomaly.lof import local_outlier_factor
 from tidemark.operators.anomaly.report import anomaly_summary, scatter_bins
@@ -269,6 +269,15 @@ def test_models_do_not_depend_on_partitioning(spark):
         assert a == b
 
 
+def test_repeated_values_enter_samples_in_proportion(spark):
+    """100 values, of which the first makes up half of the rows."""
+    value = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id") % 199 % 99 + 1).cast("double")
+    rows = spark.range(200_000).select(F.array(value).alias("_f"))
+    pool = sample_pool(rows, 200_000, 5_000, 1)
+    assert pool.shape == (5_000, 1) and len(np.unique(pool)) == 100
+    assert abs((pool == 0).mean() - 0.5) < 0.05
+
+
 def test_grouped_quantile_matches_numpy(spark):
     from tidemark.operators.anomaly.threshold import grouped_quantile
 

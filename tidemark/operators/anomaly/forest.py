@@ -6,8 +6,9 @@ Fit
     feature that is not constant in it, at a uniform point of its range there.
 
     The rows come from a pool of ``n_trees * psi`` rows with the smallest hash of their
-    feature values, found with a hash filter sized from ``n`` plus a small top-k, so the scan
-    is one pass and nothing but the pool leaves the executors. The pool is at most
+    feature values and copy number, so repeated values enter in proportion. It is found with
+    a hash filter sized from ``n`` plus a small top-k, and nothing but the pool leaves the
+    executors. The pool is at most
     25,600 rows for the defaults, independent of the table size; the trees are grown
     from it on the driver in NumPy (at most 100 x 511 nodes).
 
@@ -46,6 +47,8 @@ from tidemark.operators.anomaly.threshold import CONTAMINATION, interpolated_qua
 from tidemark.session import describe, ship_package
 
 EULER_GAMMA = 0.5772156649
+COPIES = "_copies"
+COPY_BLOCK = 10_000
 
 
 def average_path_length(m: np.ndarray | float) -> np.ndarray:
@@ -156,19 +159,29 @@ def score_matrix(forest: Forest, x: np.ndarray) -> np.ndarray:
     return np.power(2.0, -mean_h / norm)
 
 
+def distinct_points(fitted: DataFrame) -> DataFrame:
+    """Each feature array of ``fitted`` once, with its number of rows ``_copies``."""
+    return fitted.groupBy(FEATURES).agg(F.count("*").alias(COPIES))
+
+
 def sample_pool(fitted: DataFrame, n: int, size: int, seed: int) -> np.ndarray:
-    """Feature rows of the ``size`` fitted rows with the smallest hash of their features.
+    """Feature rows of ``size`` fitted rows, drawn uniformly by hash without replacement.
 
-    The hash depends on the feature values only, so the sample (and every model grown from
-    it) does not depend on partitioning or row order; copies of a row hash alike, which
-    keeps the draw uniform over rows. A hash filter keeps about ``1.5 * size`` rows in one
-    pass; the exact smallest ``size`` of those are then taken. If the filter kept too few,
-    it is widened.
+    Equal rows are numbered and each is hashed with its number, so every row has its own
+    chance, and the sample (and every model grown from it) does not depend on partitioning
+    or row order. A hash filter keeps about ``1.5 * size`` rows; the exact smallest ``size``
+    of those are then taken. If the filter kept too few, it is widened.
     """
-    u = (F.xxhash64(F.lit(seed), F.col(FEATURES)).bitwiseAND(F.lit((1 << 62) - 1))) / float(
-        1 << 62
+    # Two short sequences instead of one, which would not fit in memory for a very common value.
+    left = F.col(COPIES) - F.col("_block") * COPY_BLOCK
+    rows = (
+        distinct_points(fitted)
+        .select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col(COPIES) - 1) / COPY_BLOCK))).alias("_block"))
+        .select("*", F.explode(F.sequence(F.lit(1), F.least(left, F.lit(COPY_BLOCK)))).alias("_copy"))
     )
-    keyed = fitted.select(u.alias("_u"), FEATURES)
+    hashed = F.xxhash64(F.lit(seed), F.col(FEATURES), F.col("_block"), F.col("_copy"))
+    u = hashed.bitwiseAND(F.lit((1 << 62) - 1)) / float(1 << 62)
+    keyed = rows.select(u.alias("_u"), FEATURES)
     frac = min(1.0, 1.5 * size / max(n, 1) + 64.0 / max(n, 1))
     while True:
         kept = keyed.where(F.col("_u") <= frac) if frac < 1.0 else keyed
