@@ -222,6 +222,26 @@ def test_one_class_svm_follows_the_exact_dual_on_small_data(spark):
     assert out[n - 1] > 0
 
 
+def test_one_class_svm_is_solved_on_all_rows(spark):
+    """23,700 rows of 30 values, each of them a landmark: the scores must match the exact dual."""
+    x, copies = np.random.default_rng(3).normal(size=(30, 2)), 500 + np.arange(30) * 20
+    values = spark.createDataFrame([(i, float(a), float(b), int(copies[i])) for i, (a, b) in enumerate(x)], "i long, a double, b double, n int")
+    df = values.select("i", "a", "b", F.explode(F.sequence(F.lit(1), "n")).alias("copy"))
+    rows = one_class_svm(df, ["a", "b"], nu=0.3, gamma=0.5).groupBy("i").agg(F.first("anomaly_score").alias("s"))
+    ours = -np.array([r["s"] for r in rows.orderBy("i").collect()])
+    kmat = np.exp(-0.5 * ((x[:, None] - x[None]) ** 2).sum(-1))
+    most, alpha = copies / (0.3 * copies.sum()), copies / copies.sum()
+    step = 1 / np.linalg.eigvalsh(kmat).max()
+    for _ in range(20_000):
+        moved, lo, hi = alpha - step * (kmat @ alpha), -10.0, 10.0
+        for _ in range(50):
+            mid = (lo + hi) / 2
+            lo, hi = (mid, hi) if np.clip(moved - mid, 0, most).sum() > 1 else (lo, mid)
+        alpha = np.clip(moved - hi, 0, most)
+    decision = kmat @ alpha
+    assert np.abs((ours - ours.mean()) - (decision - decision.mean())).max() < 0.01 * decision.std()
+
+
 def test_score_by_name_and_reports(spark):
     df, n = _planted(spark)
     scored = score(df, "Isolation_Forest", ["a", "b"])

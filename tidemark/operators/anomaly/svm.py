@@ -6,13 +6,13 @@ is the population variance of all fitted feature cells pooled (1.0 when ``v`` is
 The exact dual is quadratic in the number of rows, so the model is solved in the primal on
 Nyström features (Williams and Seeger, NIPS 2000):
 
-1. ``m = min(n, 256)`` landmark rows with the smallest hash of their row id; the kernel
-   is exact when every row is a landmark;
+1. ``m = min(n, 256)`` landmark rows are drawn by hash; the kernel is exact when every row
+   is a landmark;
 2. ``z(x) = Lambda^-1/2 U^T k_L(x)`` from the eigen-decomposition of the landmark kernel
    (tiny eigenvalues dropped);
 3. minimise ``1/2 |w|^2 - rho + (1 / (nu n)) sum max(0, rho - w.z_i)`` with a smoothed
-   hinge and damped Newton steps (continuation on the smoothing width), on the fitted
-   rows, or on a hash sample of ``fit_rows`` of them when there are more;
+   hinge and damped Newton steps (continuation on the smoothing width). The executors sum
+   each step's loss, gradient and Hessian over all fitted rows, equal rows computed once;
 4. every fitted row is scored by a pandas UDF, ``w.z(x) = sum_j beta_j K(x, l_j)``;
 5. ``rho`` is set to the exact interpolated ``nu`` quantile of ``w.z`` over **all** fitted
    rows (for fixed ``w`` that is the optimal ``rho``), so at most about ``nu`` of them fall
@@ -24,10 +24,11 @@ Nyström features (Williams and Seeger, NIPS 2000):
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
@@ -42,14 +43,14 @@ from tidemark.operators.anomaly.features import (
     prepare_points,
     resolve_features,
 )
-from tidemark.operators.anomaly.forest import sample_pool
+from tidemark.operators.anomaly.forest import COPIES, distinct_points, sample_pool
 from tidemark.operators.anomaly.knn import squared_distances
 from tidemark.operators.anomaly.threshold import value_at_rank
 from tidemark.session import ship_package
 
 NU = 0.05
 LANDMARKS = 256
-FIT_ROWS = 20_000
+BLOCK_ROWS = 4096
 
 
 def pooled_variance_gamma(fitted: DataFrame, d: int) -> tuple[int, float, float]:
@@ -92,46 +93,94 @@ def nystroem_map(landmarks: np.ndarray, gamma: float) -> np.ndarray:
     return vecs[:, keep] / np.sqrt(vals[keep])
 
 
-def _objective(z, w, rho, c, s):
-    t = rho - z @ w
-    h = np.where(t <= 0, 0.0, np.where(t < s, t * t / (2 * s), t - s / 2))
-    return 0.5 * w @ w - rho + c * h.sum()
+def hinge_sums(x, copies, model, beta, rho: float, s: float) -> np.ndarray:
+    """Sums over rows ``x``, each counted ``copies`` times, of the hinge of width ``s``.
 
-
-def fit_primal(z: np.ndarray, nu: float = NU, max_iter: int = 40) -> np.ndarray:
-    """``w`` minimising the smoothed one-class SVM primal on feature rows ``z``."""
-    n, r = z.shape
+    With ``t = rho - w.z`` and ``y = (z, -1)``: the loss, then ``sum h'(t) y`` and the matrix
+    ``sum h''(t) y y^T``, flat. Rows with ``t <= 0`` add nothing.
+    """
+    landmarks, proj, gamma = model
+    kernel = rbf(x, landmarks, gamma)
+    t = rho - kernel @ beta
+    out = t > 0
+    t, n = t[out], copies[out]
+    y = np.column_stack([kernel[out] @ proj, np.full(len(t), -1.0)])
+    loss = np.where(t < s, t * t / (2 * s), t - s / 2)
+    band = y[t < s]
+    curve = band.T @ (band * (n[t < s] / s)[:, None])
+    return np.concatenate([[n @ loss], (n * np.minimum(t / s, 1.0)) @ y, curve.ravel()])
+
+
+def row_sums(points: DataFrame, d: int, work: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of ``work(x, copies)`` over blocks of ``points``, added in a fixed order."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = None
+        for batch in batches:
+            x = batch.column(0).flatten().to_numpy(zero_copy_only=False).reshape(-1, d)
+            copies = batch.column(1).to_numpy(zero_copy_only=False).astype(float)
+            for i in range(0, len(x), BLOCK_ROWS):
+                part = work(x[i : i + BLOCK_ROWS], copies[i : i + BLOCK_ROWS])
+                total = part if total is None else total + part
+        if total is not None:
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["sums"])
+
+    return sum(np.frombuffer(row["sums"]) for row in points.mapInArrow(run, "sums binary").collect())
+
+
+def fit_primal(points: DataFrame, n: int, model: tuple, nu: float = NU, max_iter: int = 40) -> np.ndarray:
+    """``w`` minimising the smoothed one-class SVM primal on all ``n`` rows of ``points``.
+
+    ``points`` has each feature array once, with its number of rows; ``model`` holds the
+    landmarks, their projection and the kernel width.
+    """
+    proj = model[1]
+    r, d = proj.shape[1], model[0].shape[1]
     c = 1.0 / (nu * n)
-    w = z.mean(axis=0)
-    proj = z @ w
-    rho = float(np.quantile(proj, nu))
-    spread = float(proj.std()) or 1.0
+    shared = points.sparkSession.sparkContext.broadcast(model)
+    kernel_sum = row_sums(points, d, lambda x, k: k @ rbf(x, shared.value[0], shared.value[2]))
+    w = proj.T @ kernel_sum / n
+
+    def moments(x: np.ndarray, copies: np.ndarray) -> np.ndarray:
+        values = rbf(x, shared.value[0], shared.value[2]) @ beta
+        return np.array([copies @ values, copies @ values**2])
+
+    beta = proj @ w
+    mean, square = row_sums(points, d, moments) / n
+    spread = math.sqrt(max(square - mean**2, 0.0)) or 1.0
+    at = np.append(w, mean - 2 * spread)
+
+    def measured(at: np.ndarray, s: float) -> tuple[float, np.ndarray, np.ndarray]:
+        """Objective, gradient and Hessian at ``at``, which is ``w`` and then ``rho``."""
+        beta, rho = proj @ at[:r], float(at[r])
+        sums = row_sums(points, d, lambda x, k: hinge_sums(x, k, shared.value, beta, rho, s))
+        value = 0.5 * at[:r] @ at[:r] - rho + c * sums[0]
+        gradient = np.append(at[:r], -1.0) - c * sums[1 : r + 2]
+        curve = np.diag(np.append(np.ones(r), 1e-12)) + c * sums[r + 2 :].reshape(r + 1, r + 1)
+        return value, gradient, curve
+
     for s in (spread, spread * 0.1, spread * 0.01, spread * 1e-3):
+        value, gradient, curve = measured(at, s)
         for _ in range(max_iter):
-            t = rho - z @ w
-            hp = np.clip(t / s, 0.0, 1.0)
-            band = (t > 0) & (t < s)
-            g = np.concatenate([w - c * (z.T @ hp), [-1.0 + c * hp.sum()]])
-            zb = z[band]
-            h = np.zeros((r + 1, r + 1))
-            h[:r, :r] = np.eye(r) + (c / s) * (zb.T @ zb)
-            h[:r, r] = h[r, :r] = -(c / s) * zb.sum(axis=0)
-            h[r, r] = (c / s) * band.sum() + 1e-12
             try:
-                step = -np.linalg.solve(h, g)
+                step = -np.linalg.solve(curve, gradient)
             except np.linalg.LinAlgError:
-                step = -g
-            f0 = _objective(z, w, rho, c, s)
-            a = 1.0
+                step = -gradient
+            slope = gradient @ step
+            if -slope < 1e-10 * (1 + abs(value)):
+                break
+            # rho moves by a few spreads at most: where no row is in the hinge, it has no curve.
+            a = min(1.0, 4 * spread / max(abs(step[r]), 1e-300))
             while a > 1e-8:
-                w1, rho1 = w + a * step[:r], rho + a * step[r]
-                if _objective(z, w1, rho1, c, s) <= f0 + 1e-4 * a * (g @ step):
+                trial = measured(at + a * step, s)
+                if trial[0] <= value + 1e-4 * a * slope:
                     break
                 a *= 0.5
-            w, rho = w + a * step[:r], rho + a * step[r]
-            if np.linalg.norm(g) < 1e-9 * (1 + np.linalg.norm(w)):
+            else:
                 break
-    return w
+            at = at + a * step
+            value, gradient, curve = trial
+    return at[:r]
 
 
 def one_class_svm(
@@ -140,7 +189,6 @@ def one_class_svm(
     nu: float = NU,
     gamma: float | None = None,
     landmarks: int = LANDMARKS,
-    fit_rows: int = FIT_ROWS,
     seed: int = 42,
 ) -> DataFrame:
     """Input rows plus ``anomaly_score`` (``rho - w.z``) and ``anomaly`` (score > 0)."""
@@ -158,11 +206,12 @@ def one_class_svm(
     g = auto_gamma if gamma is None else gamma
     lm = sample_pool(fitted, n, min(n, landmarks), seed)
     proj = nystroem_map(lm, g)
-    fit_x = sample_pool(fitted, n, min(n, fit_rows), seed + 1)
-    z = rbf(fit_x, lm, g) @ proj
-    w = fit_primal(z, nu)
-    beta = proj @ w
     ship_package(df.sparkSession)
+    # Dealt and sorted by value, so that sums do not depend on the input's partitioning.
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    dealt = distinct_points(fitted).repartition(parallelism, FEATURES).sortWithinPartitions(FEATURES)
+    w = fit_primal(dealt.select(FEATURES, COPIES).checkpoint(eager=True), n, (lm, proj, g), nu)
+    beta = proj @ w
     bc = df.sparkSession.sparkContext.broadcast((lm, beta, g))
 
     @pandas_udf("double")
