@@ -82,3 +82,10 @@ def _arrow_type(kind: T.DataType) -> pa.DataType:
     from pyspark.sql.pandas.types import to_arrow_type
 
     return to_arrow_type(kind)
+
+
+def arrow_schema(fields: str) -> pa.Schema:
+    """The Arrow schema of a DDL string."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+
+    return to_arrow_schema(T._parse_datatype_string(fields))
