@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tidemark.llm import (
     bpe,
     byte_repeats,
+    decontaminate,
     fingerprints,
     lines,
     mixing,
@@ -108,3 +109,17 @@ def repeated_bytes_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     return byte_repeats.without_repeated_bytes(documents(spark, data_dir)).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
     )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's words that lie in passages of ten words from a benchmark item."""
+    benchmark = read_source(spark, data_dir, "benchmark")
+    found = decontaminate.find_benchmark_passages(documents(spark, data_dir), benchmark, ["doc_id"])
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
