@@ -181,9 +181,14 @@ def best_positives(anchors: Vectors, rows: Iterator[Vectors]) -> Iterator[tuple]
     return groups, np.zeros_like(groups), ids, values
 
 
+def percent_of(values: np.ndarray, percent: int) -> np.ndarray:
+    """Rounded down, without products beyond 64 bits."""
+    return percent * (values // 100) + percent * (values % 100) // 100
+
+
 def best_negatives(anchors: Vectors, positives: np.ndarray, rows: Iterator[Vectors]) -> Iterator[tuple]:
     """For each anchor and positive (by its score), the best rows of other labels in its window."""
-    lowest, highest = -(-LOWEST * positives // 100), HIGHEST * positives // 100
+    lowest, highest = -percent_of(-positives, LOWEST), percent_of(positives, HIGHEST)
     lowest[positives == NONE], highest[positives == NONE] = -NONE - 1, NONE
     best = Best(positives.size, NEGATIVES)
     for cell in rows:
