@@ -156,8 +156,9 @@ def neighbour_edges(
     )
 
 
-def lof_scores(edges: DataFrame, novelty: bool = True) -> DataFrame:
-    """``(_rid, lof, anomaly_score)`` from neighbour edges ``(_rid, _nb, _rank, _dist, _k)``."""
+def densities(edges: DataFrame) -> DataFrame:
+    """Each point's ``_kdist``, ``_lrd``, ``_k`` and sum of reach without its last neighbour,
+    from neighbour edges ``(_rid, _nb, _rank, _dist, _k)``; checkpointed."""
     kdist = edges.where(F.col("_rank") == F.col("_k")).select(
         ROW_ID, F.col("_dist").alias("_kdist")
     )
@@ -172,7 +173,14 @@ def lof_scores(edges: DataFrame, novelty: bool = True) -> DataFrame:
         ),
         F.first("_k").alias("_k"),
     ).join(kdist, ROW_ID)
-    first = first.checkpoint(eager=True)
+    return first.checkpoint(eager=True)
+
+
+def lof_scores(
+    edges: DataFrame, novelty: bool = True, dense: DataFrame | None = None
+) -> DataFrame:
+    """``(_rid, _lof, anomaly_score)`` from neighbour edges and their ``densities``."""
+    first = dense if dense is not None else densities(edges)
     nb_lrd = first.select(F.col(ROW_ID).alias("_nb"), F.col("_lrd").alias("_nb_lrd"))
     second = (
         edges.join(nb_lrd, "_nb")

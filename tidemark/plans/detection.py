@@ -23,11 +23,12 @@ from tidemark.operators.anomaly.features import (
 from tidemark.operators.anomaly.knn import knn_edges
 from tidemark.operators.anomaly.forest import isolation_forest
 from tidemark.operators.anomaly.lof import local_outlier_factor
+from tidemark.operators.anomaly.lof_model import save_lof_model, score_with_lof_model
 from tidemark.operators.anomaly.svm import one_class_svm, pooled_variance_gamma
 from tidemark.operators.anomaly.threshold import contamination_summary
 from tidemark.plans import etl
 from tidemark.plans.reports import gas_daily_ohlc
-from tidemark.sources.tables import read_source
+from tidemark.sources.tables import read_source, scratch_dir
 
 MONTHLY_FEATURES = ["Year", "Month", "avg_price", "max_price", "min_price"]
 GAS_KEY = ["hub", "Year", "Month"]
@@ -36,6 +37,8 @@ VIX_KEY = ["index_code", "Month"]
 LISTING_ORDER = ["Symbol", "snapshot_date", "fetch_id", "market_capitalization"]
 LISTING_FEATURES = ["fetch_id", "market_cap", "ipo_year", "market_cap_billions"]
 DAILY_BAR_FEATURES = ["open", "high", "low", "close"]
+# Daily bars from this day on are new to the saved hub models.
+FIRST_NEW_DAY = "2026-01-01"
 
 
 # Monthly gas table -----------------------------------------------------------------------------
@@ -301,3 +304,12 @@ def anomaly_share_by_hub(spark: SparkSession, data_dir: str) -> DataFrame:
         F.max(flagged_day).alias("last_flagged"),
         F.max("anomaly_score").alias("max_score"),
     )
+
+
+def gas_new_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit and save each hub's LOF on its history, then score the new days against it."""
+    bars = gas_daily_ohlc(spark, data_dir).select("hub", "day", *DAILY_BAR_FEATURES)
+    model = scratch_dir(spark, "gas-hub-lof")
+    is_new = F.col("day") >= F.lit(FIRST_NEW_DAY).cast("date")
+    save_lof_model(bars.where(~is_new), model, DAILY_BAR_FEATURES, ["hub", "day"], ["hub"])
+    return score_with_lof_model(spark, model, bars.where(is_new), DAILY_BAR_FEATURES, ["hub"])

@@ -615,6 +615,30 @@ LOF_PER_HUB_DAILY_SQL = _grouped_lof(
     _BAR_FEATURES, "hub", "day", ["hub", "day", "open", "high", "low", "close"], 4
 )
 
+# New days of each hub against its history before 2026, by brute force.
+GAS_NEW_DAY_SCORES_SQL = f"""
+WITH b AS MATERIALIZED (SELECT * FROM ({GAS_DAILY_OHLC_SQL})),
+h AS (SELECT * FROM b WHERE day < DATE '2026-01-01'),
+n AS (SELECT hub, least(20, count(*) - 1) AS k FROM h GROUP BY hub),
+e AS MATERIALIZED (
+  SELECT * FROM (
+    SELECT a.hub, a.day, o.day AS nb, n.k, d, row_number() OVER (PARTITION BY a.hub, a.day ORDER BY d, o.day) AS rk
+    FROM b a JOIN h o ON a.hub = o.hub AND a.day <> o.day JOIN n ON n.hub = a.hub,
+         LATERAL (SELECT sqrt((a.open - o.open) * (a.open - o.open) + (a.high - o.high) * (a.high - o.high)
+                              + (a.low - o.low) * (a.low - o.low) + (a.close - o.close) * (a.close - o.close)) AS d))
+  WHERE rk <= k),
+kd AS (SELECT hub, day, d AS kdist FROM e WHERE rk = k AND day < DATE '2026-01-01'),
+l AS (SELECT e.hub, e.day, 1.0 / (avg(greatest(e.d, kd.kdist)) + 1e-10) AS lrd
+      FROM e JOIN kd ON e.hub = kd.hub AND e.nb = kd.day GROUP BY e.hub, e.day),
+s AS (SELECT e.hub, e.day, avg(o.lrd) / any_value(p.lrd) AS score
+      FROM e JOIN l o ON e.hub = o.hub AND e.nb = o.day JOIN l p ON e.hub = p.hub AND e.day = p.day
+      GROUP BY e.hub, e.day),
+t AS (SELECT hub, quantile_cont(score, 0.95) AS thr FROM s WHERE day < DATE '2026-01-01' GROUP BY hub)
+SELECT b.hub, b.day, open, high, low, close, score AS anomaly_score, CAST(score > thr AS INTEGER) AS anomaly
+FROM b LEFT JOIN s ON b.hub = s.hub AND b.day = s.day LEFT JOIN t ON b.hub = t.hub
+WHERE b.day >= DATE '2026-01-01'
+"""
+
 ANOMALY_SHARE_BY_HUB_SQL = f"""
 SELECT hub, count(*) AS n_days, count(anomaly_score) AS n_scored,
        count(*) FILTER (WHERE anomaly = 1) AS n_flagged,
