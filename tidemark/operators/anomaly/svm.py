@@ -128,32 +128,45 @@ def row_sums(points: DataFrame, d: int, work: Callable[[np.ndarray, np.ndarray],
     return sum(np.frombuffer(row["sums"]) for row in points.mapInArrow(run, "sums binary").collect())
 
 
-def fit_primal(points: DataFrame, n: int, model: tuple, nu: float = NU, max_iter: int = 40) -> np.ndarray:
+def fit_primal(points: DataFrame, n: int, model: tuple, nu: float = NU) -> np.ndarray:
     """``w`` minimising the smoothed one-class SVM primal on all ``n`` rows of ``points``.
 
     ``points`` has each feature array once, with its number of rows; ``model`` holds the
     landmarks, their projection and the kernel width.
     """
-    proj = model[1]
-    r, d = proj.shape[1], model[0].shape[1]
-    c = 1.0 / (nu * n)
     shared = points.sparkSession.sparkContext.broadcast(model)
-    kernel_sum = row_sums(points, d, lambda x, k: k @ rbf(x, shared.value[0], shared.value[2]))
+    total = lambda work: row_sums(points, model[0].shape[1], work)
+    return solve_primal(total, lambda: shared.value, model[1], n, nu)
+
+
+def solve_primal(
+    total: Callable[[Callable], np.ndarray],
+    model: Callable[[], tuple],
+    proj: np.ndarray,
+    n: int,
+    nu: float = NU,
+    max_iter: int = 40,
+) -> np.ndarray:
+    """The solver of ``fit_primal``. ``total(work)`` adds ``work(x, copies)`` over all rows,
+    wherever they are, and ``model()`` gives the model there."""
+    r = proj.shape[1]
+    c = 1.0 / (nu * n)
+    kernel_sum = total(lambda x, k: k @ rbf(x, model()[0], model()[2]))
     w = proj.T @ kernel_sum / n
 
     def moments(x: np.ndarray, copies: np.ndarray) -> np.ndarray:
-        values = rbf(x, shared.value[0], shared.value[2]) @ beta
+        values = rbf(x, model()[0], model()[2]) @ beta
         return np.array([copies @ values, copies @ values**2])
 
     beta = proj @ w
-    mean, square = row_sums(points, d, moments) / n
+    mean, square = total(moments) / n
     spread = math.sqrt(max(square - mean**2, 0.0)) or 1.0
     at = np.append(w, mean - 2 * spread)
 
     def measured(at: np.ndarray, s: float) -> tuple[float, np.ndarray, np.ndarray]:
         """Objective, gradient and Hessian at ``at``, which is ``w`` and then ``rho``."""
         beta, rho = proj @ at[:r], float(at[r])
-        sums = row_sums(points, d, lambda x, k: hinge_sums(x, k, shared.value, beta, rho, s))
+        sums = total(lambda x, k: hinge_sums(x, k, model(), beta, rho, s))
         value = 0.5 * at[:r] @ at[:r] - rho + c * sums[0]
         gradient = np.append(at[:r], -1.0) - c * sums[1 : r + 2]
         curve = np.diag(np.append(np.ones(r), 1e-12)) + c * sums[r + 2 :].reshape(r + 1, r + 1)

@@ -12,7 +12,13 @@ from pyspark.sql import types as T
 
 from tidemark.functions.parse import hour_of_day, parse_double, parse_timestamp
 from tidemark.operators.anomaly import report
-from tidemark.operators.anomaly.detect import agreement, detect_table, save_anomalies, sweep
+from tidemark.operators.anomaly.detect import (
+    ANOMALY_SCHEMA,
+    agreement,
+    detect_table,
+    save_anomalies,
+    sweep,
+)
 from tidemark.operators.anomaly.features import (
     FEATURES,
     FITTED,
@@ -22,13 +28,14 @@ from tidemark.operators.anomaly.features import (
 )
 from tidemark.operators.anomaly.knn import knn_edges
 from tidemark.operators.anomaly.forest import isolation_forest
+from tidemark.operators.anomaly.group_sweep import sweep_groups
 from tidemark.operators.anomaly.lof import local_outlier_factor
 from tidemark.operators.anomaly.lof_model import save_lof_model, score_with_lof_model
 from tidemark.operators.anomaly.svm import one_class_svm, pooled_variance_gamma
 from tidemark.operators.anomaly.threshold import contamination_summary
 from tidemark.plans import etl
 from tidemark.plans.reports import gas_daily_ohlc
-from tidemark.sources.tables import read_source, scratch_dir
+from tidemark.sources.tables import ensure_schema, overwrite_table, read_source, scratch_dir
 
 MONTHLY_FEATURES = ["Year", "Month", "avg_price", "max_price", "min_price"]
 GAS_KEY = ["hub", "Year", "Month"]
@@ -313,3 +320,17 @@ def gas_new_day_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     is_new = F.col("day") >= F.lit(FIRST_NEW_DAY).cast("date")
     save_lof_model(bars.where(~is_new), model, DAILY_BAR_FEATURES, ["hub", "day"], ["hub"])
     return score_with_lof_model(spark, model, bars.where(is_new), DAILY_BAR_FEATURES, ["hub"])
+
+
+def gas_hub_detector_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three detectors on each hub's daily bars: flagged days saved, and counted by method."""
+    bars = gas_daily_ohlc(spark, data_dir).select("hub", "day", *DAILY_BAR_FEATURES)
+    scored = sweep_groups(bars, DAILY_BAR_FEATURES, ["hub", "day"], ["hub"]).checkpoint()
+    ensure_schema(spark, ANOMALY_SCHEMA)
+    flagged = scored.where("anomaly = 1").select("hub", "day", "method", "anomaly_score")
+    overwrite_table(flagged, f"{ANOMALY_SCHEMA}.gas_hub_anomalies")
+    return scored.groupBy("hub", "method").agg(
+        F.count("*").alias("n_days"),
+        F.count("anomaly_score").alias("n_scored"),
+        F.count_if(F.col("anomaly") == 1).alias("n_flagged"),
+    )

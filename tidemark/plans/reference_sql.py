@@ -728,3 +728,6 @@ SELECT hp.file_id, hp.position, hp.column_name,
                      WHEN s.b THEN 'boolean' ELSE 'string' END, 'string') AS inferred_type
 FROM hp LEFT JOIN stats s ON s.file_id = hp.file_id AND s.position = hp.position
 """
+
+# Flagged days per hub by LOF, as the sweep over all hubs must count them.
+GAS_HUB_LOF_COUNTS_SQL = f"SELECT hub, n_days, n_scored, n_flagged FROM ({ANOMALY_SHARE_BY_HUB_SQL})"
