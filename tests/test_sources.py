@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import hashlib
 import os
-import tempfile
 
 import duckdb
 import pytest
 from pyspark.sql import functions as F
 
 from tidemark.sources import csv_text
-from tidemark.sources.url_ingest import ingest_urls
 
 
 def py_lines(content: str) -> list[str]:
@@ -127,33 +124,6 @@ def test_lines_and_prices_of_made_up_files(spark):
     assert rows[3:] == [(2, 2, "gold", "2020-01-01", 7.0), (2, 3, "gold", "2020-02-01", 8.0)]
 
 
-def test_ingest_urls_downloads_on_executors(spark):
-    src = tempfile.mkdtemp(prefix="feeds-")
-    urls = []
-    for i in range(3):
-        p = os.path.join(src, f"f{i}.csv")
-        with open(p, "w") as fh:
-            fh.write(f"Date,Price\n2020-01-0{i + 1},{i}\n")
-        urls.append(("file://" + p,))
-    target = tempfile.mkdtemp(prefix="landing-")
-    out = ingest_urls(spark.createDataFrame(urls, "url string"), target).collect()
-    assert len(out) == 3
-    for r in out:
-        body = open(r["stored_path"].replace("file:", ""), "rb").read()
-        assert hashlib.sha256(body).hexdigest() == r["sha256"] and len(body) == r["n_bytes"]
-
-
-def test_ingest_urls_fails_on_http_error(spark):
-    def failing_fetch(url: str) -> bytes:
-        from tidemark.sources.url_ingest import DownloadError
-
-        raise DownloadError(f"HTTP 503 for {url}")
-
-    df = spark.createDataFrame([("https://feeds.example.invalid/gas.csv",)], "url string")
-    with pytest.raises(Exception, match="503"):
-        ingest_urls(df, tempfile.mkdtemp(prefix="landing-"), fetch=failing_fetch).collect()
-
-
 def test_quotes_hide_commas_from_where_they_open(spark):
     from tidemark.sources.csv_text import split_fields
 

@@ -23,15 +23,17 @@ def clean_prices(df: DataFrame, date_col: str = "Date", price_col: str = "Price"
     return df.withColumns({date_col: parse_date(date_col), price_col: parse_double(price_col)})
 
 
-def clean_vix(df: DataFrame) -> DataFrame:
-    """Daily volatility table: drop ``Date`` and ``open_level``; add ``date``,
+def clean_vix(
+    df: DataFrame, close_col: str = "close_level", open_col: str = "open_level"
+) -> DataFrame:
+    """Daily volatility table: drop ``Date`` and ``open_col``; add ``date``,
     ``vix_close`` and ``Month`` (first day of the month)."""
     date = parse_date("Date")
-    cols = [c for c in df.columns if c not in ("Date", "open_level")]
+    cols = [c for c in df.columns if c not in ("Date", open_col)]
     return df.select(
         *cols,
         date.alias("date"),
-        parse_double("close_level").alias("vix_close"),
+        parse_double(close_col).alias("vix_close"),
         F.trunc(date, "month").alias("Month"),
     )
 

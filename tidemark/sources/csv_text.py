@@ -9,6 +9,8 @@ removed. All of this is array functions on one row per file (no UDF, no window),
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -159,6 +161,24 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     )
 
 
+def named_fields(
+    files: DataFrame, required: Sequence[str], optional: Sequence[str] = ()
+) -> DataFrame:
+    """The fields of each data line under the feed's own column names, wherever they stand.
+
+    Files whose header lacks a ``required`` name give nothing; a field that is missing from
+    its line, or an ``optional`` one from the header, is null.
+    """
+    lines = file_lines(files)
+    for name in required:
+        lines = lines.where(F.array_contains("header", name))
+    fields = [
+        F.get("fields", F.array_position("header", name) - 1).alias(name)
+        for name in (*required, *optional)
+    ]
+    return lines.select(*fields)
+
+
 def price_rows(files: DataFrame, feeds: tuple[str, ...] = ("gas", "gold")) -> DataFrame:
     """Typed ``(file_id, line_no, feed, date, price)`` rows of price-feed downloads.
 

@@ -73,10 +73,3 @@ def load_table(spark: SparkSession, name: str) -> DataFrame:
     if not spark.catalog.tableExists(name):
         raise ValueError(f"table '{name}' does not exist")
     return spark.table(name)
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os`` functions."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-

@@ -1,35 +1,27 @@
-"""Download feed URLs to shared storage on the executors.
+"""Download feed URLs on the executors and keep the bodies in shared storage.
 
-The URL list is a DataFrame; ``mapInPandas`` fetches each URL inside a task and writes
-the body to ``target_dir`` under a name derived from the URL, so downloads run in
-parallel across executors and never pass through the driver. A non-2xx status (or a
-failed connection) raises, which fails the task and, after Spark's retries, the job.
-
-A retried task rewrites the same file name, so a rerun after executor loss does not
-duplicate downloads.
+The bodies are saved as one Parquet table by Spark's own writer, so they go wherever Spark can
+write, never pass through the driver, and appear only when all downloads have succeeded. A
+failed download fails its task and, after Spark's retries, the job. Everything later reads the
+saved table: a second look at the result fetches nothing.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 import urllib.request
 from collections.abc import Callable, Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tidemark.session import ship_package
 
-RESULT_SCHEMA = T.StructType(
-    [
-        T.StructField("url", T.StringType()),
-        T.StructField("stored_path", T.StringType()),
-        T.StructField("n_bytes", T.LongType()),
-        T.StructField("sha256", T.StringType()),
-    ]
-)
+#: Downloads wait for the network, so several tasks share a core's time well.
+TASKS_PER_CORE = 2
 
 
 class DownloadError(RuntimeError):
@@ -40,49 +32,52 @@ def http_fetch(url: str, timeout: float = 60.0) -> bytes:
     """Body of ``url``; ``DownloadError`` on an error status or connection failure."""
     try:
         with urllib.request.urlopen(url, timeout=timeout) as resp:
-            status = getattr(resp, "status", 200) or 200
-            if status >= 400:
-                raise DownloadError(f"HTTP {status} for {url}")
             return resp.read()
-    except DownloadError:
-        raise
-    except Exception as exc:
-        raise DownloadError(f"download failed for {url}: {exc}") from exc
-
-
-def stored_name(url: str) -> str:
-    """File name for a URL's body: a digest of the URL, so retries overwrite one file."""
-    return hashlib.sha256(url.encode("utf-8")).hexdigest()[:32] + ".csv"
-
-
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+    except Exception as exc:  # urlopen raises for error statuses too
+        raise DownloadError(f"download failed for {url[:200]}: {exc}") from exc
 
 
 def ingest_urls(
     urls: DataFrame,
-    target_dir: str,
+    target: str,
     fetch: Callable[[str], bytes] = http_fetch,
     url_col: str = "url",
 ) -> DataFrame:
-    """Fetch every distinct URL of ``urls`` on the executors into ``target_dir``.
+    """Fetch every URL of ``urls`` once and save the bodies unchanged in the new folder ``target``.
 
-    Returns one row per URL: the stored path, byte count and SHA-256 of the body.
-    ``target_dir`` must be a folder every executor can write (shared storage).
+    Returns the saved rows: those of ``urls`` with ``body``, ``n_bytes`` and
+    ``content_sha256``. Rows with the same URL share one download. A null URL can't be
+    fetched and fails the job.
     """
-    ship_package(urls.sparkSession)
-    base = target_dir.rstrip("/")
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(_local(base), exist_ok=True)
-        for pdf in batches:
-            out = []
-            for url in pdf[url_col]:
-                body = fetch(url)
-                path = f"{base}/{stored_name(url)}"
-                with open(_local(path), "wb") as fh:
-                    fh.write(body)
-                out.append((url, path, len(body), hashlib.sha256(body).hexdigest()))
-            yield pd.DataFrame(out, columns=[f.name for f in RESULT_SCHEMA.fields])
-
-    return urls.select(url_col).distinct().mapInPandas(run, RESULT_SCHEMA)
+    spark = urls.sparkSession
+    ship_package(spark)
+    added = "body binary, n_bytes bigint, content_sha256 string"
+    schema = T.StructType(urls.schema.fields + T._parse_datatype_string(added).fields)
+    arrow = to_arrow_schema(schema)
+    at = urls.columns.index(url_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, columns = None, []
+        for batch in batches:
+            for row, url in enumerate(batch.column(at).to_pylist()):
+                if url is None:
+                    raise DownloadError("a feed has no URL")
+                if url != last:
+                    body = fetch(url)
+                    columns = [[body], [len(body)], [hashlib.sha256(body).hexdigest()]]
+                    last = url
+                # One row at a time, so that a task holds one body.
+                arrays = [*batch.slice(row, 1).columns, *columns]
+                yield pa.RecordBatch.from_arrays(
+                    [a if isinstance(a, pa.Array) else pa.array(a, f.type) for a, f in zip(arrays, arrow)], schema=arrow
+                )
+
+    tasks = TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    dealt = urls.repartition(tasks, url_col).sortWithinPartitions(url_col)
+    dealt.mapInArrow(run, schema).write.parquet(target)
+    return spark.read.schema(schema).parquet(target)
+
+
+def as_files(downloads: DataFrame) -> DataFrame:
+    """Downloads with ``file_id`` and ``path`` as text files, for ``sources.csv_text``."""
+    return downloads.select("file_id", "path", F.col("body").cast("string").alias("content"))
