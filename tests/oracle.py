@@ -17,6 +17,7 @@ SPARK_TO_DUCKDB = {
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
     "boolean": "BOOLEAN",
+    "array<string>": "VARCHAR[]",
 }
 
 

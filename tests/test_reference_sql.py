@@ -57,6 +57,13 @@ CASES = {
     "scatter": (detection.anomaly_scatter_bins_lof, R.ANOMALY_SCATTER_BINS_SQL, "sf0.001"),
     "detect_table": (detection.detect_table_gas_lof, R.DETECT_TABLE_LOF_SQL, "sf0.001"),
     "anomaly_sink": (detection.anomaly_sink_gas, R.ANOMALY_SINK_LOF_SQL, "sf0.001"),
+    "new_days": (detection.gas_new_day_scores, R.GAS_NEW_DAY_SCORES_SQL, "sf0.001"),
+    "reasons": (detection.anomaly_reasons, R.ANOMALY_REASONS_SQL, "sf0.001"),
+    "restatements": (reports.gas_monthly_restatements, R.GAS_MONTHLY_RESTATEMENTS_SQL, "sf0.01"),
+    "basis_breaks": (reports.gas_basis_breaks, R.GAS_BASIS_BREAKS_SQL, "sf0.01"),
+    "value_fill": (reports.listings_value_fill, R.LISTINGS_VALUE_FILL_SQL, "sf0.01"),
+    "retry_latency": (reports.fetch_retry_latency, R.FETCH_RETRY_LATENCY_SQL, "sf0.01"),
+    "header_drift": (files.csv_header_drift, R.CSV_HEADER_DRIFT_SQL, "sf0.1"),
     "csv_ragged": (files.csv_ragged_lines, R.CSV_RAGGED_LINES_SQL, "sf0.01"),
     "csv_types": (files.csv_scan_infer, R.CSV_SCAN_INFER_SQL, "sf0.01"),
     "csv_prices": (files.csv_price_extract, R.CSV_PRICE_EXTRACT_SQL, "sf0.01"),

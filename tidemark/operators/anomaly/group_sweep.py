@@ -76,11 +76,16 @@ def fit_group(rows: pd.DataFrame) -> pd.DataFrame:
     """Scores and labels of one group's fitted rows, by each method."""
     rows = rows.sort_values(ROW_ID)
     x = np.stack(rows[FEATURES].to_numpy()).astype(float)
-    parts = []
-    for method, labels in METHODS.items() if len(x) > 1 else ():
-        score, label = labels(x)
-        parts.append(pd.DataFrame({ROW_ID: rows[ROW_ID].to_numpy(), "method": method, SCORE_COL: score, LABEL_COL: label.astype(np.int32)}))
-    return pd.concat(parts) if parts else pd.DataFrame({ROW_ID: [], "method": [], SCORE_COL: [], LABEL_COL: []})
+    found = [labels(x) for labels in METHODS.values()] if len(x) > 1 else []
+    scores, labels = ([part[i] for part in found] or [np.empty(0)] for i in (0, 1))
+    return pd.DataFrame(
+        {
+            ROW_ID: np.tile(rows[ROW_ID].to_numpy(), len(found)),
+            "method": np.repeat(np.array(list(METHODS), object), len(x) if found else 0),
+            SCORE_COL: np.concatenate(scores),
+            LABEL_COL: np.concatenate(labels).astype(np.int32),
+        }
+    )
 
 
 def sweep_groups(

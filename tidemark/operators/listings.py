@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.parse import cap_tier, is_blank, recent_ipo
+from tidemark.functions.parse import cap_tier, is_blank, is_finite, recent_ipo
 from tidemark.operators.cleaning import normalized_symbol
 from tidemark.operators.ranking import null_low, rank_struct
 
@@ -216,3 +216,26 @@ def cast_failures(cast: DataFrame, future_after: int) -> DataFrame:
         F.count_if(~ipo_blank & F.col("ipo_year").isNull()).alias("n_ipo_unparsed"),
         F.count_if(F.col("ipo_year") > future_after).alias("n_ipo_future"),
     )
+
+
+def filled_values(cast: DataFrame) -> DataFrame:
+    """Each symbol's market value per snapshot, taken from its latest earlier one where missing.
+
+    A value that is null, NaN, infinite or not above 0 is missing. ``value_date`` is the
+    snapshot that the value comes from. A symbol has one row per snapshot in its window.
+    """
+    known = F.when(is_finite("market_cap") & (F.col("market_cap") > 0), F.col("market_cap"))
+    largest = cast.groupBy(normalized_symbol("Symbol").alias("symbol"), "snapshot_date").agg(
+        F.max(known).alias("value")
+    )
+    dated = F.when(F.col("value").isNotNull(), F.struct("value", "snapshot_date"))
+    so_far = Window.partitionBy("symbol").orderBy("snapshot_date")
+    filled = largest.withColumn("last", F.last(dated, ignorenulls=True).over(so_far))
+    return with_tier(
+        filled.select(
+            "symbol",
+            "snapshot_date",
+            F.col("last.value").alias("market_cap"),
+            F.col("last.snapshot_date").alias("value_date"),
+        )
+    )

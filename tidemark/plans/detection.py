@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tidemark.functions.parse import hour_of_day, parse_double, parse_timestamp
+from tidemark.functions.parse import hour_of_day, is_finite, parse_double, parse_timestamp
 from tidemark.operators.anomaly import report
 from tidemark.operators.anomaly.detect import (
     ANOMALY_SCHEMA,
+    DETECTORS,
     agreement,
     detect_table,
     save_anomalies,
+    score,
     sweep,
 )
 from tidemark.operators.anomaly.features import (
@@ -33,6 +35,7 @@ from tidemark.operators.anomaly.lof import local_outlier_factor
 from tidemark.operators.anomaly.lof_model import save_lof_model, score_with_lof_model
 from tidemark.operators.anomaly.svm import one_class_svm, pooled_variance_gamma
 from tidemark.operators.anomaly.threshold import contamination_summary
+from tidemark.operators.ordered import with_row_numbers
 from tidemark.plans import etl
 from tidemark.plans.reports import gas_daily_ohlc
 from tidemark.sources.tables import ensure_schema, overwrite_table, read_source, scratch_dir
@@ -198,6 +201,44 @@ def numeric_features_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, schema)
 
 
+REASON_ORDER = ["avg_price", "max_price", "min_price", "Year", "Month"]
+
+
+def anomaly_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month that LOF flags, with the feature that is furthest from its hub's usual."""
+    explained = report.flag_reasons(lof_gas(spark, data_dir), REASON_ORDER, ["hub"])
+    return explained.select(*GAS_KEY, "anomaly_score", "reason", "value", "typical", "deviation")
+
+
+PLANTED_EVERY, PLANTED_FACTOR = 50, 10
+
+
+def detector_planted_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many price errors, planted in every 50th monthly row, each detector finds."""
+    usable = F.lit(True)
+    for c in MONTHLY_FEATURES:
+        usable = usable & is_finite(F.col(c).cast("double"))
+    numbered = with_row_numbers(etl.gas_monthly(spark, data_dir).where(usable), GAS_KEY, "row")
+    planted = F.col("row") % PLANTED_EVERY == 0
+    prices = ["avg_price", "max_price", "min_price"]
+    changed = numbered.withColumns(
+        {c: F.when(planted, F.col(c) * PLANTED_FACTOR).otherwise(F.col(c)) for c in prices}
+    ).withColumn("planted", planted).drop("row").checkpoint()
+    rows = []
+    for method in DETECTORS:
+        found = score(changed, method, MONTHLY_FEATURES, GAS_KEY)
+        flagged = F.coalesce(F.col("anomaly"), F.lit(0)) == 1
+        counts = found.agg(
+            F.count("*"), F.count_if("planted"), F.count_if(flagged), F.count_if(flagged & F.col("planted"))
+        ).first()
+        rows.append((method, *counts))
+    table = spark.createDataFrame(
+        rows, "method string, n_rows bigint, n_planted bigint, n_flagged bigint, n_found bigint"
+    )
+    share = lambda of: F.when(F.col(of) > 0, F.col("n_found") / F.col(of))
+    return table.withColumns({"recall": share("n_planted"), "precision": share("n_flagged")})
+
+
 # Entry point, sink and sweeps ------------------------------------------------------------------
 
 

@@ -22,3 +22,8 @@ def csv_ragged_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_price_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed date and price rows of the gas and gold downloads."""
     return csv_text.price_rows(read_source(spark, data_dir, "csv_files"))
+
+
+def csv_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Downloads whose columns differ from those of the feed's previous file."""
+    return csv_text.header_changes(read_source(spark, data_dir, "csv_files"))

@@ -731,3 +731,99 @@ FROM hp LEFT JOIN stats s ON s.file_id = hp.file_id AND s.position = hp.position
 
 # Flagged days per hub by LOF, as the sweep over all hubs must count them.
 GAS_HUB_LOF_COUNTS_SQL = f"SELECT hub, n_days, n_scored, n_flagged FROM ({ANOMALY_SHARE_BY_HUB_SQL})"
+
+# Revisions, gaps and neighbours -----------------------------------------------------------------
+
+GAS_MONTHLY_RESTATEMENTS_SQL = f"""
+WITH q AS (SELECT *, CAST(date_trunc('month', {date_of('"Date"')}) AS DATE) AS month, {double_of('"Price"')} AS px
+           FROM gas_quotes),
+m AS (SELECT DISTINCT quote_id, month FROM q WHERE month IS NOT NULL),
+ranked AS (
+  SELECT q.*, m.month AS m, q.ingested_at < m.month + INTERVAL 1 MONTH AS early,
+         row_number() OVER (PARTITION BY q.quote_id, m.month, q.ingested_at < m.month + INTERVAL 1 MONTH
+             ORDER BY ingested_at DESC, fetch_id DESC, "Price" DESC NULLS LAST, "Date" DESC NULLS LAST, hub DESC NULLS LAST) AS rk,
+         row_number() OVER (PARTITION BY q.quote_id, m.month
+             ORDER BY ingested_at DESC, fetch_id DESC, "Price" DESC NULLS LAST, "Date" DESC NULLS LAST, hub DESC NULLS LAST) AS ra
+  FROM q JOIN m ON q.quote_id = m.quote_id),
+p AS (SELECT hub, m AS month, quote_id, px FROM ranked WHERE early AND rk = 1 AND month = m AND px IS NOT NULL),
+c AS (SELECT hub, m AS month, quote_id, px FROM ranked WHERE ra = 1 AND month = m AND px IS NOT NULL)
+SELECT hub, month, count(p.px) AS n_published, count(c.px) AS n_current,
+       avg(p.px) AS published_avg_price, avg(c.px) AS current_avg_price,
+       bool_or(p.px IS DISTINCT FROM c.px) AS restated
+FROM p FULL JOIN c USING (hub, month, quote_id) GROUP BY hub, month
+"""
+
+GAS_BASIS_BREAKS_SQL = f"""
+WITH b AS MATERIALIZED (SELECT hub, day, close FROM ({GAS_DAILY_OHLC_SQL})),
+d AS (SELECT a.hub, a.day, a.close - c.close AS basis FROM b a JOIN b c ON a.day = c.day AND c.hub = 'HUB_CENTRAL'
+      WHERE a.hub <> 'HUB_CENTRAL'),
+u AS (SELECT *, count(*) OVER w AS n, avg(basis) OVER w AS m, stddev_pop(basis) OVER w AS s
+      FROM d WINDOW w AS (PARTITION BY hub ORDER BY day ROWS BETWEEN 20 PRECEDING AND 1 PRECEDING))
+SELECT hub, day, basis, CASE WHEN n = 20 THEN m END AS usual_basis, CASE WHEN n = 20 THEN s END AS usual_spread,
+       n = 20 AND abs(basis - m) > 3 * s AND abs(basis - m) > 0.001 AS is_break
+FROM u
+"""
+
+LISTINGS_VALUE_FILL_SQL = f"""
+WITH v AS (SELECT {symbol_of('"Symbol"')} AS symbol, snapshot_date, {double_of('market_capitalization')} AS x FROM listings),
+k AS (SELECT symbol, snapshot_date, max(x) FILTER (WHERE isfinite(x) AND x > 0) AS x FROM v GROUP BY ALL),
+f AS (SELECT k.symbol, k.snapshot_date, arg_max(o.x, o.snapshot_date) AS market_cap, max(o.snapshot_date) AS value_date
+      FROM k LEFT JOIN k o ON k.symbol = o.symbol AND o.snapshot_date <= k.snapshot_date AND o.x IS NOT NULL
+      GROUP BY k.symbol, k.snapshot_date)
+SELECT *, {tier('market_cap / 1e9')} AS market_cap_category FROM f
+"""
+
+FETCH_RETRY_LATENCY_SQL = f"""
+WITH f AS (SELECT *, {_OK} AS ok FROM feed_fetches),
+w AS (SELECT a.fetch_id, a.feed, epoch_us(min(b.fetched_at) - any_value(a.fetched_at)) / 1e6 AS wait
+      FROM f a LEFT JOIN f b ON a.feed = b.feed AND b.ok AND b.fetched_at > a.fetched_at
+      WHERE NOT a.ok GROUP BY a.fetch_id, a.feed)
+SELECT feed, count(*) AS n_failed, count(wait) AS n_recovered, quantile_cont(wait, 0.5) AS median_seconds,
+       quantile_cont(wait, 0.95) AS p95_seconds, max(wait) AS max_seconds
+FROM w GROUP BY feed
+"""
+
+CSV_HEADER_DRIFT_SQL = f"""{_CSV_LINES},
+h AS (SELECT file_id, path, split_part(path, '/', 2) AS feed, list_transform({_csv_fields('line')}, lambda fld: trim(fld)) AS header
+      FROM n WHERE line_no = 1),
+p AS (SELECT *, lag(file_id) OVER w AS previous_file_id, lag(header) OVER w AS old
+      FROM h WINDOW w AS (PARTITION BY feed ORDER BY path, file_id)),
+o AS (SELECT *, list_filter(header, lambda c, i: list_contains(old, c) AND list_position(header, c) = i) AS a,
+             list_filter(old, lambda c, i: list_contains(header, c) AND list_position(old, c) = i) AS b
+      FROM p WHERE old IS NOT NULL AND old <> header)
+SELECT file_id, feed, previous_file_id,
+       list_sort(list_distinct(list_filter(header, lambda c: NOT list_contains(old, c)))) AS added,
+       list_sort(list_distinct(list_filter(old, lambda c: NOT list_contains(header, c)))) AS removed, a <> b AS is_reordered
+FROM o
+"""
+
+_REASONS = [("avg_price", 1), ("max_price", 2), ("min_price", 3), ('"Year"', 4), ('"Month"', 5)]
+
+ANOMALY_REASONS_SQL = f"""
+WITH s AS MATERIALIZED ({LOF_GAS_SQL}),
+c AS ({" UNION ALL ".join(
+    f"SELECT hub, \"Year\" AS y, \"Month\" AS m, anomaly_score, anomaly, {i} AS i, '{c.strip(chr(34))}' AS reason, CAST({c} AS DOUBLE) AS value FROM s WHERE anomaly_score IS NOT NULL"
+    for c, i in _REASONS)}),
+q AS (SELECT hub, i, quantile_cont(value, 0.5) AS typical, quantile_cont(value, 0.75) - quantile_cont(value, 0.25) AS spread
+      FROM c GROUP BY hub, i),
+d AS (SELECT c.*, typical, abs(value - typical) / spread AS deviation
+      FROM c JOIN q ON c.hub = q.hub AND c.i = q.i WHERE anomaly = 1 AND spread > 0),
+b AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY hub, y, m ORDER BY deviation DESC, i) AS r FROM d) WHERE r = 1)
+SELECT s.hub, s."Year", s."Month", s.anomaly_score, reason, value, typical, deviation
+FROM s LEFT JOIN b ON s.hub = b.hub AND s."Year" = b.y AND s."Month" = b.m WHERE s.anomaly = 1
+"""
+
+_PLANTED = f"""
+SELECT *, CAST("Year" AS DOUBLE) AS f1, CAST("Month" AS DOUBLE) AS f2, avg_price AS f3, max_price AS f4, min_price AS f5
+FROM (SELECT hub, "Year", "Month", avg_price * x AS avg_price, max_price * x AS max_price, min_price * x AS min_price, x
+      FROM (SELECT *, CASE WHEN row_number() OVER (ORDER BY hub, "Year", "Month") % 50 = 0 THEN 10 ELSE 1 END AS x
+            FROM ({_GAS_FEATURES})
+            WHERE {' AND '.join(finite(f'f{j}') for j in range(1, 6))}))
+"""
+
+# The LOF row of the comparison; the other two detectors draw at random.
+PLANTED_RECALL_LOF_SQL = f"""
+SELECT 'lof' AS method, count(*) AS n_rows, count(*) FILTER (WHERE x = 10) AS n_planted,
+       count(*) FILTER (WHERE anomaly = 1) AS n_flagged, count(*) FILTER (WHERE anomaly = 1 AND x = 10) AS n_found
+FROM ({_lof(_PLANTED, ["hub", '"Year"', '"Month"'], [*_GAS_COLS, "x"], 5, novelty=True)})
+"""

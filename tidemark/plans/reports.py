@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.parse import parse_date, parse_double, recent_ipo
 from tidemark.operators import dedup, listings, quality
-from tidemark.operators.bars import daily_bars
+from tidemark.operators.bars import basis_breaks, daily_bars
 from tidemark.operators.cleaning import cast_listings
+from tidemark.operators.restatements import monthly_restatements
 from tidemark.operators.rollup import monthly_price_stats
 from tidemark.plans.etl import ETL_SCHEMA, LISTINGS_AS_OF_YEAR
 from tidemark.sources import fetch_log
@@ -29,6 +30,7 @@ VIX_DAILY_TABLE = f"{ETL_SCHEMA}.vix_daily_latest"
 GOLD_MONTHLY_TABLE = f"{ETL_SCHEMA}.gold_prices_latest"
 LISTINGS_CURRENT_TABLE = f"{ETL_SCHEMA}.listings_current"
 GAS_QUARANTINE_TABLE = f"{ETL_SCHEMA}.gas_quotes_quarantine"
+CENTRAL_HUB = "HUB_CENTRAL"
 
 CURRENT_LISTING_COLUMNS = [
     "symbol",
@@ -218,6 +220,11 @@ def fetch_failures_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetch_log.failures_daily(_src(spark, data_dir, "feed_fetches"))
 
 
+def fetch_retry_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: the time from a failed attempt to the next successful one."""
+    return fetch_log.retry_latency(_src(spark, data_dir, "feed_fetches"))
+
+
 def orphan_fetch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed table: rows whose download is missing from the log, failed, or another feed's."""
     fetches = _src(spark, data_dir, "feed_fetches")
@@ -276,3 +283,22 @@ def listings_tier_migrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def listings_delistings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Symbols present in one listing snapshot and missing from the next."""
     return listings.delistings(_chosen(spark, data_dir))
+
+
+def listings_value_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market values per symbol and snapshot, gaps filled with the last known one."""
+    return listings.filled_values(cast_listings(_src(spark, data_dir, "listings")))
+
+
+# Revisions and relations of gas prices ---------------------------------------------------------
+
+
+def gas_monthly_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly averages that late quotes and corrections changed after publication."""
+    return monthly_restatements(_src(spark, data_dir, "gas_quotes"))
+
+
+def gas_basis_breaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hub's daily price difference to the central hub, with the days it breaks away."""
+    bars = gas_daily_ohlc(spark, data_dir).select("hub", "day", "close").checkpoint()
+    return basis_breaks(bars, CENTRAL_HUB)

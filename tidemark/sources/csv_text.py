@@ -22,6 +22,7 @@ from tidemark.functions.parse import (
     parse_date,
     parse_double,
 )
+from tidemark.operators.ordered import with_last_known
 
 # Stands for a comma outside double quotes while a line is split.
 FIELD_END = "\u0000"
@@ -86,6 +87,34 @@ def header_fields(files: DataFrame) -> DataFrame:
     )
 
 
+def header_changes(files: DataFrame) -> DataFrame:
+    """Files whose column names differ from those of the feed's previous file, by path.
+
+    ``added`` and ``removed`` list the names that only one of the two has; ``is_reordered``
+    tells whether the names that both have stand in another order. Files without any line
+    are passed over.
+    """
+    first = F.get(kept_lines(F.col("content")), 0)
+    heads = files.select(
+        "file_id",
+        F.split("path", "/")[1].alias("feed"),
+        "path",
+        F.transform(split_fields(first), lambda name: F.trim(name)).alias("header"),
+    ).where(F.col("header").isNotNull())
+    own = F.struct("file_id", "header")
+    pairs = with_last_known(heads, ["feed"], ["path", "file_id"], own, "previous")
+    old, new = F.col("previous.header"), F.col("header")
+    shared = lambda names, others: F.array_distinct(F.filter(names, lambda n: F.array_contains(others, n)))
+    return pairs.where(F.col("previous").isNotNull() & (old != new)).select(
+        "file_id",
+        "feed",
+        F.col("previous.file_id").alias("previous_file_id"),
+        F.array_sort(F.array_except(new, old)).alias("added"),
+        F.array_sort(F.array_except(old, new)).alias("removed"),
+        (shared(new, old) != shared(old, new)).alias("is_reordered"),
+    )
+
+
 def ragged_lines(files: DataFrame) -> DataFrame:
     """Data lines whose field count differs from the header's."""
     lines = file_lines(files)

@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.operators.anomaly.threshold import grouped_quantile
+from tidemark.operators.ordered import with_last_known
+
 
 def fetch_ok() -> Column:
     """True for a usable download: HTTP 200 and more than zero bytes."""
@@ -108,3 +111,28 @@ def lineage_check(table_name: str, rows: DataFrame, feed: Column, fetches: DataF
             F.sum(F.when(F.col("_log_feed") != F.col("_feed"), F.col("count"))), F.lit(0)
         ).alias("n_wrong_feed"),
     )
+
+
+def retry_latency(fetches: DataFrame) -> DataFrame:
+    """Per feed with failures: how long it took from each one to the next usable download.
+
+    Attempts of one instant are taken together, as only a later success ends the wait.
+    """
+    moments = fetches.groupBy("feed", "fetched_at").agg(
+        F.count_if(~fetch_ok()).alias("failed"), F.bool_or(fetch_ok()).alias("succeeded")
+    )
+    success = F.when(F.col("succeeded"), F.col("fetched_at"))
+    waits = with_last_known(moments, ["feed"], [F.desc("fetched_at")], success, "recovered_at")
+    micros = lambda c: F.unix_micros(F.col(c).cast("timestamp"))
+    seconds = (micros("recovered_at") - micros("fetched_at")) / 1e6
+    # One row per failure, so that quantiles count each.
+    each = waits.where("failed > 0").select(
+        "feed", seconds.alias("wait"), F.explode(F.sequence(F.lit(1), F.col("failed"))).alias("_n")
+    ).checkpoint(eager=True)
+    found = each.groupBy("feed").agg(
+        F.count("*").alias("n_failed"), F.count("wait").alias("n_recovered"), F.max("wait").alias("max_seconds")
+    )
+    for name, share in (("median_seconds", 0.5), ("p95_seconds", 0.95)):
+        cut = grouped_quantile(each, ["feed"], "wait", share).withColumnRenamed("_thr", name)
+        found = found.join(cut, "feed", "left")
+    return found.select("feed", "n_failed", "n_recovered", "median_seconds", "p95_seconds", "max_seconds")
