@@ -6,6 +6,8 @@ Texts are plain strings. A null text counts as an empty one everywhere in this p
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,6 +36,28 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("long")
 
 
+#: Folders that ``saved`` has written where ``written_steps`` keeps account of them.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def written_steps() -> Iterator[list[str]]:
+    """The folders that ``saved`` writes inside this context, for ``remove_steps``."""
+    paths: list[str] = []
+    token = _written.set(paths)
+    try:
+        yield paths
+    finally:
+        _written.reset(token)
+
+
+def remove_steps(spark: SparkSession, paths: list[str]) -> None:
+    """Delete saved steps that no DataFrame in use reads any more, and empty ``paths``."""
+    while paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
@@ -41,6 +65,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     costs only its running tasks.
     """
     path = scratch_dir(df.sparkSession, name)
+    if (paths := _written.get()) is not None:
+        paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -28,8 +28,9 @@ SIMILARITY = 0.8
 BUCKETS = 1 << 14
 #: Prefix words that two lines must share; each adds one word to every prefix.
 SHARED = 3
-#: Words, least by hash, by which a line looks for the earliest line that has them.
-LEADING = 3
+#: Words by which a line looks for the earliest line that has them: those after the rarest
+#: fifth, which edits often bring in, and before the frequent ones, which all lines have.
+LEADING = 6
 _HASH_BITS = 44
 _BLANKS = "\t\x0b\f\r"
 
@@ -165,15 +166,15 @@ def repeated_lines(keyed: DataFrame) -> DataFrame:
             _parity(F.col("words")).alias("parity"),
             _parity(F.filter("words", lambda w: w.bitwiseAND(64) != 0)).alias("upper"),
             F.transform(prefix, _number).alias("prefix"),
-            F.slice(F.sort_array(F.transform("words", _number)), 1, LEADING).alias("leads"),
+            F.transform(F.slice("words", F.ceil(n / 5).cast("int") + 1, LEADING), _number).alias("leads"),
         ),
         "line-sets",
     )
     first = F.min(F.struct("doc_id", "at", "spot", "n", "parity", "upper", "prefix", "leads")).alias("first")
     firsts = saved(lines.groupBy("line").agg(first).select("line", "first.*"), "first-lines")
 
-    # Edited copies of a line mostly share one of their least words by hash, and are near the
-    # earliest line that has it. They then look no further, so large groups stay cheap.
+    # Edited copies of a line mostly share one of these words, and are near the earliest line
+    # that has it. They then look no further, so large groups stay cheap.
     leading = firsts.where("n > 3").select(
         "doc_id", "at", "spot", "n", "parity", "upper", F.lit(0).alias("nth"), F.explode("leads").alias("word")
     )
