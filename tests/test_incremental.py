@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from oracle import assert_same
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -155,3 +156,24 @@ def test_rows_of_one_arrival_time_may_come_in_two_runs(spark, tmp_path):
     assert ingest_new_quotes(spark, spark.createDataFrame(rows, schema), table) == 3
     assert ingest_new_quotes(spark, spark.createDataFrame(rows, schema), table) == 0
     assert sorted(r["quote_id"] for r in loaded_quotes(spark, table).collect()) == [1, 2, 2, 3, 4]
+
+
+def test_a_model_file_is_whole_or_absent(spark, monkeypatch):
+    """A stop while the file is written leaves no model, and the restart writes it."""
+    from tidemark.sources import batch_log
+    from tidemark.sources.tables import scratch_dir
+    from tidemark.streaming import scoring
+
+    folder = scratch_dir(spark, "models")
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(batch_log, "_rename_new", stop)
+        with pytest.raises(KeyboardInterrupt):
+            scoring._save_model(spark, folder, 1, {"trees": 3})
+    assert scoring._load_model(spark, folder) is None
+    scoring._save_model(spark, folder, 1, {"trees": 3})
+    scoring._save_model(spark, folder, 1, {"trees": 4})
+    assert scoring._load_model(spark, folder) == {"trees": 3}

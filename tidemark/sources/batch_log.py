@@ -64,12 +64,17 @@ def append_batch(
     folder = f"{base}/batch-{batch:012d}-{uuid.uuid4().hex[:12]}"
     df.write.format(fmt).save(folder)
     marker = {"batch": batch, "folder": folder, **(progress or {})}
-    fs, path = _fs(spark, f"{base}/_commits/{batch:012d}.json")
-    _, draft = _fs(spark, f"{base}/_commits/{batch:012d}-{uuid.uuid4().hex}.draft")
+    return write_whole(spark, f"{base}/_commits/{batch:012d}.json", json.dumps(marker).encode("utf-8"))
+
+
+def write_whole(spark: SparkSession, path: str, content: bytes) -> bool:
+    """Write a new file that appears only when it is complete; False if there is one already."""
+    fs, target = _fs(spark, path)
+    _, draft = _fs(spark, f"{path}-{uuid.uuid4().hex}.draft")
     out = fs.create(draft, False)
-    out.write(bytearray(json.dumps(marker).encode("utf-8")))
+    out.write(bytearray(content))
     out.close()
-    return _rename_new(spark, fs, draft, path)
+    return _rename_new(spark, fs, draft, target)
 
 
 def _rename_new(spark: SparkSession, fs, source, target) -> bool:

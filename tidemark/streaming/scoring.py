@@ -28,7 +28,7 @@ from tidemark.functions.parse import hour_of_day, is_finite, parse_double, parse
 from tidemark.operators.anomaly.features import FEATURES, ROW_ID
 from tidemark.operators.anomaly.forest import fit_forest, forest_scorer
 from tidemark.operators.anomaly.threshold import CONTAMINATION, interpolated_quantile
-from tidemark.sources.batch_log import append_batch, commits, read_committed
+from tidemark.sources.batch_log import append_batch, commits, read_committed, write_whole
 from tidemark.streaming.jobs import _run, read_landing
 
 QUOTE_COLS = ["quote_id", "hub", "Date", "Price", "fetch_id", "ingested_at"]
@@ -69,9 +69,7 @@ def _save_model(spark: SparkSession, model_dir: str, epoch: int, model) -> None:
     fs, hpath = _fs(spark, f"{model_dir}/forest-{epoch:012d}.pkl")
     if fs.exists(hpath):
         return
-    out = fs.create(hpath, False)
-    out.write(bytearray(pickle.dumps(model)))
-    out.close()
+    write_whole(spark, hpath.toString(), pickle.dumps(model))
 
 
 def _load_model(spark: SparkSession, model_dir: str):
