@@ -6,16 +6,17 @@ so do those of the corners of two boxes of points. An R-tree of such boxes finds
 that can be similar enough, and only those are verified on the sets.
 
 One tree can't serve a whole corpus, so documents are dealt to trees first, without loss.
-Two sets that differ in at most ``d`` shingles agree on at least one of ``d + 1`` groups of
-shingles. Documents that agree on any group's content belong together, and all that belong
-together, directly or not, are joined by trees of bounded size.
+Two similar sets share shingles among the first of each, in order of hash. So many of these
+are shared that each document may ignore the ones which most documents have: a passage that
+many texts quote brings none of them together unless it makes up much of both. Documents that
+share any other belong together, and all that belong together, directly or not, are joined by
+trees of bounded size.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,6 @@ GROUPS = 64
 LEAF = 16
 #: Documents of a block; two blocks at most meet in one task.
 BLOCK = 512
-BAND = 1.4
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
 
@@ -67,45 +67,18 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     return np.unique(_mixed(rolled))
 
 
-@lru_cache(maxsize=None)
-def _band_start(i: int) -> int:
-    return 1 if i == 0 else max(_band_start(i - 1) + 1, math.ceil(_band_start(i - 1) * BAND))
+def shared_prefix(size: int, similarity: float) -> tuple[int, int]:
+    """How many shingles a set of ``size`` shows others, and how many of these it may ignore.
 
-
-def _bands(size: int, similarity: float) -> list[int]:
-    """The size bands in which a set may meet a similar one at least as large."""
-    band = 0
-    while _band_start(band + 1) <= size:
-        band += 1
-    return [band, band + 1] if size >= similarity * _band_start(band + 1) - 1e-9 else [band]
-
-
-def group_keys(shingles: np.ndarray, similarity: float) -> list[int]:
-    """Keys of which any two sets of at least this Jaccard similarity share one.
-
-    In a band where sets differ in at most ``d`` shingles, a set is divided into ``d + 1 + s``
-    groups by hash, and the ``s`` groups with the fewest shingles are left out. Similar sets
-    agree on ``s + 1`` groups or more. What either leaves out of those comes first in the same
-    order, so one group at least remains in both.
+    Similar sets have at least ``least`` shingles in common. If each shows all but the last
+    ``least - 1 - e`` of its shingles in one fixed order, ``e + 1`` common ones are shown by
+    both. Each may then leave out its last ``e`` in any other fixed order, as the first common
+    one in that order has ``e`` others behind it. ``e`` grows with the size, so a set leaves
+    out what its smallest partner allows.
     """
-    keys: list[int] = []
-    if not len(shingles):
-        return keys
-    for band in _bands(len(shingles), similarity):
-        largest = _band_start(band + 1) - 1
-        differing = int((1 - similarity) / (1 + similarity) * 2 * largest + 1e-9)
-        spare = 0 if differing == 0 else 1 + differing // 8
-        n_groups = differing + 1 + spare
-        group = ((shingles >> np.uint64(20)) % np.uint64(n_groups)).astype(np.int64)
-        counts = np.bincount(group, minlength=n_groups)
-        ordered = shingles[np.argsort(group, kind="stable")]
-        ends = np.cumsum(counts)
-        running = np.concatenate([[np.uint64(0)], np.cumsum(_mixed(ordered * _ODD), dtype=np.uint64)])
-        content = running[ends] - running[ends - counts]
-        kept = np.argsort(counts, kind="stable")[spare:]
-        label = (kept + 1).astype(np.uint64) * _ODD + np.uint64(band)
-        keys += _mixed(content[kept] * _MIX + label).view(np.int64).tolist()
-    return keys
+    extra = lambda n: int((1 - similarity) * n + 1e-9)
+    least = math.ceil(similarity * size - 1e-9)
+    return min(size, size - least + 1 + extra(size)), extra(least)
 
 
 class _Node:
@@ -168,6 +141,32 @@ def similar_links(sets: list[np.ndarray], similarity: float) -> list[tuple[int,
     return [(int(a), int(b)) for a, b in links]
 
 
+def _together(signed: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of documents that share a shingle which neither ignores.
+
+    Documents ignore the shingles that most others show. Counts are combined before they are
+    shuffled, and a shingle that many documents show is split in the join with its count.
+    """
+    keys = signed.select("doc_id", F.explode("keys").alias("key"))
+    counts = keys.groupBy("key").agg(F.count("*").alias("n_docs")).where("n_docs > 1")
+    # An id may have several texts. It then ignores nothing, which is always right.
+    text = F.xxhash64("content")
+    ignored = F.when(F.min(text) == F.max(text), F.max("ignored")).otherwise(0)
+    shown = (
+        keys.join(counts, "key")
+        .groupBy("doc_id")
+        .agg(F.sort_array(F.collect_set(F.struct("n_docs", "key"))).alias("keys"))
+        .join(signed.groupBy("doc_id").agg(ignored.alias("ignored")), "doc_id")
+        .where(F.size("keys") > F.col("ignored"))
+        .select("doc_id", F.explode(F.slice("keys", 1, F.size("keys") - F.col("ignored"))).alias("shown"))
+        .select("doc_id", "shown.key")
+    )
+    shown = saved(shown, "shown-shingles")
+    first = shown.groupBy("key").agg(F.min("doc_id").alias("low"))
+    pairs = shown.join(first, "key").where("doc_id > low")
+    return connected_components(pairs.select(F.col("doc_id").alias("a"), F.col("low").alias("b")))
+
+
 def similar_components(docs: DataFrame, words: int, similarity: float) -> DataFrame:
     """One row per document: ``doc_id``, ``n_shingles`` and ``component_id``.
 
@@ -181,33 +180,21 @@ def similar_components(docs: DataFrame, words: int, similarity: float) -> DataFr
             found = shingle_set(text, words)
             total = _mixed(found * _ODD).sum(dtype=np.uint64) if len(found) else np.uint64(0)
             sums = np.array([found.sum(dtype=np.uint64), total], dtype="<u8")
-            yield len(found), sums.tobytes(), group_keys(found, similarity)
+            shown, ignored = shared_prefix(len(found), similarity)
+            yield len(found), sums.tobytes(), ignored, found[:shown].view(np.int64)
 
-    signed = saved(
-        map_texts(docs, ["doc_id"], "n_shingles bigint, content binary, keys array<bigint>", sign),
-        "shingle-signatures",
-    )
+    fields = "n_shingles bigint, content binary, ignored int, keys array<bigint>"
+    signed = saved(map_texts(docs, ["doc_id"], fields, sign), "shingle-signatures")
     usable = signed.where("doc_id is not null and n_shingles > 0")
-    keys = usable.select("doc_id", F.explode("keys").alias("key"))
-    shared = (
-        keys.groupBy("key")
-        .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-        .where("low < high")
-        .select("key", "low")
-    )
-    together = connected_components(
-        keys.join(shared, "key").where("doc_id > low").select(F.col("doc_id").alias("a"), F.col("low").alias("b"))
-    )
     copies = usable.groupBy("content", "n_shingles").agg(F.min("doc_id").alias("low"))
     copy_of = saved(
         usable.select("doc_id", "content", "n_shingles")
         .join(copies, ["content", "n_shingles"])
-        .select("doc_id", "low"),
+        .where("doc_id > low")
+        .select("doc_id", "content", "low"),
         "shingle-copies",
     )
-    distinct = together.join(
-        copy_of.where("doc_id = low").select(F.col("doc_id").alias("node")).distinct(), "node"
-    )
+    distinct = _together(usable.join(copy_of, ["doc_id", "content"], "left_anti"))
     blocks = (
         distinct.groupBy("component")
         .agg(F.count("*").alias("members"))
@@ -238,7 +225,7 @@ def similar_components(docs: DataFrame, words: int, similarity: float) -> DataFr
         .groupBy("component", "pair")
         .applyInArrow(link, "a bigint, b bigint")
     )
-    exact = copy_of.where("doc_id > low").select(F.col("doc_id").alias("a"), F.col("low").alias("b"))
+    exact = copy_of.select(F.col("doc_id").alias("a"), F.col("low").alias("b"))
     components = connected_components(verified.unionByName(exact))
     return signed.join(components, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")
