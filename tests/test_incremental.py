@@ -177,3 +177,22 @@ def test_a_model_file_is_whole_or_absent(spark, monkeypatch):
     scoring._save_model(spark, folder, 1, {"trees": 3})
     scoring._save_model(spark, folder, 1, {"trees": 4})
     assert scoring._load_model(spark, folder) == {"trees": 3}
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [
+        ("stream_gas_monthly_stats", "gas_quotes"),
+    ],
+)
+def test_a_backlog_of_files_is_not_a_batch_each(spark, small_dir, tmp_path, monkeypatch, name, table):
+    from tidemark.plans import streams
+
+    read = lambda t: spark.read.parquet(os.path.join(small_dir, f"{t}.parquet"))
+    read(table).limit(600).repartition(6).write.parquet(str(tmp_path / f"{table}.parquet"))
+    if name == "stream_vix_upsert":
+        read("feed_fetches").write.parquet(str(tmp_path / "feed_fetches.parquet"))
+    monkeypatch.setattr(streams, "scratch_dir", lambda spark, name: str(tmp_path / "run"))
+    getattr(streams, name)(spark, str(tmp_path))
+    done = [f for f in os.listdir(tmp_path / "run" / "ck" / "commits") if f.isdigit()]
+    assert len(done) == 1

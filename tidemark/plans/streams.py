@@ -18,6 +18,10 @@ from tidemark.sources.tables import ensure_schema, read_source, scratch_dir
 from tidemark.streaming import jobs
 from tidemark.streaming.scoring import gas_scoring_stream
 
+#: Landing files of one micro-batch. Each batch has a fixed cost, and each upsert writes its
+#: table anew, so a long backlog is taken in a few large batches.
+BATCH_FILES = 1000
+
 
 def landing(data_dir: str, table: str) -> str:
     """Glob of a table's landing files in ``data_dir``."""
@@ -47,7 +51,7 @@ def stream_csv_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream landed gas and gold CSV downloads into typed price rows."""
     run = scratch_dir(spark, "stream_csv_prices")
     return jobs.csv_prices_stream(
-        spark, landing(data_dir, "csv_files"), f"{run}/sink", f"{run}/ck"
+        spark, landing(data_dir, "csv_files"), f"{run}/sink", f"{run}/ck", BATCH_FILES
     )
 
 
@@ -55,7 +59,11 @@ def stream_gas_monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the monthly gas statistics table current as quotes arrive."""
     run = scratch_dir(spark, "stream_gas_monthly_stats")
     return jobs.monthly_stats_stream(
-        spark, landing(data_dir, "gas_quotes"), _table(spark, "gas_monthly_live"), f"{run}/ck"
+        spark,
+        landing(data_dir, "gas_quotes"),
+        _table(spark, "gas_monthly_live"),
+        f"{run}/ck",
+        BATCH_FILES,
     )
 
 
@@ -88,6 +96,7 @@ def stream_listings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         _table(spark, "listings_live"),
         f"{run}/ck",
         LISTINGS_AS_OF_YEAR,
+        BATCH_FILES,
     )
 
 
