@@ -183,6 +183,7 @@ def test_a_model_file_is_whole_or_absent(spark, monkeypatch):
     "name, table",
     [
         ("stream_gas_monthly_stats", "gas_quotes"),
+        ("stream_gas_scoring", "gas_quotes"),
     ],
 )
 def test_a_backlog_of_files_is_not_a_batch_each(spark, small_dir, tmp_path, monkeypatch, name, table):

@@ -21,6 +21,8 @@ from tidemark.streaming.scoring import gas_scoring_stream
 #: Landing files of one micro-batch. Each batch has a fixed cost, and each upsert writes its
 #: table anew, so a long backlog is taken in a few large batches.
 BATCH_FILES = 1000
+#: The scoring stream takes smaller ones, as it refits its model after a number of batches.
+SCORING_BATCH_FILES = 50
 
 
 def landing(data_dir: str, table: str) -> str:
@@ -109,6 +111,7 @@ def stream_gas_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         f"{run}/sample",
         f"{run}/anomalies",
         f"{run}/ck",
+        max_files=SCORING_BATCH_FILES,
     )
 
 
