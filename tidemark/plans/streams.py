@@ -73,7 +73,11 @@ def stream_fetch_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly failed-download counts per feed, kept current as the log grows."""
     run = scratch_dir(spark, "stream_fetch_failures")
     return jobs.fetch_failures_stream(
-        spark, landing(data_dir, "feed_fetches"), _table(spark, "fetch_hourly"), f"{run}/ck"
+        spark,
+        landing(data_dir, "feed_fetches"),
+        _table(spark, "fetch_hourly"),
+        f"{run}/ck",
+        BATCH_FILES,
     )
 
 
