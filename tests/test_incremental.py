@@ -185,6 +185,7 @@ def test_a_model_file_is_whole_or_absent(spark, monkeypatch):
         ("stream_gas_monthly_stats", "gas_quotes"),
         ("stream_gas_scoring", "gas_quotes"),
         ("stream_fetch_failures", "feed_fetches"),
+        ("stream_vix_upsert", "vix_daily"),
     ],
 )
 def test_a_backlog_of_files_is_not_a_batch_each(spark, small_dir, tmp_path, monkeypatch, name, table):

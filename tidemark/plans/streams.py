@@ -90,6 +90,7 @@ def stream_vix_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         read_source(spark, data_dir, "feed_fetches"),
         _table(spark, "vix_daily_live"),
         f"{run}/ck",
+        BATCH_FILES,
     )
 
 
