@@ -45,7 +45,7 @@ def stream_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream gas quotes arriving more than 48 hours late into the late-data table."""
     run = scratch_dir(spark, "stream_late_quotes")
     return jobs.late_quotes_stream(
-        spark, landing(data_dir, "gas_quotes"), f"{run}/sink", f"{run}/ck"
+        spark, landing(data_dir, "gas_quotes"), f"{run}/sink", f"{run}/ck", BATCH_FILES
     )
 
 
