@@ -182,6 +182,7 @@ def test_a_model_file_is_whole_or_absent(spark, monkeypatch):
 @pytest.mark.parametrize(
     "name, table",
     [
+        ("stream_gas_clean", "gas_quotes"),
         ("stream_late_quotes", "gas_quotes"),
         ("stream_gas_monthly_stats", "gas_quotes"),
         ("stream_gas_scoring", "gas_quotes"),

@@ -38,7 +38,7 @@ def _table(spark: SparkSession, name: str) -> str:
 def stream_gas_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream gas quotes into the typed quotes table."""
     run = scratch_dir(spark, "stream_gas_clean")
-    return jobs.clean_quotes(spark, landing(data_dir, "gas_quotes"), f"{run}/sink", f"{run}/ck")
+    return jobs.clean_quotes(spark, landing(data_dir, "gas_quotes"), f"{run}/sink", f"{run}/ck", BATCH_FILES)
 
 
 def stream_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
