@@ -337,3 +337,28 @@ def test_exact_cut_with_two_heavy_values(spark):
 def test_one_class_svm_flags_at_most_its_share_of_small_tables(spark, n):
     df = spark.range(n).selectExpr("cast(id as double) as a", "cast(id * id % 17 as double) as b")
     assert one_class_svm(df, ["a", "b"]).where("anomaly = 1").count() <= 0.06 * n
+
+
+def test_forest_scoring_follows_the_trees_in_little_memory():
+    import tracemalloc
+
+    from tidemark.operators.anomaly.forest import average_path_length, grow_forest, score_matrix
+
+    x = np.random.default_rng(3).normal(size=(20_000, 2))
+    forest = grow_forest(x, 100, 256, 42)
+    tracemalloc.start()
+    scores = score_matrix(forest, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2 * 100 * len(x) * 8  # one path length for each tree and row, and room to spare
+
+    def path(tree: int, row: np.ndarray) -> float:
+        node = 0
+        while (feature := forest.feature[tree, node]) >= 0:
+            side = forest.left if row[feature] < forest.threshold[tree, node] else forest.right
+            node = side[tree, node]
+        return forest.leaf_value[tree, node]
+
+    for row in range(0, len(x), 2000):
+        mean = np.mean([path(t, x[row]) for t in range(100)])
+        assert scores[row] == pytest.approx(2 ** (-mean / average_path_length(256)))
