@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.parse import parse_date, parse_double
 from tidemark.operators.dedup import gas_quote_order
 
+#: Rows that one task sorts, on average.
+TASK_ROWS = 250_000
+
 
 def monthly_restatements(quotes: DataFrame) -> DataFrame:
     """Per hub and month: the average as published at the month's end and as known now.
@@ -17,8 +22,12 @@ def monthly_restatements(quotes: DataFrame) -> DataFrame:
     changed its price since.
 
     Months end on whole months, so a quote's last version of each month of arrival decides
-    both views. That keeps one row per quote and month of arrival before the shuffle.
+    both views. Quotes are dealt out by ``quote_id`` before any are sorted, to as many tasks as
+    keep each at about ``TASK_ROWS`` rows, so a task's memory doesn't grow with the table.
     """
+    shuffled = int(quotes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffled, math.ceil(quotes.count() / TASK_ROWS))
+    quotes = quotes.select("quote_id", "hub", "Date", "Price", "fetch_id", "ingested_at").repartition(tasks, "quote_id")
     arrived = F.trunc("ingested_at", "month")
     version = F.struct("hub", F.trunc(parse_date("Date"), "month").alias("month"), parse_double("Price").alias("price"))
     last = quotes.groupBy("quote_id", arrived.alias("arrived")).agg(
