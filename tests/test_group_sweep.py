@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
-from tidemark.operators.anomaly import group_sweep
+from tidemark.operators.anomaly import group_sweep, svm
 from tidemark.operators.anomaly.detect import DETECTORS, score, sweep
 from tidemark.operators.anomaly.lof import local_outlier_factor
 
@@ -46,3 +46,13 @@ def test_a_sweep_flags_what_each_detector_flags_alone(table):
         (m, r["kind"], r["at"]) for m in DETECTORS for r in score(table, m, ["x", "y"], order).where("anomaly = 1").collect()
     }
     assert found == alone and len({m for m, *_ in found}) == 3
+
+
+def test_the_kernel_of_a_group_is_computed_once_to_fit(monkeypatch):
+    x = np.random.default_rng(4).normal(size=(900, 2))
+    sizes = []
+    distances = svm.squared_distances
+    monkeypatch.setattr(svm, "squared_distances", lambda a, b: sizes.append(len(a)) or distances(a, b))
+    _, flagged = group_sweep.svm_labels(x)
+    assert sizes.count(900) == 2  # once to fit and once to score
+    assert 0 < flagged.sum() <= 45

@@ -8,7 +8,8 @@ what they are, such as one row a day. A table with a larger group is refused, no
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -32,6 +33,7 @@ from tidemark.operators.anomaly.svm import (
     NU,
     decision_values,
     nystroem_map,
+    rbf,
     solve_primal,
 )
 from tidemark.operators.anomaly.threshold import CONTAMINATION
@@ -39,6 +41,8 @@ from tidemark.session import ship_package
 
 #: Far more days than any daily series has.
 MOST_GROUP_ROWS = 1_000_000
+#: Blocks of rows that a task keeps as SVM features, up to 8 MB each; others are mapped anew each time.
+KEPT_BLOCKS = 8
 TREES, TREE_ROWS, SEED = 100, 256, 42
 
 
@@ -54,11 +58,18 @@ def svm_labels(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     gamma = 1.0 / (x.shape[1] * variance) if variance > 0 else 1.0
     points, copies = np.unique(x, axis=0, return_counts=True)
     blocks = [slice(i, i + BLOCK_ROWS) for i in range(0, len(points), BLOCK_ROWS)]
-    total = lambda work: sum(work(points[b], copies[b].astype(float)) for b in blocks)
     chosen = np.random.default_rng(SEED).choice(len(x), min(LANDMARKS, len(x)), replace=False)
     landmarks = x[np.sort(chosen)]
     proj = nystroem_map(landmarks, gamma)
-    beta = proj @ solve_primal(total, lambda: (landmarks, proj, gamma), proj, len(x), NU)
+    mapped = lambda b: rbf(points[b], landmarks, gamma) @ proj
+    kept = [mapped(b) for b in blocks[:KEPT_BLOCKS]]
+    as_is = np.eye(proj.shape[1])
+
+    def total(work: Callable) -> np.ndarray:
+        parts = chain(kept, map(mapped, blocks[KEPT_BLOCKS:]))
+        return sum(work(z, copies[b].astype(float), as_is) for z, b in zip(parts, blocks))
+
+    beta = proj @ solve_primal(total, as_is, len(x), NU)
     value = np.concatenate([decision_values(x[i : i + BLOCK_ROWS], landmarks, beta, gamma) for i in range(0, len(x), BLOCK_ROWS)])
     score = np.sort(value)[math.floor(NU * len(x))] - value
     return score, score > 0
